@@ -167,8 +167,9 @@ def threshold_profit(scored: DataFrame, cost: float = config.CAMPAIGN_COST,
                      lowest: int = 10, highest: int = 90) -> DataFrame:
     """Campaign profit for every threshold from ``lowest``/100 to ``highest``/100 in hundredths.
 
-    One pass buckets customers by the highest threshold they pass and sums
-    count and expected value per bucket (at most ``highest - lowest + 1`` rows);
+    A customer's expected saving is its revenue at risk (monetary x p). One pass
+    buckets customers by the highest threshold they pass and sums count and
+    revenue at risk per bucket (at most ``highest - lowest + 1`` rows);
     suffix sums over that small table then give every threshold at once.
     Thresholds that select nobody give no row.
     """
@@ -178,7 +179,7 @@ def threshold_profit(scored: DataFrame, cost: float = config.CAMPAIGN_COST,
         F.least(k, F.lit(highest)).alias("k")
     ).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("monetary").cast("double") * F.col(P)).alias("_value"),
+        F.sum(RAR).alias("_value"),
     )
     spark = scored.sparkSession
     grid = spark.range(lowest, highest + 1).select(F.col("id").cast("int").alias("k"))

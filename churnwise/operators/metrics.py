@@ -41,12 +41,18 @@ def classification_report(predictions: DataFrame, label: str = "y", predicted: s
     def w(a, b):
         return ratio(a * s0.cast("double") + b * s1.cast("double"), n)
 
+    def row(name, precision, recall, f1, support):
+        return F.struct(
+            F.lit(name).alias("label"), precision.alias("precision"), recall.alias("recall"),
+            f1.alias("f1"), support.cast("bigint").alias("support"),
+        )
+
     rows = F.array(
-        F.struct(F.lit("0").alias("label"), p0.alias("precision"), r0.alias("recall"), f1_0.alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1_1, s1),
-        F.struct(F.lit("accuracy"), acc, acc, acc, n),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
-        F.struct(F.lit("weighted avg"), w(p0, p1), w(r0, r1), w(f1_0, f1_1), n),
+        row("0", p0, r0, f1_0, s0),
+        row("1", p1, r1, f1_1, s1),
+        row("accuracy", acc, acc, acc, n),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
+        row("weighted avg", w(p0, p1), w(r0, r1), w(f1_0, f1_1), n),
     )
     return c.select(F.inline(rows)).select(
         "label", "precision", "recall", "f1", F.col("support").cast("bigint").alias("support")

@@ -25,25 +25,25 @@ _PART_BITS = 33  # monotonically_increasing_id keeps the row's position in its l
 def _range_tagged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = ranged.sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id())
+    tagged = ranged.sortWithinPartitions(*order).withColumn("_rk_rid", F.monotonically_increasing_id())
     tagged = tagged.select(
         "*",
-        F.shiftright("_rid", _PART_BITS).alias("_part"),
-        F.col("_rid").bitwiseAND((1 << _PART_BITS) - 1).alias("_pos"),
-    ).drop("_rid")
+        F.shiftright("_rk_rid", _PART_BITS).alias("_rk_part"),
+        F.col("_rk_rid").bitwiseAND((1 << _PART_BITS) - 1).alias("_rk_pos"),
+    ).drop("_rk_rid")
     return tagged.checkpoint(eager=True)
 
 
 def _offsets(tagged: DataFrame, sums: dict[str, Column]) -> DataFrame:
     """Per partition: rows (and sums) of all earlier partitions. One row per partition."""
-    totals = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), *[c.alias(k) for k, c in sums.items()])
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = tagged.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"), *[c.alias(k) for k, c in sums.items()])
+    before = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return totals.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(everything).alias("_total"),
-        *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"_before_{k}") for k in sums],
+        "_rk_part",
+        F.coalesce(F.sum("_rk_n").over(before), F.lit(0)).alias("_rk_offset"),
+        F.sum("_rk_n").over(everything).alias("_rk_total"),
+        *[F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"_rk_before_{k}") for k in sums],
     )
 
 
@@ -60,11 +60,11 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str = "row
     order_cols = _as_columns(order)
     tagged = _range_tagged(df, order_cols, partitions)
     offsets = _offsets(tagged, {})
-    out = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")
+    out = tagged.join(F.broadcast(offsets), "_rk_part").withColumn(
+        name, (F.col("_rk_offset") + F.col("_rk_pos") + 1).cast("bigint")
     )
-    out = out.drop("_part", "_pos", "_offset")
-    return out.withColumnRenamed("_total", total) if total else out.drop("_total")
+    out = out.drop("_rk_part", "_rk_pos", "_rk_offset")
+    return out.withColumnRenamed("_rk_total", total) if total else out.drop("_rk_total")
 
 
 def running_sums(df: DataFrame, order: list[Column | str], values: dict[str, Column | str],
@@ -76,16 +76,16 @@ def running_sums(df: DataFrame, order: list[Column | str], values: dict[str, Col
     """
     order_cols = _as_columns(order)
     value_cols = {k: (F.col(v) if isinstance(v, str) else v) for k, v in values.items()}
-    base = df.select("*", *[c.alias(f"_v_{k}") for k, c in value_cols.items()])
+    base = df.select("*", *[c.alias(f"_rk_v_{k}") for k, c in value_cols.items()])
     tagged = _range_tagged(base, order_cols, partitions)
-    offsets = _offsets(tagged, {k: F.sum(f"_v_{k}") for k in value_cols})
-    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(F.broadcast(offsets), "_part")
+    offsets = _offsets(tagged, {k: F.sum(f"_rk_v_{k}") for k in value_cols})
+    within = Window.partitionBy("_rk_part").orderBy("_rk_pos").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), "_rk_part")
     for k in value_cols:
-        out = out.withColumn(k, F.col(f"_before_{k}") + F.sum(f"_v_{k}").over(within))
+        out = out.withColumn(k, F.col(f"_rk_before_{k}") + F.sum(f"_rk_v_{k}").over(within))
     if row_number:
-        out = out.withColumn(row_number, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-    drop = ["_part", "_pos", "_offset", "_total"] + [f"_v_{k}" for k in value_cols] + [f"_before_{k}" for k in value_cols]
+        out = out.withColumn(row_number, (F.col("_rk_offset") + F.col("_rk_pos") + 1).cast("bigint"))
+    drop = ["_rk_part", "_rk_pos", "_rk_offset", "_rk_total"] + [f"_rk_v_{k}" for k in value_cols] + [f"_rk_before_{k}" for k in value_cols]
     return out.drop(*drop)
 
 
@@ -94,5 +94,5 @@ def ntile(df: DataFrame, order: list[Column | str], tiles: int, name: str,
     """Add ``name`` = the SQL ``NTILE(tiles)`` bucket of each row in ``order``."""
     from churnwise.functions.rules import ntile_of_rank
 
-    numbered = global_row_number(df, order, "_rank", partitions, total="_total")
-    return numbered.withColumn(name, ntile_of_rank("_rank", "_total", tiles)).drop("_rank", "_total")
+    numbered = global_row_number(df, order, "_rank", partitions, total="_rk_total")
+    return numbered.withColumn(name, ntile_of_rank("_rank", "_rk_total", tiles)).drop("_rank", "_rk_total")
