@@ -211,3 +211,47 @@ def live_sample_batch(spark: SparkSession, input_dir: str) -> DataFrame:
     from churnwise.streaming.live import sample_batch
 
     return sample_batch(sales_of(spark, input_dir), 10, config.SEED)
+
+
+# Raw CSV extract --------------------------------------------------------------------------
+
+
+def parsed_extract(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse the raw extract once and store every line with its outcome.
+
+    The stored table is partitioned by outcome, so typed lines and rejects are
+    each read back with partition pruning and the parse runs a single time.
+    """
+    from churnwise.sources import csv_extract
+
+    parsed = csv_extract.parse_extract(read_input(spark, input_dir, "csv_extract"))
+    path = _stage_path(spark, input_dir, "extract_parsed")
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = spark.read.parquet(path)
+    counts = {r["outcome"]: r["n"] for r in stored.groupBy("outcome").count().withColumnRenamed("count", "n").collect()}
+    log.info("extract lines: %s", counts)
+    return stored
+
+
+def extract_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Typed invoice lines from the raw extract; invalid lines are quarantined alongside."""
+    from churnwise.sources import csv_extract
+
+    return csv_extract.typed_lines(parsed_extract(spark, input_dir))
+
+
+def extract_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The extract lines that failed parsing or validation, with the reason."""
+    from churnwise.sources import csv_extract
+
+    return csv_extract.rejected_lines(parsed_extract(spark, input_dir))
+
+
+def extract_to_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """From raw CSV lines to stored clean sales, return rates and labelled features."""
+    from churnwise.sources import csv_extract
+
+    lines = csv_extract.typed_lines(parsed_extract(spark, input_dir)).drop("file_name", "line_no")
+    write_and_reload(cleaning.clean_sales(lines), _stage_path(spark, input_dir, "extract_clean_sales"))
+    write_and_reload(features.return_rates(lines), _stage_path(spark, input_dir, "extract_return_rates"))
+    return write_and_reload(features.customer_features(lines), _stage_path(spark, input_dir, "extract_features"))
