@@ -13,7 +13,7 @@ SELECT customer_id,
             CAST(COALESCE(monetary, 0) AS DOUBLE), COALESCE(avg_order_value, 0.0),
             CAST(COALESCE(unique_products, 0) AS DOUBLE), CAST(COALESCE(total_items, 0) AS DOUBLE),
             CAST(COALESCE(tenure, 0) AS DOUBLE), COALESCE(return_rate, 0.0), CAST(COALESCE(season, 0) AS DOUBLE)],
-           list_transform(levels.names, l -> CASE WHEN country_group = l THEN 1.0 ELSE 0.0 END)
+           list_transform(levels.names, lambda l: CASE WHEN country_group = l THEN 1.0 ELSE 0.0 END)
        ) AS features,
        CAST(churned AS DOUBLE) AS label
 FROM features, levels

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +46,192 @@ def ingest_audit(live: DataFrame) -> DataFrame:
     )
     numbered = global_row_number(batches, [F.asc("inserted_at")], "batch_number")
     return numbered.select("batch_number", "inserted_at", "rows", "first_event", "last_event")
+
+
+# Structured Streaming -----------------------------------------------------------------------
+
+
+def live_stream(spark, source_dir: str, file_glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live feed as a stream of Parquet files with the declared live schema.
+
+    ``file_glob`` limits the files taken from ``source_dir`` (for example a
+    single table file among others).
+    """
+    from churnwise.sources.tables import LIVE_LINE_SCHEMA
+
+    reader = spark.readStream.schema(LIVE_LINE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
+
+
+def with_ingest_time(stream: DataFrame) -> DataFrame:
+    """Add ``ingested_at``: the processing time of the micro-batch, zone-less."""
+    return stream.withColumn("ingested_at", F.current_timestamp().cast("timestamp_ntz"))
+
+
+def start_append(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Append every micro-batch to a Parquet table; the file sink with a checkpoint is exactly-once."""
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return writer.start(table_path)
+
+
+def ingest_live(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Append the live feed, stamped with its ingestion time, to the live table.
+
+    Rows are kept whatever their event time; a restart resumes from the
+    checkpoint, so nothing is lost or written twice.
+    """
+    return start_append(with_ingest_time(stream), table_path, checkpoint, trigger)
+
+
+def late_lines(lines: DataFrame, lateness_minutes: int = 60) -> DataFrame:
+    """Lines that arrived more than ``lateness_minutes`` after their invoice time, with the delay."""
+    gap = F.col("inserted_at") - F.col("invoice_date")
+    minutes = (
+        F.extract(F.lit("DAY"), gap).cast("bigint") * 1440
+        + F.extract(F.lit("HOUR"), gap).cast("bigint") * 60
+        + F.extract(F.lit("MINUTE"), gap).cast("bigint")
+    )
+    late = F.col("inserted_at") > F.col("invoice_date") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")
+    return lines.where(late).withColumn("delay_minutes", minutes)
+
+
+class ChangeLog:
+    """An append-only table of per-micro-batch results under ``path/batch=<id>``.
+
+    Each micro-batch overwrites only its own folder, so a replayed batch (the
+    at-least-once retry of ``foreachBatch``) replaces its earlier attempt and
+    nothing is counted twice. Readers merge the batches on read.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, spark, before: int | None = None) -> DataFrame | None:
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:  # nothing written yet
+            return None
+        return log if before is None else log.where(F.col("batch") < before)
+
+    def latest(self, spark, key: list[str], before: int | None = None) -> DataFrame | None:
+        """For each key, the row from the most recent batch."""
+        log = self.read(spark, before)
+        if log is None:
+            return None
+        cols = [c for c in log.columns if c not in key and c != "batch"]
+        newest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
+        return newest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def dedup_changes(stream: DataFrame) -> DataFrame:
+    """Streaming de-duplication state: per distinct line, the earliest arrival so far.
+
+    Lines are equal when all content columns agree (NULLs equal). In update
+    mode every micro-batch emits the lines it added or made earlier.
+    """
+    return stream.groupBy(*LIVE_CONTENT).agg(F.min("inserted_at").alias("inserted_at"))
+
+
+def deduplicated(log: DataFrame) -> DataFrame:
+    """Read side of the de-duplication log: one row per line with its earliest arrival."""
+    return log.groupBy(*LIVE_CONTENT).agg(F.min("inserted_at").alias("inserted_at")).select(
+        *LIVE_CONTENT, "inserted_at"
+    )
+
+
+def hourly_changes(stream: DataFrame) -> DataFrame:
+    """Streaming lines and revenue per event-time hour over distinct lines.
+
+    No watermark: a line counts however late it arrives, and its hour is
+    updated then. The state is one row per hour plus the de-duplication keys.
+    """
+    distinct = stream.dropDuplicates(LIVE_CONTENT)
+    agg = distinct.groupBy(F.window("invoice_date", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")
+    )
+    return agg.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "lines", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def start_change_log(changes: DataFrame, log: ChangeLog, checkpoint: str, trigger: dict | None = None):
+    """Run a stateful streaming result in update mode into a change log."""
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda df, batch_id: log.write(df, batch_id))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def customer_summary(sales: DataFrame) -> DataFrame:
+    """Per customer: last purchase, distinct invoices, lines and revenue."""
+    return sales.groupBy("customer_id").agg(
+        F.max("invoice_date").alias("last_purchase"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("revenue").cast("decimal(28,3)").alias("revenue"),
+    )
+
+
+class CustomerUpsert:
+    """Keeps a per-customer purchase summary current from a stream of distinct live lines.
+
+    The summary and the (customer, invoice) pairs seen so far are change logs.
+    Each micro-batch reads only the earlier batches, adds its lines to the
+    customers it touches (counting an invoice only when the pair is new) and
+    writes the updated rows as its own batch; the current summary is each
+    customer's newest row.
+    """
+
+    SEED_BATCH = -1
+
+    def __init__(self, path: str):
+        self.summary = ChangeLog(f"{path}/summary")
+        self.pairs = ChangeLog(f"{path}/pairs")
+
+    def seed(self, sales: DataFrame) -> None:
+        """Start from history: the summary of clean sales and their invoice pairs."""
+        self.summary.write(customer_summary(sales), self.SEED_BATCH)
+        self.pairs.write(sales.select("customer_id", "invoice_no").distinct(), self.SEED_BATCH)
+
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        touched = lines.select("customer_id").distinct()
+        seen = self.pairs.read(spark, before=batch_id)
+        batch_pairs = lines.select("customer_id", "invoice_no").distinct()
+        new_pairs = batch_pairs if seen is None else batch_pairs.join(
+            seen.select("customer_id", "invoice_no"), ["customer_id", "invoice_no"], "left_anti"
+        )
+        delta = lines.groupBy("customer_id").agg(
+            F.max("invoice_date").alias("_last"), F.count(F.lit(1)).alias("_lines"),
+            F.sum("revenue").alias("_revenue"),
+        ).join(new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_invoices")), "customer_id", "left")
+        previous = self.summary.latest(spark, ["customer_id"], before=batch_id)
+        if previous is not None:
+            delta = delta.join(previous.join(touched, "customer_id"), "customer_id", "left")
+        else:
+            empty = {"last_purchase": "timestamp_ntz", "invoices": "bigint", "lines": "bigint", "revenue": "decimal(28,3)"}
+            delta = delta.select("*", *[F.lit(None).cast(t).alias(c) for c, t in empty.items()])
+        updated = delta.select(
+            "customer_id",
+            F.greatest(F.col("last_purchase"), F.col("_last")).alias("last_purchase"),
+            (F.coalesce(F.col("invoices"), F.lit(0)) + F.coalesce(F.col("_invoices"), F.lit(0))).cast("bigint")
+            .alias("invoices"),
+            (F.coalesce(F.col("lines"), F.lit(0)) + F.col("_lines")).cast("bigint").alias("lines"),
+            (F.coalesce(F.col("revenue"), F.lit(0)) + F.col("_revenue")).cast("decimal(28,3)").alias("revenue"),
+        )
+        self.pairs.write(new_pairs, batch_id)
+        self.summary.write(updated, batch_id)
+
+    def current(self, spark) -> DataFrame:
+        return self.summary.latest(spark, ["customer_id"]).select(
+            "customer_id", "last_purchase", "invoices", "lines", "revenue"
+        )
