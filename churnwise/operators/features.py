@@ -105,30 +105,20 @@ def bucket_categories(df: DataFrame, column: str, top: DataFrame, out: str, othe
     )
 
 
-def customer_features(
+CORE_COLUMNS = [c for c in FEATURE_COLUMNS if c != "country_group"]
+
+
+def customer_feature_core(
     lines: DataFrame,
     cutoff: dt.datetime = config.CUTOFF,
     label_start: dt.datetime = config.LABEL_START,
     label_end: dt.datetime = config.LABEL_END,
     return_until: dt.datetime | None = None,
-    top: int = config.TOP_COUNTRIES,
 ) -> DataFrame:
-    """Labelled customer features from raw invoice lines.
-
-    One row per customer with a sale at or before ``cutoff``:
+    """Every per-customer feature except the country group, which depends on all customers.
 
-    * ``recency`` - whole 24-hour periods from the last sale to the cutoff;
-    * ``frequency`` - distinct invoices; ``monetary`` - summed revenue;
-    * ``avg_order_value`` - monetary over the number of sale *lines* (a mean per
-      line, as the project defines it);
-    * ``unique_products``, ``total_items``, ``tenure`` (24-hour periods from the
-      first to the last sale);
-    * ``country`` - the country on most lines, ties to the smaller string;
-    * ``last_purchase_month`` and its ``season``;
-    * ``return_rate`` - over all history, or up to ``return_until`` when given;
-    * ``country_group`` - the country if among the ``top`` countries with most
-      customers here, else 'Other';
-    * ``churned`` - 0 when the customer bought inside the label window, else 1.
+    A customer's row depends only on that customer's lines, which is what lets
+    a stored feature table be refreshed customer by customer.
     """
     cut = ts_literal(cutoff)
     date = F.col("invoice_date")
@@ -153,7 +143,7 @@ def customer_features(
     )
     monetary = F.col("_monetary").cast("decimal(18,3)")
     last_month = F.month("_last")
-    feats = agg.where(F.col("_last").isNotNull()).select(
+    return agg.where(F.col("_last").isNotNull()).select(
         "customer_id",
         elapsed_days(F.col("_last"), cut).alias("recency"),
         "frequency",
@@ -168,9 +158,41 @@ def customer_features(
         _return_rate(F.coalesce("_sold", F.lit(0)), F.coalesce("_returned", F.lit(0))).alias("return_rate"),
         F.when(F.col("_label_lines") > 0, 0).otherwise(1).cast("int").alias("churned"),
     )
-    top_countries = top_categories(feats, "country", top)
-    grouped = bucket_categories(feats, "country", top_countries, "country_group")
-    return grouped.select(*FEATURE_COLUMNS)
+
+
+def assign_country_groups(core: DataFrame, top: int = config.TOP_COUNTRIES) -> DataFrame:
+    """Add ``country_group``: the country if among the ``top`` with most customers, else 'Other'."""
+    top_countries = top_categories(core, "country", top)
+    return bucket_categories(core, "country", top_countries, "country_group").select(*FEATURE_COLUMNS)
+
+
+def customer_features(
+    lines: DataFrame,
+    cutoff: dt.datetime = config.CUTOFF,
+    label_start: dt.datetime = config.LABEL_START,
+    label_end: dt.datetime = config.LABEL_END,
+    return_until: dt.datetime | None = None,
+    top: int = config.TOP_COUNTRIES,
+) -> DataFrame:
+    """Labelled customer features from raw invoice lines.
+
+    One row per customer with a sale at or before ``cutoff``:
+
+    * ``recency`` - whole 24-hour periods from the last sale to the cutoff;
+    * ``frequency`` - distinct invoices; ``monetary`` - summed revenue;
+    * ``avg_order_value`` - monetary over the number of sale *lines* (a mean per
+      line, as the project defines it);
+    * ``unique_products``, ``total_items``, ``tenure`` (24-hour periods from the
+      first to the last sale);
+    * ``country`` - the country on most lines, ties to the smaller string;
+    * ``last_purchase_month`` and its ``season``;
+    * ``return_rate`` - over all history, or up to ``return_until`` when given;
+    * ``country_group`` - the country if among the ``top`` countries with most
+      customers here, else 'Other';
+    * ``churned`` - 0 when the customer bought inside the label window, else 1.
+    """
+    core = customer_feature_core(lines, cutoff, label_start, label_end, return_until)
+    return assign_country_groups(core, top)
 
 
 def label_churn(features: DataFrame, outcome: DataFrame) -> DataFrame:

@@ -115,3 +115,84 @@ def segment_churn(mart: DataFrame) -> DataFrame:
         F.try_divide(F.col("churned").cast("double"), F.col("labelled").cast("double")).alias("churn_rate"),
         "revenue_at_risk",
     )
+
+
+def _tile_ends(n: int, tiles: int) -> list[int]:
+    """Last rank of each of the first ``tiles - 1`` NTILE buckets among ``n`` rows."""
+    q, r = divmod(n, tiles)
+    return [k * q + min(k, r) for k in range(1, tiles)]
+
+
+def approximate_rfm_scores(rfm: DataFrame, tiles: int = 5, accuracy: int = 10000) -> DataFrame:
+    """Quintile scores from approximate tile boundaries, for very large customer bases.
+
+    No global sort: three aggregations over the customer table find, for each
+    metric, the boundary at each tile end as a (metric value, customer id) pair.
+    ``percentile_approx`` places a value boundary to within about n/accuracy
+    ranks; exact counts below and at that value then say how many of its tied
+    customers belong before the boundary, and a second ``percentile_approx``
+    over those tied ids splits them. A customer's score is 1 plus the number of
+    boundaries it lies after in the metric's order, so scores can differ from
+    exact NTILE only for customers ranked within a few n/accuracy of a boundary.
+    """
+    metrics = {  # name -> (column, descending)
+        "r_score": ("recency_days", True),
+        "f_score": ("frequency", False),
+        "m_score": ("monetary", False),
+    }
+    n = int(rfm.count())
+    if n == 0:
+        return rfm.select("*", *[F.lit(None).cast("int").alias(s) for s in metrics])
+    ends = _tile_ends(n, tiles)
+
+    def before(col, v, desc):
+        return (col > v) if desc else (col < v)
+
+    # 1. Value boundaries. Descending order ranks the largest values first.
+    fracs = {s: [(e / n) if not desc else (1 - e / n) for e in ends] for s, (_, desc) in metrics.items()}
+    row = rfm.agg(*[
+        F.percentile_approx(F.col(c).cast("double"), fracs[s], accuracy).alias(s) for s, (c, _) in metrics.items()
+    ]).first()
+    values = {s: [float(v) for v in row[s]] for s in metrics}
+
+    # 2. Exact counts strictly before and equal to each value boundary.
+    counts = []
+    for s, (c, desc) in metrics.items():
+        for k, v in enumerate(values[s]):
+            col = F.col(c).cast("double")
+            counts += [F.count_if(before(col, F.lit(v), desc)).alias(f"{s}_lt_{k}"),
+                       F.count_if(col == F.lit(v)).alias(f"{s}_eq_{k}")]
+    crow = rfm.agg(*counts).first()
+
+    # 3. Split each boundary's tied customers by id.
+    split_aggs, plans = [], {}
+    for s, (c, _) in metrics.items():
+        for k, (v, e) in enumerate(zip(values[s], ends)):
+            lt, eq = crow[f"{s}_lt_{k}"], crow[f"{s}_eq_{k}"]
+            inside = e - lt
+            if inside <= 0:
+                plans[(s, k)] = None  # every tied customer lies after the boundary
+            elif inside >= eq:
+                plans[(s, k)] = float("inf")  # every tied customer lies before it
+            else:
+                plans[(s, k)] = f"{s}_id_{k}"
+                tied_id = F.when(F.col(c).cast("double") == F.lit(v), F.col("customer_id").cast("double"))
+                split_aggs.append(F.percentile_approx(tied_id, inside / eq, accuracy).alias(f"{s}_id_{k}"))
+    srow = rfm.agg(*split_aggs).first() if split_aggs else None
+
+    scored = rfm
+    for s, (c, desc) in metrics.items():
+        col = F.col(c).cast("double")
+        after = []
+        for k, v in enumerate(values[s]):
+            plan = plans[(s, k)]
+            past_value = (col < F.lit(v)) if desc else (col > F.lit(v))
+            if plan is None:
+                tie_after = F.lit(True)
+            elif plan == float("inf"):
+                tie_after = F.lit(False)
+            else:
+                tie_after = F.col("customer_id").cast("double") > F.lit(float(srow[plan]))
+            after.append(F.when(past_value | ((col == F.lit(v)) & tie_after), 1).otherwise(0))
+        scored = scored.withColumn(s, (F.lit(1) + sum(after[1:], after[0])).cast("int"))
+    return scored

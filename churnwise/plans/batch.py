@@ -255,3 +255,33 @@ def extract_to_features(spark: SparkSession, input_dir: str) -> DataFrame:
     write_and_reload(cleaning.clean_sales(lines), _stage_path(spark, input_dir, "extract_clean_sales"))
     write_and_reload(features.return_rates(lines), _stage_path(spark, input_dir, "extract_return_rates"))
     return write_and_reload(features.customer_features(lines), _stage_path(spark, input_dir, "extract_features"))
+
+
+# Incremental refresh ----------------------------------------------------------------------
+
+REFRESH_SPLIT = "2011-07-01 00:00:00"
+
+
+def incremental_features_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store features of the lines before the split date, then merge all later lines into them."""
+    from pyspark.sql import functions as F
+
+    from churnwise.operators import incremental
+
+    lines = invoice_lines(spark, input_dir)
+    split = F.lit(REFRESH_SPLIT).cast("timestamp_ntz")
+    base, increment = lines.where(F.col("invoice_date") < split), lines.where(F.col("invoice_date") >= split)
+    path = _stage_path(spark, input_dir, "incremental_features")
+    incremental.store_features(features.customer_features(base), path)
+    return incremental.refresh_features(
+        spark, path, lines, increment, _stage_path(spark, input_dir, "incremental_staging")
+    )
+
+
+def rfm_quintiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
+    """RFM quintile scores from approximate tile boundaries, with segment labels."""
+    rfm = marts.rfm_base(staged_transactions(spark, input_dir), config.MART_AS_OF)
+    scored = marts.label_segments(marts.approximate_rfm_scores(rfm))
+    return scored.select(
+        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "segment_label"
+    )

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["invoice_lines", "csv_extract", "live_lines", "what_if_profiles", "campaign_scenarios"]
@@ -42,6 +43,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, bytes):
         return v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
