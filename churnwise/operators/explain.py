@@ -13,7 +13,10 @@ feature i in it is
     v_l x (o_i - z_i) x sum_k  k! (d-k-1)! / d!  x  e_k
 
 with e_k the coefficient of t^k in the product over j != i of (z_j + o_j t).
-Summing over leaves and averaging over trees gives exact attributions whose sum
+Because k! (d-k-1)! / d! is the Beta integral of t^k (1-t)^(d-k-1) over [0, 1],
+that sum equals the integral over [0, 1] of the product over j != i of
+(z_j (1-t) + o_j t), a polynomial of degree d-1, which Gauss-Legendre
+quadrature with ceil(d/2) nodes evaluates exactly. Summing over leaves and averaging over trees gives exact attributions whose sum
 plus the base value (the cover-weighted mean of the leaves) equals the forest's
 prediction.
 
@@ -57,8 +60,13 @@ def _tree_leaves(nodes: dict[int, dict]) -> list[tuple[float, dict[int, list[flo
     return out
 
 
-def forest_leaves(spark: SparkSession, forest_path: str) -> dict:
-    """Leaf summaries of a saved forest, grouped by number of distinct path features."""
+def forest_leaves(spark: SparkSession, forest_path: str, leaf_chunk: int = 2048) -> dict:
+    """Leaf summaries of a saved forest, in chunks of leaves with the same path length.
+
+    Each chunk carries the leaves' path features, bounds, cover products and
+    values, plus the order that sorts its (leaf, position) entries by feature,
+    so attributions can be summed per feature with one ``reduceat``.
+    """
     nodes = spark.read.parquet(f"{forest_path}/data").select(
         "treeID",
         F.col("nodeData.id").alias("id"),
@@ -84,57 +92,46 @@ def forest_leaves(spark: SparkSession, forest_path: str) -> dict:
             g["z"].append([path[f][2] for f in feats])
             g["v"].append(value)
             base += value * float(np.prod([path[f][2] for f in feats])) if feats else value
-    n_trees = len(trees)
-    packed = {
-        d: {k: np.asarray(v, dtype=np.int64 if k == "feat" else np.float64) for k, v in g.items()}
-        for d, g in groups.items() if d > 0
-    }
-    return {"groups": packed, "trees": n_trees, "base": base / n_trees}
-
-
-def _shapley_weights(d: int) -> np.ndarray:
-    return np.array([math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d) for k in range(d)])
-
-
-def attributions(x: np.ndarray, leaves: dict, n_features: int, leaf_chunk: int = 2048) -> np.ndarray:
+    chunks = []
+    for d, g in groups.items():
+        if d == 0:
+            continue
+        arrays = {k: np.asarray(v, dtype=np.int64 if k == "feat" else np.float64) for k, v in g.items()}
+        nodes_, weights = np.polynomial.legendre.leggauss((d + 1) // 2)
+        for start in range(0, len(arrays["v"]), leaf_chunk):
+            part = {k: v[start:start + leaf_chunk] for k, v in arrays.items()}
+            flat = part["feat"].reshape(-1)
+            order = np.argsort(flat, kind="stable")
+            present, starts = np.unique(flat[order], return_index=True)
+            part.update(d=d, order=order, starts=starts, present=present,
+                        t=(nodes_ + 1) / 2, w=weights / 2)
+            chunks.append(part)
+    return {"chunks": chunks, "trees": len(trees), "base": base / len(trees)}
+
+
+def attributions(x: np.ndarray, leaves: dict, n_features: int) -> np.ndarray:
     """TreeSHAP values (rows x features) of the forest for the rows of ``x``."""
     n = x.shape[0]
     phi = np.zeros((n, n_features))
-    for d, g in leaves["groups"].items():
-        w = _shapley_weights(d)
-        for start in range(0, len(g["v"]), leaf_chunk):
-            sl = slice(start, start + leaf_chunk)
-            feat, lo, hi, z, v = g["feat"][sl], g["lo"][sl], g["hi"][sl], g["z"][sl], g["v"][sl]
-            xs = x[:, feat]  # rows x leaves x d
-            o = ((xs > lo) & (xs <= hi)).astype(np.float64)
-            zz = np.broadcast_to(z, o.shape)
-            # Coefficients of prod_j (z_j + o_j t), lowest power first.
-            poly = np.zeros(o.shape[:2] + (d + 1,))
-            poly[..., 0] = 1.0
-            for j in range(d):
-                nxt = poly * zz[..., j:j + 1]
-                nxt[..., 1:] += poly[..., :-1] * o[..., j:j + 1]
-                poly = nxt
-            for i in range(d):
-                zi, oi = zz[..., i], o[..., i]
-                # Divide out (z_i + o_i t): by the constant z_i when o_i = 0,
-                # by (t + z_i) with synthetic division when o_i = 1.
-                by_const = poly[..., :d] / np.where(zi > 0, zi, 1.0)[..., None]
-                by_linear = np.zeros_like(by_const)
-                by_linear[..., d - 1] = poly[..., d]
-                for k in range(d - 1, 0, -1):
-                    by_linear[..., k - 1] = poly[..., k] - zi * by_linear[..., k]
-                q = np.where(oi[..., None] > 0, by_linear, by_const)
-                s = q @ w
-                contrib = v * (oi - zi) * s  # rows x leaves
-                onehot = np.zeros((feat.shape[0], n_features))
-                onehot[np.arange(feat.shape[0]), feat[:, i]] = 1.0
-                phi += contrib @ onehot
+    for c in leaves["chunks"]:
+        xs = x[:, c["feat"]]  # rows x leaves x d
+        o = ((xs > c["lo"]) & (xs <= c["hi"])).astype(np.float64)
+        z = c["z"]
+        integral = np.zeros_like(o)
+        for t, w in zip(c["t"], c["w"]):
+            g = z * (1.0 - t) + o * t  # factor of each path feature at node t (> 0 unless z = o = 0)
+            total = np.prod(g, axis=2, keepdims=True)
+            safe = np.where(g > 0, g, 1.0)
+            integral += w * np.where(g > 0, total / safe, 0.0)
+        contrib = (c["v"][:, None] * (o - z)) * integral  # rows x leaves x d
+        summed = np.add.reduceat(contrib.reshape(n, -1)[:, c["order"]], c["starts"], axis=1)
+        phi[:, c["present"]] += summed
     return phi / leaves["trees"]
 
 
 def explain(spark: SparkSession, rows: DataFrame, forest_path: str, names: list[str],
-            key: str = "customer_id", vector: str = "scaled", row_chunk: int = 64) -> DataFrame:
+            key: str = "customer_id", vector: str = "scaled", row_chunk: int = 64,
+            rows_per_task: int = 5000) -> DataFrame:
     """Long table of attributions: ``customer_id``, ``feature``, ``value``, ``base_value``.
 
     Every row of ``rows`` is explained; the work is spread over the rows'
@@ -163,7 +160,10 @@ def explain(spark: SparkSession, rows: DataFrame, forest_path: str, names: list[
                 })
 
     schema = f"{key} bigint, feature string, value double, base_value double"
-    return rows.select(key, vector).mapInPandas(attribute, schema)
+    # Spread rows over enough tasks: the input is often a small, coalesced table.
+    n_rows = rows.count()
+    parts = max(spark.sparkContext.defaultParallelism * 2, -(-n_rows // rows_per_task))
+    return rows.select(key, vector).repartition(parts).mapInPandas(attribute, schema)
 
 
 def feature_impact(attributions_df: DataFrame) -> DataFrame:

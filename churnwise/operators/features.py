@@ -1,12 +1,11 @@
 """Per-customer features, return rates and the churn label.
 
-The feature job is a single aggregation by ``customer_id`` over the customer's
-sale and return lines: history features use sales at or before the cutoff,
-return rates use all history (or lines up to ``return_until``), and the label
-looks for a sale inside the label window. One scan and one shuffle replace the
-separate aggregations and joins of a step-by-step pipeline. Every aggregate
-combines map-side, so a customer holding a large share of all lines does not
-overload one task.
+The feature job aggregates each customer's sale and return lines: history
+features use sales at or before the cutoff, return rates use all history (or
+lines up to ``return_until``), and the label looks for a sale inside the label
+window, all in one aggregation instead of separate return-rate and label jobs
+joined together. Every aggregate combines map-side, so a customer holding a
+large share of all lines does not overload one task.
 """
 
 from __future__ import annotations
@@ -108,6 +107,16 @@ def bucket_categories(df: DataFrame, column: str, top: DataFrame, out: str, othe
 CORE_COLUMNS = [c for c in FEATURE_COLUMNS if c != "country_group"]
 
 
+def modal_value(df: DataFrame, key: str, column: str, out: str) -> DataFrame:
+    """Per ``key``, the most frequent non-NULL ``column`` value; ties go to the smaller value.
+
+    Counting (key, value) pairs first combines map-side, so the per-key step
+    only sees one row per distinct value.
+    """
+    pairs = df.where(F.col(column).isNotNull()).groupBy(key, column).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy(key).agg(F.min_by(column, F.struct(-F.col("_n"), F.col(column))).alias(out))
+
+
 def customer_feature_core(
     lines: DataFrame,
     cutoff: dt.datetime = config.CUTOFF,
@@ -119,6 +128,14 @@ def customer_feature_core(
 
     A customer's row depends only on that customer's lines, which is what lets
     a stored feature table be refreshed customer by customer.
+
+    Sums, extremes and counts come from one aggregation over sale and return
+    lines; the two distinct counts and the modal country are separate
+    aggregations over history sales, each combining map-side (the distinct
+    counts shuffle on (customer, value) first, so no customer's lines meet in
+    one task). All four results are partitioned by customer id, so they join
+    without another shuffle; mixing the distinct counts and the mode in a
+    single aggregation would instead force a slow sort-based plan.
     """
     cut = ts_literal(cutoff)
     date = F.col("invoice_date")
@@ -128,22 +145,25 @@ def customer_feature_core(
     in_rates = F.lit(True) if return_until is None else (date <= ts_literal(return_until))
 
     rows = lines.where(is_sale() | is_return())
-    agg = rows.groupBy("customer_id").agg(
+    totals = rows.groupBy("customer_id").agg(
         F.max(F.when(hist, date)).alias("_last"),
         F.min(F.when(hist, date)).alias("_first"),
-        F.count_distinct(F.when(hist, F.col("invoice_no"))).alias("frequency"),
         F.sum(F.when(hist, line_revenue("quantity", "unit_price"))).alias("_monetary"),
         F.count_if(hist).alias("_lines"),
-        F.count_distinct(F.when(hist, F.col("stock_code"))).alias("unique_products"),
         F.sum(F.when(hist, F.col("quantity"))).alias("total_items"),
-        F.mode(F.when(hist, F.col("country")), True).alias("country"),
         F.sum(F.when(sale & in_rates, F.col("quantity"))).alias("_sold"),
         F.abs(F.sum(F.when(is_return() & in_rates, F.col("quantity")))).alias("_returned"),
         F.count_if(in_label).alias("_label_lines"),
-    )
+    ).where(F.col("_last").isNotNull())
+    history = lines.where(hist)
+    invoices = history.groupBy("customer_id").agg(F.count_distinct("invoice_no").alias("frequency"))
+    products = history.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
+    country = modal_value(history, "customer_id", "country", "country")
+    agg = totals.join(invoices, "customer_id").join(products, "customer_id").join(country, "customer_id", "left")
+
     monetary = F.col("_monetary").cast("decimal(18,3)")
     last_month = F.month("_last")
-    return agg.where(F.col("_last").isNotNull()).select(
+    return agg.select(
         "customer_id",
         elapsed_days(F.col("_last"), cut).alias("recency"),
         "frequency",
