@@ -25,6 +25,8 @@ from churnwise.operators.ranking import global_row_number, running_sums
 P = "churn_probability"
 RAR = "revenue_at_risk"
 
+MAX_BROADCAST_SCENARIOS = 100_000
+
 
 def score_frame(features: DataFrame, probability: Column | str) -> DataFrame:
     """Scored customers: key features, the probability, revenue at risk and campaign segment."""
@@ -142,14 +144,17 @@ def campaign_roi(scored: DataFrame, scenarios: DataFrame, threshold: float = con
     stats = scored.agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col(P) > threshold).alias("high")
     ).first()
+    scenario_count = scenarios.count()
     customers, high = int(stats["customers"]), int(stats["high"])
     n = F.least(F.coalesce(F.col("target_count"), F.lit(min(default_count, high))), F.lit(customers))
     plan = scenarios.select("scenario_id", "cost_per_customer", "success_rate", F.greatest(n, F.lit(0)).cast("bigint").alias("n"))
     ranked = running_sums(scored.select("customer_id", RAR), [F.desc(RAR), F.asc("customer_id")],
                           {"_cum": RAR}, row_number="_rank")
-    at_n = ranked.join(F.broadcast(plan.select("scenario_id", "n")), ranked["_rank"] == F.col("n")).select(
-        "scenario_id", "_cum"
-    )
+    # Scenarios are a small request table; broadcast it only when its size says so.
+    lookups = plan.select("scenario_id", "n")
+    if scenario_count <= MAX_BROADCAST_SCENARIOS:
+        lookups = F.broadcast(lookups)
+    at_n = ranked.join(lookups, ranked["_rank"] == F.col("n")).select("scenario_id", "_cum")
     out = plan.join(at_n, "scenario_id", "left")
     saved = F.col("success_rate") * F.coalesce(F.col("_cum"), F.lit(0.0))
     spend = F.col("n").cast("double") * F.col("cost_per_customer").cast("double")

@@ -96,11 +96,34 @@ def approximate_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str
     return _rename(_top_k(_with_distances(cands, proj), k))
 
 
+def _distinct_targets(proj: DataFrame, k: int, directions: list[list[float]], width: float) -> DataFrame:
+    """Distinct vectors, each with the ids of its first k + 1 copies (smallest ids).
+
+    Rows are ranked by (vector, id); a row is among its vector's first k + 1
+    exactly when the row k + 1 ranks earlier holds another vector. That test is
+    an equi-join on unique ranks, so a vector shared by a huge number of rows
+    never lands in one task, and the per-vector id lists stay bounded.
+    """
+    ranked = global_row_number(proj.select("_id", "_vec"), [F.asc("_vec"), F.asc("_id")], "_r")
+    earlier = ranked.select((F.col("_r") + (k + 1)).alias("_r"), F.col("_vec").alias("_earlier_vec"))
+    heads = ranked.join(earlier, "_r", "left").where(
+        F.col("_earlier_vec").isNull() | (F.col("_earlier_vec") != F.col("_vec"))
+    )
+    targets = heads.groupBy("_vec").agg(F.collect_list("_id").alias("_ids"))
+    cproj = F.array(*[_dot(F.col("_vec"), d) for d in directions])
+    return targets.select(
+        F.col("_vec").alias("_cvec"), "_ids", cproj.alias("_cproj"),
+        F.floor(cproj[0] / width).cast("bigint").alias("_bucket"),
+    )
+
+
 def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vector",
               directions: int = 4, seed: int = 42) -> DataFrame:
     """Exact k nearest other points of every point (ties to the smaller id).
 
     Returns ``id``, ``neighbour_id``, ``distance`` and ``rank`` (1 = closest).
+    Identical points are searched once as a distinct vector carrying the ids of
+    its first k + 1 copies, so many copies of one point cost no pairwise work.
     """
     dim = len(points.select(vec_col).first()[0])
     dirs = _directions(dim, directions, seed)
@@ -108,29 +131,22 @@ def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vec
     cands = _with_distances(_rank_candidates(proj, len(dirs), k), proj)
     radius = _top_k(cands, k).groupBy("_id").agg(F.max("_dist").alias("_radius"), F.count(F.lit(1)).alias("_found"))
     # A point with fewer than k candidates has fewer than k other points at all
-    # (the rank window covers every point then), so an infinite radius is exact.
-    radius = radius.withColumn("_radius", F.when(F.col("_found") < k, F.lit(float("inf"))).otherwise(F.col("_radius")))
-    finite = radius.where((F.col("_radius") < F.lit(float("inf"))))
-    width = finite.agg(F.percentile_approx("_radius", 0.5).alias("w")).first()["w"]
+    # (the rank window covers every point then), so its candidates are complete.
+    radius = radius.where(F.col("_found") >= k)
+    width = radius.agg(F.percentile_approx("_radius", 0.5).alias("w")).first()["w"]
     width = float(width) if width and width > 0 else 1.0
-
-    p0 = F.col("_proj")[0]
     # A little slack keeps points exactly on the radius despite rounding in the projections.
     radius = radius.withColumn("_radius", F.col("_radius") * (1 + 1e-9) + 1e-12)
+
+    p0 = F.col("_proj")[0]
     seeds = proj.join(radius, "_id").select("_id", "_vec", "_proj", "_radius")
-    lo = F.floor((p0 - F.col("_radius")) / width)
-    hi = F.floor((p0 + F.col("_radius")) / width)
-    bounded = seeds.where((F.col("_radius") < F.lit(float("inf")))).select(
-        "_id", "_proj", "_radius", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"))).alias("_bucket")
-    )
-    targets = proj.select(
-        F.col("_id").alias("_cand"), F.col("_proj").alias("_cproj"), F.floor(p0 / width).cast("bigint").alias("_bucket")
-    )
-    within = bounded.join(targets, "_bucket").where(F.col("_id") != F.col("_cand"))
+    lo = F.floor((p0 - F.col("_radius")) / width).cast("bigint")
+    hi = F.floor((p0 + F.col("_radius")) / width).cast("bigint")
+    probes = seeds.select("_id", "_vec", "_proj", "_radius", F.explode(F.sequence(lo, hi)).alias("_bucket"))
+    within = probes.join(_distinct_targets(proj, k, dirs, width), "_bucket")
     prune = F.forall(F.zip_with("_proj", "_cproj", lambda a, b: F.abs(a - b)), lambda d: d <= F.col("_radius"))
-    near = within.where(prune).select("_id", "_cand")
-    # The rank candidates are part of the answer set too; for a point with an
-    # infinite radius they are already every other point.
-    pairs = near.unionByName(cands.select("_id", "_cand")).distinct()
-    exact = _top_k(_with_distances(pairs, proj), k)
-    return _rename(exact)
+    near = within.where(prune).withColumn("_dist", _distance(F.col("_vec"), F.col("_cvec")))
+    near = near.where(F.col("_dist") <= F.col("_radius")).select("_id", "_ids", "_dist")
+    found = near.select("_id", F.explode("_ids").alias("_cand"), "_dist").where(F.col("_id") != F.col("_cand"))
+    pairs = found.unionByName(cands.select("_id", "_cand", "_dist")).distinct()
+    return _rename(_top_k(pairs, k))

@@ -82,3 +82,8 @@ def live_ingest_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def live_lines_at_rest(spark: SparkSession, input_dir: str) -> DataFrame:
     """The live feed read as a table (for checks against the streaming results)."""
     return read_input(spark, input_dir, "live_lines").select(*live.LIVE_CONTENT, F.col("inserted_at"))
+
+
+def live_feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrival-lag percentiles per delivery batch of the live feed, in arrival order."""
+    return live.feed_freshness(read_input(spark, input_dir, "live_lines"))

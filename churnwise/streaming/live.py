@@ -235,3 +235,30 @@ class CustomerUpsert:
         return self.summary.latest(spark, ["customer_id"]).select(
             "customer_id", "last_purchase", "invoices", "lines", "revenue"
         )
+
+
+def feed_freshness(live: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per delivery batch: rows, and the median, 90th percentile and maximum arrival lag in minutes.
+
+    The lag is the time from a line's invoice to its delivery. Percentiles are
+    approximate (``percentile_approx``), so each batch's state stays small
+    however many lines it holds.
+    """
+    gap = F.col("inserted_at") - F.col("invoice_date")
+    minutes = (
+        F.extract(F.lit("DAY"), gap).cast("bigint") * 1440
+        + F.extract(F.lit("HOUR"), gap).cast("bigint") * 60
+        + F.extract(F.lit("MINUTE"), gap).cast("bigint")
+    )
+    per_batch = live.withColumn("_lag", minutes.cast("double")).groupBy("inserted_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("_lag", [0.5, 0.9], accuracy).alias("_q"),
+        F.max("_lag").cast("bigint").alias("max_lag_minutes"),
+    )
+    numbered = global_row_number(per_batch, [F.asc("inserted_at")], "batch_number")
+    return numbered.select(
+        "batch_number", "inserted_at", "rows",
+        F.col("_q")[0].cast("bigint").alias("median_lag_minutes"),
+        F.col("_q")[1].cast("bigint").alias("p90_lag_minutes"),
+        "max_lag_minutes",
+    )

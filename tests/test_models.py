@@ -41,6 +41,20 @@ def test_exact_knn_matches_brute_force(spark):
             round(math.dist(dist[i], dist[j]), 9) for j in want[i]]
 
 
+def test_exact_knn_with_a_large_group_of_copies(spark):
+    rnd = random.Random(4)
+    pts = [(i, [1.0, 2.0, 3.0]) for i in range(60)]  # many identical points
+    pts += [(100 + i, [rnd.gauss(1, 0.5), rnd.gauss(2, 0.5), rnd.gauss(3, 0.5)]) for i in range(90)]
+    df = spark.createDataFrame(pts, "id long, vector array<double>")
+    got = {}
+    for r in exact_knn(df, 5).collect():
+        got.setdefault(r["id"], {})[r["rank"]] = r["neighbour_id"]
+    vec = dict(pts)
+    for i, p in pts:
+        want = [j for _, j in sorted((math.dist(p, q), j) for j, q in pts if j != i)[:5]]
+        assert [got[i][rank] for rank in range(1, 6)] == want
+
+
 def test_approximate_knn_returns_k_other_points(spark):
     pts = _points(spark)
     df = spark.createDataFrame(pts, "id long, vector array<double>")

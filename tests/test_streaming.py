@@ -54,3 +54,22 @@ def test_late_lines_delay(spark):
     df = spark.createDataFrame(rows, LIVE_LINE_SCHEMA)
     got = {r["invoice_no"]: r["delay_minutes"] for r in live.late_lines(df).collect()}
     assert got == {"2": 60, "3": 9 * 1440 + 119}
+
+
+def test_feed_freshness_percentiles(spark, small_dir):
+    rest = read_input(spark, small_dir, "live_lines")
+    got = {r["inserted_at"]: r for r in live.feed_freshness(rest).collect()}
+    lags = {}
+    for r in rest.collect():
+        lags.setdefault(r["inserted_at"], []).append((r["inserted_at"] - r["invoice_date"]).total_seconds() // 60)
+    assert set(got) == set(lags)
+    numbers = sorted(r["batch_number"] for r in got.values())
+    assert numbers == list(range(1, len(numbers) + 1))
+    for batch, values in lags.items():
+        row = got[batch]
+        assert row["rows"] == len(values) and row["max_lag_minutes"] == max(values)
+        for q, col in ((0.5, "median_lag_minutes"), (0.9, "p90_lag_minutes")):
+            v = row[col]
+            assert v in values
+            assert sum(x <= v for x in values) >= q * len(values)
+            assert sum(x < v for x in values) < q * len(values) or v == min(values)
