@@ -20,7 +20,7 @@ from churnwise.functions.rules import (
     risk_action,
     risk_tier,
 )
-from churnwise.operators.ranking import global_row_number, running_sums
+from churnwise.operators.ranking import global_row_number, running_sums, top_k
 
 P = "churn_probability"
 RAR = "revenue_at_risk"
@@ -39,16 +39,6 @@ def score_frame(features: DataFrame, probability: Column | str) -> DataFrame:
     )
 
 
-def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str], rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` with a 1-based ``rank``.
-
-    ``orderBy().limit()`` plans as a distributed top-k (each task keeps k rows),
-    so only k rows per task ever move; the final numbering runs over those k.
-    """
-    top = df.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank), *columns)
-
-
 def high_risk(scored: DataFrame, threshold: float = config.HIGH_RISK) -> DataFrame:
     """Customers whose churn probability is strictly above ``threshold``."""
     return scored.where(F.col(P) > threshold).select("customer_id", "monetary", P, RAR)

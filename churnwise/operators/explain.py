@@ -33,7 +33,7 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -168,8 +168,6 @@ def explain(spark: SparkSession, rows: DataFrame, forest_path: str, names: list[
 
 def feature_impact(attributions_df: DataFrame) -> DataFrame:
     """Features ranked by mean absolute attribution (ties by name), from 1."""
-    from pyspark.sql import Window
-
     agg = attributions_df.groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs"))
     # One row per feature: a bounded ranking.
     order = Window.orderBy(F.desc("mean_abs"), F.asc("feature"))

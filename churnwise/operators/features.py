@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise import config
@@ -79,19 +79,13 @@ def top_categories(df: DataFrame, column: str, k: int = 5) -> DataFrame:
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("customers"))
     top = counts.orderBy(F.desc("customers"), F.asc(column)).limit(k)
     return top.select(
-        F.row_number().over(_small_order(F.desc("customers"), F.asc(column))).cast("int").alias("rank"),
+        # At most k rows: a single ordered window is bounded.
+        F.row_number().over(Window.orderBy(F.desc("customers"), F.asc(column))).cast("int").alias("rank"),
         column,
         "customers",
     )
 
 
-def _small_order(*cols: Column):
-    # Window over an already bounded result (a top-k), so one partition is fine.
-    from pyspark.sql import Window
-
-    return Window.orderBy(*cols)
-
-
 def bucket_categories(df: DataFrame, column: str, top: DataFrame, out: str, other: str = "Other") -> DataFrame:
     """``out`` = ``column`` when it is one of ``top``'s values, else ``other``.
 

@@ -20,7 +20,7 @@ from churnwise.functions.rules import (
     flat_revenue_at_risk,
     quintile_segment,
 )
-from churnwise.operators.ranking import ntile
+from churnwise.operators.ranking import ntile, top_k
 
 SEGMENT_COLUMNS = [
     "customer_id", "last_purchase_date", "frequency", "monetary", "avg_order_value",
@@ -94,8 +94,6 @@ def revenue_at_risk_mart(segments: DataFrame, features: DataFrame, rate: str = c
 
 def top_flat_risk(mart: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` customers with the largest flat revenue at risk, ranked from 1."""
-    from churnwise.operators.campaigns import top_k
-
     return top_k(
         mart, [F.desc("estimated_revenue_at_risk"), F.asc("customer_id")], k,
         ["customer_id", "segment_label", "monetary", "estimated_revenue_at_risk"],
@@ -196,3 +194,23 @@ def approximate_rfm_scores(rfm: DataFrame, tiles: int = 5, accuracy: int = 10000
             after.append(F.when(past_value | ((col == F.lit(v)) & tie_after), 1).otherwise(0))
         scored = scored.withColumn(s, (F.lit(1) + sum(after[1:], after[0])).cast("int"))
     return scored
+
+
+def segments_as_of(staged: DataFrame, as_of: dt.date, partitions: int | None = None) -> DataFrame:
+    """The segment mart as it stood on ``as_of``: only lines dated on or before that day."""
+    known = staged.where(F.to_date("invoice_date") <= F.lit(as_of))
+    return customer_segments(known, as_of, partitions)
+
+
+def segment_migration(staged: DataFrame, start: dt.date, end: dt.date, newcomer: str = "Not yet a customer") -> DataFrame:
+    """Customers per (segment on ``start``, segment on ``end``) pair.
+
+    Customers who had not bought by ``start`` come from ``newcomer``. Lines only
+    accumulate, so everyone segmented on ``start`` is segmented on ``end``.
+    """
+    before = segments_as_of(staged, start).select("customer_id", F.col("segment_label").alias("from_segment"))
+    after = segments_as_of(staged, end).select("customer_id", F.col("segment_label").alias("to_segment"))
+    moves = after.join(before, "customer_id", "left").select(
+        F.coalesce("from_segment", F.lit(newcomer)).alias("from_segment"), "to_segment"
+    )
+    return moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -11,10 +11,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise import config
-from churnwise.operators import cleaning, features, marts, quality, reports
-from churnwise.sources import warehouse
+from churnwise.operators import cleaning, features, incremental, marts, quality, reports
+from churnwise.sources import csv_extract, warehouse
+from churnwise.streaming import live
 from churnwise.sources.tables import read_input, write_and_reload
 
 log = logging.getLogger("churnwise")
@@ -208,9 +210,7 @@ def cohort_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def live_sample_batch(spark: SparkSession, input_dir: str) -> DataFrame:
     """An exact-size seeded sample of ten clean sales in the live-feed schema."""
-    from churnwise.streaming.live import sample_batch
-
-    return sample_batch(sales_of(spark, input_dir), 10, config.SEED)
+    return live.sample_batch(sales_of(spark, input_dir), 10, config.SEED)
 
 
 # Raw CSV extract --------------------------------------------------------------------------
@@ -222,8 +222,6 @@ def parsed_extract(spark: SparkSession, input_dir: str) -> DataFrame:
     The stored table is partitioned by outcome, so typed lines and rejects are
     each read back with partition pruning and the parse runs a single time.
     """
-    from churnwise.sources import csv_extract
-
     parsed = csv_extract.parse_extract(read_input(spark, input_dir, "csv_extract"))
     path = _stage_path(spark, input_dir, "extract_parsed")
     parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
@@ -235,22 +233,16 @@ def parsed_extract(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def extract_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typed invoice lines from the raw extract; invalid lines are quarantined alongside."""
-    from churnwise.sources import csv_extract
-
     return csv_extract.typed_lines(parsed_extract(spark, input_dir))
 
 
 def extract_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     """The extract lines that failed parsing or validation, with the reason."""
-    from churnwise.sources import csv_extract
-
     return csv_extract.rejected_lines(parsed_extract(spark, input_dir))
 
 
 def extract_to_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """From raw CSV lines to stored clean sales, return rates and labelled features."""
-    from churnwise.sources import csv_extract
-
     lines = csv_extract.typed_lines(parsed_extract(spark, input_dir)).drop("file_name", "line_no")
     write_and_reload(cleaning.clean_sales(lines), _stage_path(spark, input_dir, "extract_clean_sales"))
     write_and_reload(features.return_rates(lines), _stage_path(spark, input_dir, "extract_return_rates"))
@@ -264,10 +256,6 @@ REFRESH_SPLIT = "2011-07-01 00:00:00"
 
 def incremental_features_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store features of the lines before the split date, then merge all later lines into them."""
-    from pyspark.sql import functions as F
-
-    from churnwise.operators import incremental
-
     lines = invoice_lines(spark, input_dir)
     split = F.lit(REFRESH_SPLIT).cast("timestamp_ntz")
     base, increment = lines.where(F.col("invoice_date") < split), lines.where(F.col("invoice_date") >= split)
@@ -285,3 +273,10 @@ def rfm_quintiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.select(
         "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "segment_label"
     )
+
+
+def segment_migration(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How customers moved between RFM segments from the feature cutoff to the mart date."""
+    return marts.segment_migration(
+        staged_transactions(spark, input_dir), config.CUTOFF.date(), config.MART_AS_OF
+    )

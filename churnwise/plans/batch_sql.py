@@ -127,8 +127,12 @@ FROM invoice_lines
 WHERE quantity > 0 AND unit_price > 0 AND customer_id IS NOT NULL
 """
 
-CUSTOMER_SEGMENTS_SQL = f"""
-WITH staged AS ({STAGED_TRANSACTIONS_SQL}
+
+def customer_segments_sql(as_of: str = "2011-12-10", known_by: str | None = None) -> str:
+    """The RFM segment mart as of a date, optionally from lines dated up to ``known_by`` only."""
+    known = f"WHERE CAST(invoice_date AS DATE) <= DATE '{known_by}'" if known_by else ""
+    return f"""
+WITH staged AS (SELECT * FROM ({STAGED_TRANSACTIONS_SQL}) {known}
 ), base AS (
     SELECT customer_id, MAX(invoice_date) AS last_purchase_date, COUNT(DISTINCT invoice_no) AS frequency,
            SUM(revenue) AS monetary, COUNT(*) AS n_lines, COUNT(DISTINCT stock_code) AS unique_products
@@ -137,7 +141,7 @@ WITH staged AS ({STAGED_TRANSACTIONS_SQL}
     SELECT customer_id, last_purchase_date, CAST(frequency AS BIGINT) AS frequency,
            CAST(monetary AS DECIMAL(18,3)) AS monetary, CAST(monetary AS DOUBLE) / n_lines AS avg_order_value,
            CAST(unique_products AS BIGINT) AS unique_products,
-           CAST(DATE '2011-12-10' - CAST(last_purchase_date AS DATE) AS INTEGER) AS recency_days
+           CAST(DATE '{as_of}' - CAST(last_purchase_date AS DATE) AS INTEGER) AS recency_days
     FROM base
 ), scored AS (
     SELECT *,
@@ -158,6 +162,18 @@ SELECT customer_id, last_purchase_date, frequency, monetary, avg_order_value, un
 FROM scored
 """
 
+
+CUSTOMER_SEGMENTS_SQL = customer_segments_sql()
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH before AS ({customer_segments_sql("2011-09-30", "2011-09-30")}),
+after AS ({customer_segments_sql("2011-12-10", "2011-12-10")})
+SELECT COALESCE(b.segment_label, 'Not yet a customer') AS from_segment, a.segment_label AS to_segment,
+       COUNT(*) AS customers
+FROM after a LEFT JOIN before b ON a.customer_id = b.customer_id
+GROUP BY 1, 2
+"""
+
 REVENUE_AT_RISK_MART_SQL = f"""
 WITH segments AS ({CUSTOMER_SEGMENTS_SQL}), features AS ({CUSTOMER_FEATURES_SQL})
 SELECT s.customer_id, s.segment_label, s.monetary, s.recency_days, s.frequency,

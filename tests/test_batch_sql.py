@@ -18,6 +18,7 @@ CASES = {
     "staged_transactions": (batch.staged_transactions, batch_sql.STAGED_TRANSACTIONS_SQL),
     "customer_segments": (batch.customer_segments, batch_sql.CUSTOMER_SEGMENTS_SQL),
     "revenue_at_risk_mart": (batch.revenue_at_risk_mart, batch_sql.REVENUE_AT_RISK_MART_SQL),
+    "segment_migration": (batch.segment_migration, batch_sql.SEGMENT_MIGRATION_SQL),
     "top_flat_risk_by_segment": (batch.top_flat_risk_by_segment, batch_sql.TOP_FLAT_RISK_BY_SEGMENT_SQL),
     "mart_segment_churn": (batch.mart_segment_churn, batch_sql.MART_SEGMENT_CHURN_SQL),
     "warehouse_data_tests": (batch.warehouse_data_tests, batch_sql.WAREHOUSE_DATA_TESTS_SQL),
