@@ -19,7 +19,7 @@ CUTOFF = dt.datetime(2011, 9, 30, 0, 0, 0)
 LABEL_START = dt.datetime(2011, 10, 1, 0, 0, 0)
 LABEL_END = dt.datetime(2011, 12, 31, 0, 0, 0)
 
-# Reference date for the warehouse RFM mart's recency.
+# As-of date of the warehouse RFM mart's recency.
 MART_AS_OF = dt.date(2011, 12, 10)
 
 # Number of countries that keep their own group in the feature table.

@@ -91,7 +91,7 @@ def approximate_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str
     """
     dim = len(points.select(vec_col).first()[0])
     dirs = _directions(dim, directions, seed)
-    proj = _projected(points, id_col, vec_col, dirs)
+    proj = _projected(points, id_col, vec_col, dirs).checkpoint(eager=True)
     cands = _rank_candidates(proj, len(dirs), window or k)
     return _rename(_top_k(_with_distances(cands, proj), k))
 
@@ -127,7 +127,8 @@ def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vec
     """
     dim = len(points.select(vec_col).first()[0])
     dirs = _directions(dim, directions, seed)
-    proj = _projected(points, id_col, vec_col, dirs).persist()
+    # Used by every later step: stored once in the checkpoint folder.
+    proj = _projected(points, id_col, vec_col, dirs).checkpoint(eager=True)
     cands = _with_distances(_rank_candidates(proj, len(dirs), k), proj)
     radius = _top_k(cands, k).groupBy("_id").agg(F.max("_dist").alias("_radius"), F.count(F.lit(1)).alias("_found"))
     # A point with fewer than k candidates has fewer than k other points at all

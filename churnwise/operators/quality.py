@@ -44,7 +44,7 @@ def duplicate_values(df: DataFrame, column: str) -> DataFrame:
     return per_value.agg(F.count_if(F.col("_n") > 1).alias(column))
 
 
-def _checks(counts: DataFrame, names: dict[str, str]) -> DataFrame:
+def _check_rows(counts: DataFrame, names: dict[str, str]) -> DataFrame:
     entries = F.array(*[
         F.struct(F.lit(check).alias("check_name"), F.col(c).cast("bigint").alias("failures"))
         for check, c in names.items()
@@ -54,7 +54,7 @@ def _checks(counts: DataFrame, names: dict[str, str]) -> DataFrame:
 
 def warehouse_data_tests(staged: DataFrame, segments: DataFrame, risk_mart: DataFrame) -> DataFrame:
     """The warehouse's seven declared tests with failure counts and a pass flag."""
-    staging = _checks(
+    staging = _check_rows(
         null_counts(staged, ["invoice_no", "customer_id", "quantity", "revenue"]),
         {
             "staging_invoice_no_not_null": "invoice_no",
@@ -63,8 +63,8 @@ def warehouse_data_tests(staged: DataFrame, segments: DataFrame, risk_mart: Data
             "staging_revenue_not_null": "revenue",
         },
     )
-    seg_null = _checks(null_counts(segments, ["customer_id"]), {"segments_customer_id_not_null": "customer_id"})
-    seg_unique = _checks(duplicate_values(segments, "customer_id"), {"segments_customer_id_unique": "customer_id"})
-    risk = _checks(null_counts(risk_mart, ["customer_id"]), {"risk_customer_id_not_null": "customer_id"})
+    seg_null = _check_rows(null_counts(segments, ["customer_id"]), {"segments_customer_id_not_null": "customer_id"})
+    seg_unique = _check_rows(duplicate_values(segments, "customer_id"), {"segments_customer_id_unique": "customer_id"})
+    risk = _check_rows(null_counts(risk_mart, ["customer_id"]), {"risk_customer_id_not_null": "customer_id"})
     out = staging.unionByName(seg_null).unionByName(seg_unique).unionByName(risk)
     return out.select("check_name", "failures", (F.col("failures") == 0).alias("passed"))

@@ -5,6 +5,7 @@ from churnwise.operators import campaigns, metrics
 
 
 def test_roc_and_pr_auc_small_example(spark):
+    # Made-up scores and labels for the test.
     df = spark.createDataFrame([(0.9, 1), (0.9, 0), (0.5, 1), (0.1, 0)], "score double, y int")
     assert metrics.roc_auc(df).first()[0] == pytest.approx(0.625)
     assert metrics.pr_auc(df).first()[0] == pytest.approx(2 / 3)
@@ -28,6 +29,7 @@ def test_classification_report(spark):
 
 
 def _two_customers(spark):
+    # Two made-up scored customers for the test.
     return spark.createDataFrame(
         [(1, 1000.0, 0.8, 800.0), (2, 100.0, 0.3, 30.0)],
         "customer_id long, monetary double, churn_probability double, revenue_at_risk double",
@@ -44,6 +46,7 @@ def test_threshold_sweep_example(spark):
 
 
 def test_campaign_roi_example(spark):
+    # Made-up campaign scenarios for the test.
     scenarios = spark.createDataFrame([(1, "15.00", 0.25, 2), (2, "0.00", 0.5, None), (3, "5.00", 0.5, 0)],
                                       "scenario_id long, cost_per_customer string, success_rate double, target_count long")
     scenarios = scenarios.withColumn("cost_per_customer", F.col("cost_per_customer").cast("decimal(10,2)"))

@@ -46,6 +46,7 @@ def test_dedup_state_across_micro_batches(spark, small_dir, scratch):
 def test_late_lines_delay(spark):
     import datetime as dt
 
+    # Made-up feed lines for the test: on time, just over an hour late, and days late.
     rows = [("1", 1, "A", 1, None, None, "UK", dt.datetime(2011, 12, 10, 10, 0), dt.datetime(2011, 12, 10, 11, 0)),
             ("2", 1, "A", 1, None, None, "UK", dt.datetime(2011, 12, 10, 10, 0), dt.datetime(2011, 12, 10, 11, 0, 30)),
             ("3", 1, "A", 1, None, None, "UK", dt.datetime(2011, 12, 1, 10, 0), dt.datetime(2011, 12, 10, 11, 59, 59))]
