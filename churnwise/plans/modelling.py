@@ -43,9 +43,14 @@ def _path(spark: SparkSession, input_dir: str, name: str) -> str:
     return f"{config.workspace(spark, input_dir)}/{name}"
 
 
+def stored_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Labelled features, written once so the several actions of a job read a small table."""
+    return write_and_reload(features_of(spark, input_dir), _path(spark, input_dir, "model_features"))
+
+
 def prepare(spark: SparkSession, input_dir: str) -> Prepared:
     """Features, vectors, a scaler fitted on all rows, and the stratified split (stored)."""
-    features = write_and_reload(features_of(spark, input_dir), _path(spark, input_dir, "model_features"))
+    features = stored_features(spark, input_dir)
     levels = preparation.country_levels(features)
     names = preparation.feature_names(levels)
     matrix = preparation.feature_matrix(features, levels)
@@ -72,17 +77,17 @@ def oversampled(spark: SparkSession, input_dir: str, prep: Prepared, approximate
 
 def feature_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fixed-order feature vectors with country flags and the label, per customer."""
-    return preparation.feature_matrix(features_of(spark, input_dir))
+    return preparation.feature_matrix(stored_features(spark, input_dir))
 
 
 def standardized_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Feature vectors centred and scaled by population deviation over all customers."""
-    return preparation.standardized_features(preparation.feature_matrix(features_of(spark, input_dir)))
+    return preparation.standardized_features(preparation.feature_matrix(stored_features(spark, input_dir)))
 
 
 def stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Seeded 80/20 split that keeps the churn ratio."""
-    return preparation.stratified_split(preparation.feature_matrix(features_of(spark, input_dir)))
+    return preparation.stratified_split(preparation.feature_matrix(stored_features(spark, input_dir)))
 
 
 def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -168,8 +173,9 @@ def ensure_bundle(spark: SparkSession, input_dir: str) -> ModelBundle:
 
 def holdout_evaluation_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each holdout customer's label, forest probability, hard prediction and unscaled monetary value."""
-    prep = prepare(spark, input_dir)
+    # The bundle first: fitting one rewrites the stage tables that ``prepare`` returns.
     bundle = ensure_bundle(spark, input_dir)
+    prep = prepare(spark, input_dir)
     scored = models.forest_probability(bundle.forest, prep.test, "scaled", "prob")
     monetary = prep.features.select("customer_id", "monetary")
     return scored.join(monetary, "customer_id").select(
@@ -194,7 +200,7 @@ SCORED_COLUMNS = [
 def score_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every featured customer with the stored bundle; store and return the scored table."""
     bundle = ensure_bundle(spark, input_dir)
-    scored = score_features(bundle, features_of(spark, input_dir)).select(*SCORED_COLUMNS)
+    scored = score_features(bundle, stored_features(spark, input_dir)).select(*SCORED_COLUMNS)
     return write_and_reload(scored, _path(spark, input_dir, "scored_customers"))
 
 
@@ -265,7 +271,7 @@ def what_if_scoring(spark: SparkSession, input_dir: str, home_country: str = "Un
 def model_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score with the bundle, save it, reload it in a new session and score again."""
     bundle = ensure_bundle(spark, input_dir)
-    features = features_of(spark, input_dir)
+    features = stored_features(spark, input_dir)
     matrix = preparation.feature_matrix(features, bundle.levels)
     before = bundle.score(matrix, "prob_before").select("customer_id", "prob_before")
     before = write_and_reload(before, _path(spark, input_dir, "roundtrip_before"))
@@ -284,7 +290,7 @@ def model_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def attributions_of(spark: SparkSession, input_dir: str) -> DataFrame:
     bundle = ensure_bundle(spark, input_dir)
-    features = features_of(spark, input_dir)
+    features = stored_features(spark, input_dir)
     rows = bundle.scaler.transform(preparation.feature_matrix(features, bundle.levels)).select("customer_id", "scaled")
     forest_path = _path(spark, input_dir, "model_bundle") + "/forest"
     return explain.explain(spark, rows, forest_path, bundle.names)
