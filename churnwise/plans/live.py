@@ -60,17 +60,10 @@ def live_customer_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per-customer purchase summary seeded from history and upserted from the live feed."""
     base = _stream_dir(spark, input_dir, "live_customer_upsert")
     upsert = live.CustomerUpsert(f"{base}/tables")
-    if upsert.summary.read(spark) is None:
+    if not upsert.seeded(spark):
         upsert.seed(cleaning.clean_sales(read_input(spark, input_dir, "invoice_lines")))
-    distinct = _feed(spark, input_dir).dropDuplicates(live.LIVE_CONTENT)
-    query = (
-        distinct.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(upsert.apply)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    for query in upsert.start(_feed(spark, input_dir), f"{base}/checkpoint"):
+        query.awaitTermination()
     return upsert.current(spark)
 
 

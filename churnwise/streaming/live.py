@@ -181,58 +181,67 @@ def customer_summary(sales: DataFrame) -> DataFrame:
 
 
 class CustomerUpsert:
-    """Keeps a per-customer purchase summary current from a stream of distinct live lines.
-
-    The summary and the (customer, invoice) pairs seen so far are change logs.
-    Each micro-batch reads only the earlier batches, adds its lines to the
-    customers it touches (counting an invoice only when the pair is new) and
-    writes the updated rows as its own batch; the current summary is each
-    customer's newest row.
+    """Keeps a per-customer purchase summary current from history plus the live feed.
+
+    Two streaming aggregations hold the summary in Structured Streaming state:
+    running totals (last purchase, lines, revenue) over history sales and
+    distinct live lines, and the count of distinct (customer, invoice) pairs.
+    History is written once as a seed table and streamed in ahead of the feed,
+    so it seeds the state; after that every micro-batch costs work in
+    proportion to its own lines. Each micro-batch upserts the customers it
+    touched into a change log keyed by customer id; the current summary is each
+    customer's newest row of the two logs, joined.
     """
 
-    SEED_BATCH = -1
-
     def __init__(self, path: str):
-        self.summary = ChangeLog(f"{path}/summary")
-        self.pairs = ChangeLog(f"{path}/pairs")
+        self.path = path.rstrip("/")
+        self.seed_path = f"{self.path}/seed_lines"
+        self.totals = ChangeLog(f"{self.path}/totals")
+        self.invoices = ChangeLog(f"{self.path}/invoices")
 
     def seed(self, sales: DataFrame) -> None:
-        """Start from history: the summary of clean sales and their invoice pairs."""
-        self.summary.write(customer_summary(sales), self.SEED_BATCH)
-        self.pairs.write(sales.select("customer_id", "invoice_no").distinct(), self.SEED_BATCH)
-
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        touched = lines.select("customer_id").distinct()
-        seen = self.pairs.read(spark, before=batch_id)
-        batch_pairs = lines.select("customer_id", "invoice_no").distinct()
-        new_pairs = batch_pairs if seen is None else batch_pairs.join(
-            seen.select("customer_id", "invoice_no"), ["customer_id", "invoice_no"], "left_anti"
+        """Store the history of clean sales the summary starts from."""
+        sales.select(
+            "customer_id", "invoice_no", "invoice_date", F.col("revenue").cast("decimal(18,3)").alias("revenue")
+        ).write.mode("overwrite").parquet(self.seed_path)
+
+    def seeded(self, spark) -> bool:
+        try:
+            spark.read.parquet(self.seed_path)
+        except AnalysisException:  # not written yet
+            return False
+        return True
+
+    def _history_stream(self, spark) -> DataFrame:
+        schema = "customer_id bigint, invoice_no string, invoice_date timestamp_ntz, revenue decimal(18,3)"
+        return spark.readStream.schema(schema).parquet(self.seed_path)
+
+    def start(self, feed: DataFrame, checkpoint: str, trigger: dict | None = None) -> list:
+        """Start both aggregations over history followed by the de-duplicated feed."""
+        spark = feed.sparkSession
+        history = self._history_stream(spark)
+        live = feed.dropDuplicates(LIVE_CONTENT).select(
+            "customer_id", "invoice_no", "invoice_date", F.col("revenue").cast("decimal(18,3)").alias("revenue")
         )
-        delta = lines.groupBy("customer_id").agg(
-            F.max("invoice_date").alias("_last"), F.count(F.lit(1)).alias("_lines"),
-            F.sum("revenue").alias("_revenue"),
-        ).join(new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_invoices")), "customer_id", "left")
-        previous = self.summary.latest(spark, ["customer_id"], before=batch_id)
-        if previous is not None:
-            delta = delta.join(previous.join(touched, "customer_id"), "customer_id", "left")
-        else:
-            empty = {"last_purchase": "timestamp_ntz", "invoices": "bigint", "lines": "bigint", "revenue": "decimal(28,3)"}
-            delta = delta.select("*", *[F.lit(None).cast(t).alias(c) for c, t in empty.items()])
-        updated = delta.select(
-            "customer_id",
-            F.greatest(F.col("last_purchase"), F.col("_last")).alias("last_purchase"),
-            (F.coalesce(F.col("invoices"), F.lit(0)) + F.coalesce(F.col("_invoices"), F.lit(0))).cast("bigint")
-            .alias("invoices"),
-            (F.coalesce(F.col("lines"), F.lit(0)) + F.col("_lines")).cast("bigint").alias("lines"),
-            (F.coalesce(F.col("revenue"), F.lit(0)) + F.col("_revenue")).cast("decimal(28,3)").alias("revenue"),
+        lines = history.unionByName(live)
+        totals = lines.groupBy("customer_id").agg(
+            F.max("invoice_date").alias("last_purchase"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("revenue").cast("decimal(28,3)").alias("revenue"),
         )
-        self.pairs.write(new_pairs, batch_id)
-        self.summary.write(updated, batch_id)
+        pairs = lines.select("customer_id", "invoice_no").dropDuplicates(["customer_id", "invoice_no"])
+        invoices = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("invoices"))
+        return [
+            start_change_log(totals, self.totals, f"{checkpoint}/totals", trigger),
+            start_change_log(invoices, self.invoices, f"{checkpoint}/invoices", trigger),
+        ]
 
     def current(self, spark) -> DataFrame:
-        return self.summary.latest(spark, ["customer_id"]).select(
-            "customer_id", "last_purchase", "invoices", "lines", "revenue"
+        totals = self.totals.latest(spark, ["customer_id"])
+        invoices = self.invoices.latest(spark, ["customer_id"])
+        return totals.join(invoices, "customer_id").select(
+            "customer_id", "last_purchase", F.col("invoices").cast("bigint").alias("invoices"),
+            F.col("lines").cast("bigint").alias("lines"), "revenue",
         )
 
 

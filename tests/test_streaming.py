@@ -74,3 +74,28 @@ def test_feed_freshness_percentiles(spark, small_dir):
             assert v in values
             assert sum(x <= v for x in values) >= q * len(values)
             assert sum(x < v for x in values) < q * len(values) or v == min(values)
+
+
+def test_customer_upsert_across_restarts(spark, small_dir, scratch):
+    from churnwise.operators import cleaning
+
+    feed = f"{scratch}/feed"
+    sales = cleaning.clean_sales(read_input(spark, small_dir, "invoice_lines"))
+    upsert = live.CustomerUpsert(f"{scratch}/tables")
+    upsert.seed(sales)
+
+    def run():
+        for query in upsert.start(live.live_stream(spark, f"{feed}/*", max_files_per_trigger=1), f"{scratch}/cp"):
+            query.awaitTermination()
+
+    _feed_files(spark, small_dir, feed, only=[0])
+    run()
+    rest = _feed_files(spark, small_dir, feed, only=[1, 2])
+    run()
+    run()
+    fed = rest.dropDuplicates(live.LIVE_CONTENT).select(
+        "customer_id", "invoice_no", "invoice_date", F.col("revenue").cast("decimal(18,3)").alias("revenue"))
+    history = sales.select("customer_id", "invoice_no", "invoice_date", "revenue")
+    want = live.customer_summary(history.unionByName(fed)).select("customer_id", "last_purchase", "invoices", "lines", "revenue")
+    got = upsert.current(spark)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
