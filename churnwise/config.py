@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,13 @@ def workspace(spark: SparkSession, input_dir: str) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None) or checkpoint_dir(spark).rstrip("/") + "/churnwise"
     key = hashlib.sha1(os.path.abspath(input_dir).encode("utf-8")).hexdigest()[:16]
     return f"{root.rstrip('/')}/{key}"
+
+
+def scratch_path(spark: SparkSession, input_dir: str, name: str) -> str:
+    """A new folder for an intermediate table of one job run.
+
+    Intermediate tables never overwrite each other, so a DataFrame read from one
+    stays valid however many jobs run afterwards. They accumulate under the
+    workspace's ``scratch`` folder, which can be cleared between runs.
+    """
+    return f"{workspace(spark, input_dir)}/scratch/{name}-{uuid.uuid4().hex[:16]}"

@@ -38,13 +38,18 @@ def _with_vectors(df: DataFrame, column: str) -> DataFrame:
 def train_forest(train: DataFrame, trees: int = config.FOREST_TREES, depth: int = config.FOREST_DEPTH,
                  seed: int = config.SEED, vector: str = "scaled", label: str = "label",
                  bootstrap: bool = True, subset: str = "sqrt") -> RandomForestRegressionModel:
-    """Bootstrap forest of regression trees with about sqrt(features) candidates per split."""
+    """Bootstrap forest of regression trees with about sqrt(features) candidates per split.
+
+    Node ids are cached with the rows and more trees are grown per pass over the
+    data (``maxMemoryInMB``), which cuts the passes a 200-tree forest needs.
+    """
     labels = {r[0] for r in train.select(label).distinct().collect()}
     if len(labels) < 2:
         raise ValueError("training rows hold a single class; a churn model needs both")
     rf = RandomForestRegressor(
         featuresCol=_VEC, labelCol=label, predictionCol="_forest_p", numTrees=trees, maxDepth=depth,
         featureSubsetStrategy=subset, subsamplingRate=1.0, bootstrap=bootstrap, seed=seed,
+        cacheNodeIds=True, maxMemoryInMB=1024,
     )
     return rf.fit(_with_vectors(train, vector))
 

@@ -223,7 +223,7 @@ def parsed_extract(spark: SparkSession, input_dir: str) -> DataFrame:
     each read back with partition pruning and the parse runs a single time.
     """
     parsed = csv_extract.parse_extract(read_input(spark, input_dir, "csv_extract"))
-    path = _stage_path(spark, input_dir, "extract_parsed")
+    path = config.scratch_path(spark, input_dir, "extract_parsed")
     parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
     stored = spark.read.parquet(path)
     counts = {r["outcome"]: r["n"] for r in stored.groupBy("outcome").count().withColumnRenamed("count", "n").collect()}
@@ -232,8 +232,10 @@ def parsed_extract(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def extract_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Typed invoice lines from the raw extract; invalid lines are quarantined alongside."""
-    return csv_extract.typed_lines(parsed_extract(spark, input_dir))
+    """Typed invoice lines from the raw extract, stored; invalid lines are quarantined alongside."""
+    parsed = parsed_extract(spark, input_dir)
+    write_and_reload(csv_extract.rejected_lines(parsed), _stage_path(spark, input_dir, "extract_rejects"))
+    return write_and_reload(csv_extract.typed_lines(parsed), _stage_path(spark, input_dir, "extract_lines"))
 
 
 def extract_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -262,7 +264,7 @@ def incremental_features_refresh(spark: SparkSession, input_dir: str) -> DataFra
     path = _stage_path(spark, input_dir, "incremental_features")
     incremental.store_features(features.customer_features(base), path)
     return incremental.refresh_features(
-        spark, path, lines, increment, _stage_path(spark, input_dir, "incremental_staging")
+        spark, path, lines, increment, config.scratch_path(spark, input_dir, "incremental_staging")
     )
 
 

@@ -43,9 +43,13 @@ def _path(spark: SparkSession, input_dir: str, name: str) -> str:
     return f"{config.workspace(spark, input_dir)}/{name}"
 
 
+def _scratch(spark: SparkSession, input_dir: str, name: str) -> str:
+    return config.scratch_path(spark, input_dir, name)
+
+
 def stored_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Labelled features, written once so the several actions of a job read a small table."""
-    return write_and_reload(features_of(spark, input_dir), _path(spark, input_dir, "model_features"))
+    return write_and_reload(features_of(spark, input_dir), _scratch(spark, input_dir, "model_features"))
 
 
 def prepare(spark: SparkSession, input_dir: str) -> Prepared:
@@ -59,7 +63,7 @@ def prepare(spark: SparkSession, input_dir: str) -> Prepared:
     split = preparation.stratified_split(matrix)
     rows = write_and_reload(
         standardized.join(split.select("customer_id", "split"), "customer_id"),
-        _path(spark, input_dir, "model_rows"),
+        _scratch(spark, input_dir, "model_rows"),
     )
     train = rows.where(F.col("split") == "train").drop("split")
     test = rows.where(F.col("split") == "test").drop("split")
@@ -69,7 +73,7 @@ def prepare(spark: SparkSession, input_dir: str) -> Prepared:
 def oversampled(spark: SparkSession, input_dir: str, prep: Prepared, approximate: bool = False) -> DataFrame:
     """SMOTE rows for the training split, stored in the workspace."""
     name = "smote_rows_approx" if approximate else "smote_rows"
-    return write_and_reload(resampling.smote(prep.train, approximate=approximate), _path(spark, input_dir, name))
+    return write_and_reload(resampling.smote(prep.train, approximate=approximate), _scratch(spark, input_dir, name))
 
 
 # Preparation queries ------------------------------------------------------------------------
@@ -151,7 +155,7 @@ def leak_free_cross_validation(spark: SparkSession, input_dir: str) -> DataFrame
         scaler = preparation.fit_scaler(fit_rows)
         fit_scaled = scaler.transform(fit_rows).select("customer_id", "scaled", "label")
         held_scaled = scaler.transform(held).select("customer_id", "scaled", "label")
-        fold_rows = write_and_reload(resampling.smote(fit_scaled), _path(spark, input_dir, f"leak_free_fold_{f}"))
+        fold_rows = write_and_reload(resampling.smote(fit_scaled), _scratch(spark, input_dir, f"leak_free_fold_{f}"))
         for kind in results:
             results[kind].append(models.auc_of(models.fit_and_score(kind, fold_rows, held_scaled)))
     folded.unpersist()
@@ -274,14 +278,14 @@ def model_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
     features = stored_features(spark, input_dir)
     matrix = preparation.feature_matrix(features, bundle.levels)
     before = bundle.score(matrix, "prob_before").select("customer_id", "prob_before")
-    before = write_and_reload(before, _path(spark, input_dir, "roundtrip_before"))
-    path = _path(spark, input_dir, "roundtrip_bundle")
+    before = write_and_reload(before, _scratch(spark, input_dir, "roundtrip_before"))
+    path = _scratch(spark, input_dir, "roundtrip_bundle")
     bundle.save(path)
     fresh = spark.newSession()
     reloaded = ModelBundle.load(fresh, path)
     fresh_features = features_of(fresh, input_dir)
     after = reloaded.score(preparation.feature_matrix(fresh_features, reloaded.levels), "prob_after")
-    after = write_and_reload(after.select("customer_id", "prob_after"), _path(spark, input_dir, "roundtrip_after"))
+    after = write_and_reload(after.select("customer_id", "prob_after"), _scratch(spark, input_dir, "roundtrip_after"))
     return before.join(after, "customer_id", "full").select("customer_id", "prob_before", "prob_after")
 
 
@@ -298,7 +302,7 @@ def attributions_of(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feature_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
     """TreeSHAP value of every feature for every featured customer; stored and returned."""
-    return write_and_reload(attributions_of(spark, input_dir), _path(spark, input_dir, "feature_attributions"))
+    return write_and_reload(attributions_of(spark, input_dir), _scratch(spark, input_dir, "feature_attributions"))
 
 
 def feature_impact(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -90,3 +90,48 @@ def test_reads_latin1_files(spark, scratch):
         handle.write((HEADER + "\r\n" + '1,A,"NAÏVE, ""BIG""",2,3/4/2011 9:05,1.5,12.0,France\r\n').encode("latin-1"))
     rows = csv_extract.read_transactions(spark, path).collect()
     assert len(rows) == 1 and rows[0]["description"] == 'NAÏVE, "BIG"' and rows[0]["customer_id"] == 12
+
+
+def test_round_trip_of_generated_lines(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet=st.sampled_from(list('abc ,"ÉÏè-.x7')), max_size=12)
+    row = st.tuples(
+        st.from_regex(r"C?[0-9]{1,7}", fullmatch=True), text.filter(bool), text,
+        st.integers(-10**6, 10**6), st.datetimes(dt.datetime(2000, 1, 1), dt.datetime(2030, 12, 31)),
+        st.decimals(min_value=Decimal("-999"), max_value=Decimal("999"), places=3),
+        st.one_of(st.none(), st.integers(0, 10**7)), text.filter(bool),
+    )
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=20))
+    def check(rows):
+        # Made-up export rows written with Python's csv writer, then parsed back.
+        lines = []
+        for inv, stock, desc, qty, when, price, cid, country in rows:
+            buf = io.StringIO()
+            csv.writer(buf, lineterminator="").writerow([
+                inv, stock, desc, qty, f"{when.month}/{when.day}/{when.year} {when.hour}:{when.minute:02d}",
+                f"{price:.3f}", "" if cid is None else f"{cid}.0", country,
+            ])
+            lines.append(buf.getvalue())
+        parsed = sorted(csv_extract.parse_extract(_extract(spark, lines)).collect(), key=lambda r: r["line_no"])
+        for (inv, stock, desc, qty, when, price, cid, country), got in zip(rows, parsed):
+            assert got["outcome"] == "valid", got["line"]
+            assert (got["invoice_no"], got["stock_code"], got["description"], got["quantity"]) == (
+                inv, stock, desc or None, qty)
+            assert got["invoice_date"] == when.replace(second=0, microsecond=0)
+            assert got["unit_price"] == price and got["customer_id"] == cid and got["country"] == country
+
+    check()
+
+
+def test_every_line_has_exactly_one_outcome(spark, odd_dir):
+    extract = read_input(spark, odd_dir, "csv_extract")
+    parsed = csv_extract.parse_extract(extract)
+    assert parsed.count() == extract.count()
+    typed, rejected = csv_extract.typed_lines(parsed), csv_extract.rejected_lines(parsed)
+    skipped = parsed.where("outcome = 'skipped'")
+    assert typed.count() + rejected.count() + skipped.count() == extract.count()
+    assert rejected.where("reason IS NULL OR reason = ''").count() == 0

@@ -99,3 +99,15 @@ def test_customer_upsert_across_restarts(spark, small_dir, scratch):
     want = live.customer_summary(history.unionByName(fed)).select("customer_id", "last_purchase", "invoices", "lines", "revenue")
     got = upsert.current(spark)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sample_batch_is_exact_and_reproducible(spark, small_dir):
+    from churnwise.operators import cleaning
+
+    sales = cleaning.clean_sales(read_input(spark, small_dir, "invoice_lines"))
+    a = live.sample_batch(sales, 10, 42).collect()
+    b = live.sample_batch(sales.repartition(7), 10, 42).collect()
+    c = live.sample_batch(sales, 10, 43).collect()
+    assert len(a) == 10 and sorted(a) == sorted(b) and sorted(a) != sorted(c)
+    assert live.sample_batch(sales.limit(3), 10, 42).count() == 3
+    assert all(r["unit_price"].as_tuple().exponent == -2 for r in a)
