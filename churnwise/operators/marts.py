@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import config
+from churnwise.config import checkpoint_dir
 from churnwise.functions.rules import (
     calendar_days,
     combined_score,
@@ -138,6 +139,10 @@ def approximate_rfm_scores(rfm: DataFrame, tiles: int = 5, accuracy: int = 10000
         "f_score": ("frequency", False),
         "m_score": ("monetary", False),
     }
+    # Four small actions follow; materialise the customer table once instead of
+    # recomputing it from the invoice lines for each of them.
+    checkpoint_dir(rfm.sparkSession)
+    rfm = rfm.checkpoint(eager=True)
     n = int(rfm.count())
     if n == 0:
         return rfm.select("*", *[F.lit(None).cast("int").alias(s) for s in metrics])

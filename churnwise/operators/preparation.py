@@ -127,3 +127,23 @@ def class_weights(train: DataFrame, label: str = "label") -> DataFrame:
         F.col(label).cast("double").alias("label"), "rows",
         (F.lit(float(total)) / (2.0 * F.col("rows"))).alias("weight"),
     )
+
+
+def what_if_matrix(profiles: DataFrame, levels: list[str], home_country: str = "United Kingdom",
+                   key: str = "profile_id") -> DataFrame:
+    """Feature vectors for hypothetical customers described by a few headline numbers.
+
+    Recency, frequency, monetary value, average order value, distinct products
+    and return rate are taken as given (NULL as 0); total items are assumed to
+    be 3 x frequency, tenure max(1, 365 - recency), the season summer (2), and
+    the country the home country when that is one of the fitted levels.
+    """
+    numeric = {
+        "recency": F.col("recency"), "frequency": F.col("frequency"), "monetary": F.col("monetary"),
+        "avg_order_value": F.col("avg_order_value"), "unique_products": F.col("unique_products"),
+        "total_items": 3 * F.col("frequency"), "tenure": F.greatest(F.lit(1), 365 - F.col("recency")),
+        "return_rate": F.col("return_rate"), "season": F.lit(2),
+    }
+    values = [F.coalesce(numeric[n].cast("double"), F.lit(0.0)) for n in NUMERIC_FEATURES]
+    flags = [F.lit(1.0 if level == home_country else 0.0) for level in levels]
+    return profiles.select(key, "monetary", F.array(*values, *flags).alias("features"))

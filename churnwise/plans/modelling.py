@@ -254,15 +254,7 @@ def what_if_scoring(spark: SparkSession, input_dir: str, home_country: str = "Un
     """Score hypothetical customer profiles with the stored bundle."""
     bundle = ensure_bundle(spark, input_dir)
     profiles = read_input(spark, input_dir, "what_if_profiles")
-    numeric = {
-        "recency": F.col("recency"), "frequency": F.col("frequency"), "monetary": F.col("monetary"),
-        "avg_order_value": F.col("avg_order_value"), "unique_products": F.col("unique_products"),
-        "total_items": 3 * F.col("frequency"), "tenure": F.greatest(F.lit(1), 365 - F.col("recency")),
-        "return_rate": F.col("return_rate"), "season": F.lit(2),
-    }
-    values = [F.coalesce(numeric[n].cast("double"), F.lit(0.0)) for n in preparation.NUMERIC_FEATURES]
-    flags = [F.lit(1.0 if level == home_country else 0.0) for level in bundle.levels]
-    matrix = profiles.select("profile_id", "monetary", F.array(*values, *flags).alias("features"))
+    matrix = preparation.what_if_matrix(profiles, bundle.levels, home_country)
     scored = bundle.score(matrix)
     p = F.col("churn_probability")
     return scored.select(

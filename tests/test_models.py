@@ -206,3 +206,18 @@ def test_bundle_roundtrip(spark, small_dir, scratch):
     assert after.names == bundle.names and after.levels == levels
     got = {r["customer_id"]: r["churn_probability"] for r in after.score(matrix).collect()}
     assert got == before
+
+
+def test_what_if_vector_of_the_default_profile(spark):
+    # A made-up profile with the form's default values.
+    profile = spark.createDataFrame([(1, 45, 8, 800.0, 100.0, 20, 0.05)],
+                                    "profile_id long, recency long, frequency long, monetary double, "
+                                    "avg_order_value double, unique_products long, return_rate double")
+    row = preparation.what_if_matrix(profile, ["France", "Other", "United Kingdom"]).first()
+    names = preparation.feature_names(["France", "Other", "United Kingdom"])
+    vec = dict(zip(names, row["features"]))
+    assert (vec["total_items"], vec["tenure"], vec["season"]) == (24.0, 320.0, 2.0)
+    assert (vec["country_United Kingdom"], vec["country_France"], vec["country_Other"]) == (1.0, 0.0, 0.0)
+    nulls = spark.createDataFrame([(2, 400, 1, None, 5.0, 1, None)], profile.schema)
+    vec = dict(zip(names, preparation.what_if_matrix(nulls, ["Other"]).first()["features"]))
+    assert vec["monetary"] == 0.0 and vec["return_rate"] == 0.0 and vec["tenure"] == 1.0
