@@ -42,3 +42,29 @@ def test_empty_input_gives_empty_result(spark):
     df = _data(spark).where("k < 0")
     assert global_row_number(df, ["id"], "rn").count() == 0
     assert "rn" in global_row_number(df, ["id"], "rn").columns
+
+
+def test_approximate_quintiles_stay_near_boundaries(spark):
+    from churnwise.operators.marts import _tile_ends, approximate_rfm_scores, rfm_scores
+
+    n = 50_000
+    # Made-up customers: few distinct recencies and frequencies (heavy ties), spread monetary values.
+    rfm = spark.range(n).select(
+        F.col("id").alias("customer_id"),
+        (F.col("id") * 7919 % 400).cast("int").alias("recency_days"),
+        (F.col("id") * 104729 % 37 + 1).alias("frequency"),
+        ((F.col("id") * 2654435761) % 1000003 / 100).cast("decimal(18,3)").alias("monetary"),
+    )
+    approx = {r["customer_id"]: r for r in approximate_rfm_scores(rfm).collect()}
+    exact = rfm_scores(rfm, partitions=6)
+    orders = {"r_score": [F.desc("recency_days"), F.asc("customer_id")],
+              "f_score": [F.asc("frequency"), F.asc("customer_id")],
+              "m_score": [F.asc("monetary"), F.asc("customer_id")]}
+    ends = _tile_ends(n, 5)
+    for score, order in orders.items():
+        positions = exact.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+        for r in positions.select("customer_id", score, "_pos").collect():
+            diff = abs(approx[r["customer_id"]][score] - r[score])
+            assert diff <= 1
+            if diff:
+                assert min(abs(r["_pos"] - e) for e in ends) <= 0.01 * n
