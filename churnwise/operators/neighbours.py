@@ -18,6 +18,8 @@ nearest. Ties in distance go to the smaller id.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,9 +142,12 @@ def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vec
     radius = radius.withColumn("_radius", F.col("_radius") * (1 + 1e-9) + 1e-12)
 
     p0 = F.col("_proj")[0]
+    span = proj.agg(F.min(p0).alias("lo"), F.max(p0).alias("hi")).first()
+    first_bucket, last_bucket = math.floor(span["lo"] / width), math.floor(span["hi"] / width)
     seeds = proj.join(radius, "_id").select("_id", "_vec", "_proj", "_radius")
-    lo = F.floor((p0 - F.col("_radius")) / width).cast("bigint")
-    hi = F.floor((p0 + F.col("_radius")) / width).cast("bigint")
+    # Only buckets that can hold points are visited, however large a radius is.
+    lo = F.greatest(F.floor((p0 - F.col("_radius")) / width), F.lit(first_bucket)).cast("bigint")
+    hi = F.least(F.floor((p0 + F.col("_radius")) / width), F.lit(last_bucket)).cast("bigint")
     probes = seeds.select("_id", "_vec", "_proj", "_radius", F.explode(F.sequence(lo, hi)).alias("_bucket"))
     within = probes.join(_distinct_targets(proj, k, dirs, width), "_bucket")
     prune = F.forall(F.zip_with("_proj", "_cproj", lambda a, b: F.abs(a - b)), lambda d: d <= F.col("_radius"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,7 +168,7 @@ def ensure_bundle(spark: SparkSession, input_dir: str) -> ModelBundle:
     path = _path(spark, input_dir, "model_bundle")
     try:
         return ModelBundle.load(spark, path)
-    except Exception:  # no stored bundle yet: fit one
+    except AnalysisException:  # no stored bundle yet: fit one
         log.info("no model bundle at %s; fitting one", path)
     prep = prepare(spark, input_dir)
     forest = models.train_forest(oversampled(spark, input_dir, prep))
