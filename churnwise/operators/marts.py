@@ -21,7 +21,7 @@ from churnwise.functions.rules import (
     flat_revenue_at_risk,
     quintile_segment,
 )
-from churnwise.operators.ranking import ntile, top_k
+from churnwise.operators.ranking import ntiles, top_k
 
 SEGMENT_COLUMNS = [
     "customer_id", "last_purchase_date", "frequency", "monetary", "avg_order_value",
@@ -61,9 +61,8 @@ def rfm_scores(rfm: DataFrame, tiles: int = 5, partitions: int | None = None) ->
 
     Ties go by ascending customer id, as a total order must.
     """
-    scored = ntile(rfm, [F.desc("recency_days"), F.asc("customer_id")], tiles, "r_score", partitions)
-    scored = ntile(scored, [F.asc("frequency"), F.asc("customer_id")], tiles, "f_score", partitions)
-    return ntile(scored, [F.asc("monetary"), F.asc("customer_id")], tiles, "m_score", partitions)
+    metrics = {"r_score": ("recency_days", True), "f_score": ("frequency", False), "m_score": ("monetary", False)}
+    return ntiles(rfm, metrics, tiles, "customer_id", partitions)
 
 
 def label_segments(scored: DataFrame) -> DataFrame:

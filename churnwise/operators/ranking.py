@@ -105,3 +105,29 @@ def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str], rank:
     """
     top = df.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank), *columns)
+
+
+def ntiles(df: DataFrame, metrics: dict[str, tuple[str, bool]], tiles: int, key: str,
+           partitions: int | None = None) -> DataFrame:
+    """Add one SQL ``NTILE(tiles)`` column per metric, with a single global ranking.
+
+    ``metrics`` maps an output name to (numeric column, descending); every order
+    breaks ties by ascending ``key``, which must be unique. The metrics are
+    stacked into one table whose sort key is (metric, value, key), with the
+    value as an exact DECIMAL(38,3) (negated when descending), so one range
+    partitioning ranks all of them; each metric's rank is its global rank minus
+    the rows of the metrics before it.
+    """
+    names = list(metrics)
+    cells = [
+        F.struct(F.lit(i).alias("_m"), ((-F.col(c)) if desc else F.col(c)).cast("decimal(38,3)").alias("_v"))
+        for i, (c, desc) in enumerate(metrics[n] for n in names)
+    ]
+    stacked = df.select(F.col(key).alias("_key"), F.inline(F.array(*cells)))
+    ranked = global_row_number(stacked, [F.asc("_m"), F.asc("_v"), F.asc("_key")], "_r", partitions, total="_all")
+    per_metric = F.col("_all") / len(names)
+    tile = ntile_of_rank(F.col("_r") - F.col("_m") * per_metric, per_metric, tiles)
+    scores = ranked.groupBy("_key").agg(
+        *[F.max(F.when(F.col("_m") == i, tile)).alias(n) for i, n in enumerate(names)]
+    )
+    return df.join(scores.withColumnRenamed("_key", key), key)

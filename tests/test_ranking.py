@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnwise.operators.ranking import global_row_number, ntile, running_sums
+from churnwise.operators.ranking import global_row_number, ntile, ntiles, running_sums
 
 
 def _data(spark, n=500, seed=7):
@@ -68,3 +68,13 @@ def test_approximate_quintiles_stay_near_boundaries(spark):
             assert diff <= 1
             if diff:
                 assert min(abs(r["_pos"] - e) for e in ends) <= 0.01 * n
+
+
+def test_stacked_ntiles_match_sql(spark):
+    df = _data(spark, n=412).withColumn("d", (F.col("v") * 1000).cast("decimal(18,3)"))
+    mine = ntiles(df, {"a": ("k", True), "b": ("d", False)}, 5, "id", partitions=3)
+    df.createOrReplaceTempView("stacked_data")
+    ref = spark.sql(
+        "SELECT id, ntile(5) OVER (ORDER BY k DESC, id) AS a, ntile(5) OVER (ORDER BY d, id) AS b FROM stacked_data"
+    )
+    assert sorted(mine.select("id", "a", "b").collect()) == sorted(ref.collect())
