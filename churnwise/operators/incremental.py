@@ -27,6 +27,11 @@ from churnwise.sources.tables import write_and_reload
 BUCKET = "bucket"
 
 
+def bucket_count(customers: int, per_bucket: int = 200_000, lowest: int = 8, highest: int = 4096) -> int:
+    """Buckets for a feature table: about ``per_bucket`` customers each, within bounds."""
+    return max(lowest, min(highest, -(-customers // per_bucket)))
+
+
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
 

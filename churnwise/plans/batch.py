@@ -262,9 +262,11 @@ def incremental_features_refresh(spark: SparkSession, input_dir: str) -> DataFra
     split = F.lit(REFRESH_SPLIT).cast("timestamp_ntz")
     base, increment = lines.where(F.col("invoice_date") < split), lines.where(F.col("invoice_date") >= split)
     path = _stage_path(spark, input_dir, "incremental_features")
-    incremental.store_features(features.customer_features(base), path)
+    customers = lines.agg(F.approx_count_distinct("customer_id").alias("n")).first()["n"]
+    buckets = incremental.bucket_count(int(customers))
+    incremental.store_features(features.customer_features(base), path, buckets)
     return incremental.refresh_features(
-        spark, path, lines, increment, config.scratch_path(spark, input_dir, "incremental_staging")
+        spark, path, lines, increment, config.scratch_path(spark, input_dir, "incremental_staging"), buckets
     )
 
 
