@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnwise import config
 from churnwise.functions.rules import expected_revenue_at_risk, risk_action, risk_tier
-from churnwise.operators import campaigns, explain, metrics, models, preparation, reports, resampling
+from churnwise.operators import campaigns, drift, explain, metrics, models, preparation, reports, resampling
 from churnwise.operators.models import ModelBundle
 from churnwise.plans.batch import features_of
 from churnwise.sources.tables import read_input, write_and_reload
@@ -301,3 +301,15 @@ def feature_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
 def feature_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Features ranked by mean absolute attribution over all customers."""
     return explain.feature_impact(feature_attributions(spark, input_dir))
+
+
+# Monitoring -------------------------------------------------------------------------------
+
+
+def model_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Feature drift between the stored bundle's training rows and every customer scored now."""
+    bundle = ensure_bundle(spark, input_dir)
+    prep = prepare(spark, input_dir)
+    training = prep.matrix.join(prep.train.select("customer_id"), "customer_id")
+    current = preparation.feature_matrix(prep.features, bundle.levels)
+    return drift.population_stability(training, current, bundle.names)
