@@ -25,7 +25,7 @@ def to_live_schema(sales: DataFrame) -> DataFrame:
     )
 
 
-def sample_batch(sales: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, reproducible for a seed.
 
     Each row's rank is a seeded 64-bit hash of its content, so the draw does not
@@ -33,9 +33,13 @@ def sample_batch(sales: DataFrame, n: int, seed: int) -> DataFrame:
     Equal rows share a hash, and since they are equal, which copy is taken does
     not change the result.
     """
-    live = to_live_schema(sales)
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in live.columns])
-    return live.orderBy(key, *live.columns).limit(n)
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    return df.orderBy(key, *df.columns).limit(n)
+
+
+def sample_batch(sales: DataFrame, n: int, seed: int) -> DataFrame:
+    """A seeded sample of ``n`` clean sales in the live table's layout, as one feed delivery."""
+    return sample_rows(to_live_schema(sales), n, seed)
 
 
 def ingest_audit(live: DataFrame) -> DataFrame:
