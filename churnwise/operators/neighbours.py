@@ -99,7 +99,7 @@ def approximate_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str
 
 
 def _distinct_targets(proj: DataFrame, k: int, directions: list[list[float]], width: float) -> DataFrame:
-    """Distinct vectors, each with the ids of its first k + 1 copies (smallest ids).
+    """Distinct vectors with the ids of their first k + 1 copies (smallest ids) and their copy count.
 
     Rows are ranked by (vector, id); a row is among its vector's first k + 1
     exactly when the row k + 1 ranks earlier holds another vector. That test is
@@ -111,14 +111,42 @@ def _distinct_targets(proj: DataFrame, k: int, directions: list[list[float]], wi
     heads = ranked.join(earlier, "_r", "left").where(
         F.col("_earlier_vec").isNull() | (F.col("_earlier_vec") != F.col("_vec"))
     )
-    targets = heads.groupBy("_vec").agg(F.collect_list("_id").alias("_ids"))
+    copies = proj.groupBy("_vec").agg(F.count(F.lit(1)).alias("_copies"))
+    targets = heads.groupBy("_vec").agg(F.collect_list("_id").alias("_ids")).join(copies, "_vec")
     cproj = F.array(*[_dot(F.col("_vec"), d) for d in directions])
     return targets.select(
-        F.col("_vec").alias("_cvec"), "_ids", cproj.alias("_cproj"),
+        F.col("_vec").alias("_cvec"), "_ids", "_copies", cproj.alias("_cproj"),
         F.floor(cproj[0] / width).cast("bigint").alias("_bucket"),
     )
 
 
+def _band(proj: DataFrame, seeds: DataFrame, targets: DataFrame, width: float) -> DataFrame:
+    """Distinct target vectors within each seed's ``_radius`` (closed), with their distance.
+
+    ``seeds`` holds ``_id``, ``_vec``, ``_proj``, ``_radius`` and any extra key
+    columns. Projections never increase distances, so a target within the radius
+    lies within it in every projection: seeds visit only the buckets of the first
+    projection that their radius overlaps (an equi-join), the other projections
+    prune, and exact distances decide.
+    """
+    p0 = F.col("_proj")[0]
+    span = proj.agg(F.min(p0).alias("lo"), F.max(p0).alias("hi")).first()
+    first_bucket, last_bucket = math.floor(span["lo"] / width), math.floor(span["hi"] / width)
+    # Only buckets that can hold points are visited, however large a radius is.
+    lo = F.greatest(F.floor((p0 - F.col("_radius")) / width), F.lit(first_bucket)).cast("bigint")
+    hi = F.least(F.floor((p0 + F.col("_radius")) / width), F.lit(last_bucket)).cast("bigint")
+    probes = seeds.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
+    within = probes.join(targets, "_bucket").drop("_bucket")
+    prune = F.forall(F.zip_with("_proj", "_cproj", lambda a, b: F.abs(a - b)), lambda d: d <= F.col("_radius"))
+    near = within.where(prune).withColumn("_dist", _distance(F.col("_vec"), F.col("_cvec")))
+    return near.where(F.col("_dist") <= F.col("_radius")).drop("_vec", "_proj", "_cvec", "_cproj")
+
+
+def _bucket_width(radii: DataFrame) -> float:
+    width = radii.agg(F.percentile_approx("_radius", 0.5).alias("w")).first()["w"]
+    return float(width) if width and width > 0 else 1.0
+
+
 def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vector",
               directions: int = 4, seed: int = 42) -> DataFrame:
     """Exact k nearest other points of every point (ties to the smaller id).
@@ -136,23 +164,56 @@ def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vec
     # A point with fewer than k candidates has fewer than k other points at all
     # (the rank window covers every point then), so its candidates are complete.
     radius = radius.where(F.col("_found") >= k)
-    width = radius.agg(F.percentile_approx("_radius", 0.5).alias("w")).first()["w"]
-    width = float(width) if width and width > 0 else 1.0
+    width = _bucket_width(radius)
     # A little slack keeps points exactly on the radius despite rounding in the projections.
     radius = radius.withColumn("_radius", F.col("_radius") * (1 + 1e-9) + 1e-12)
-
-    p0 = F.col("_proj")[0]
-    span = proj.agg(F.min(p0).alias("lo"), F.max(p0).alias("hi")).first()
-    first_bucket, last_bucket = math.floor(span["lo"] / width), math.floor(span["hi"] / width)
     seeds = proj.join(radius, "_id").select("_id", "_vec", "_proj", "_radius")
-    # Only buckets that can hold points are visited, however large a radius is.
-    lo = F.greatest(F.floor((p0 - F.col("_radius")) / width), F.lit(first_bucket)).cast("bigint")
-    hi = F.least(F.floor((p0 + F.col("_radius")) / width), F.lit(last_bucket)).cast("bigint")
-    probes = seeds.select("_id", "_vec", "_proj", "_radius", F.explode(F.sequence(lo, hi)).alias("_bucket"))
-    within = probes.join(_distinct_targets(proj, k, dirs, width), "_bucket")
-    prune = F.forall(F.zip_with("_proj", "_cproj", lambda a, b: F.abs(a - b)), lambda d: d <= F.col("_radius"))
-    near = within.where(prune).withColumn("_dist", _distance(F.col("_vec"), F.col("_cvec")))
-    near = near.where(F.col("_dist") <= F.col("_radius")).select("_id", "_ids", "_dist")
+    near = _band(proj, seeds, _distinct_targets(proj, k, dirs, width), width)
     found = near.select("_id", F.explode("_ids").alias("_cand"), "_dist").where(F.col("_id") != F.col("_cand"))
     pairs = found.unionByName(cands.select("_id", "_cand", "_dist")).distinct()
     return _rename(_top_k(pairs, k))
+
+
+def certify_neighbours(points: DataFrame, pairs: DataFrame, bound: int, k: int, id_col: str = "id",
+                       vec_col: str = "vector", directions: int = 4, seed: int = 42) -> DataFrame:
+    """Check proposed neighbours against a rank bound, replacing the ones that fail.
+
+    ``pairs`` holds ``id``, ``neighbour_id`` and ``rank`` (1 to k): a proposed
+    rank-th neighbour of each point. A proposal is kept when fewer than
+    ``bound`` other points lie strictly closer to the point than it does, that is
+    when it is among the point's ``bound`` nearest. Otherwise the point's exact
+    rank-th neighbour replaces it; it is strictly closer than the proposal, so it
+    is among the points the same search found. Returns ``id``, ``rank``,
+    ``neighbour_id`` and ``certified``.
+    """
+    dim = len(points.select(vec_col).first()[0])
+    dirs = _directions(dim, directions, seed)
+    proj = _projected(points, id_col, vec_col, dirs).checkpoint(eager=True)
+    vectors = proj.select(F.col("_id").alias("neighbour_id"), F.col("_vec").alias("_nvec"))
+    asked = pairs.select(F.col(id_col).alias("_id"), "neighbour_id", F.col("rank").alias("_rank")).join(
+        vectors, "neighbour_id"
+    ).join(proj, "_id").withColumn("_d", _distance(F.col("_vec"), F.col("_nvec")))
+    seeds = asked.select("_id", "_rank", "neighbour_id", "_vec", "_proj", "_d",
+                         (F.col("_d") * (1 + 1e-9) + 1e-12).alias("_radius"))
+    width = _bucket_width(seeds)
+    near = _band(proj, seeds, _distinct_targets(proj, max(k, 1), dirs, width), width)
+    # Points strictly closer than the proposal, the point itself excluded.
+    closer = near.groupBy("_id", "_rank").agg(
+        F.sum(F.when(F.col("_dist") < F.col("_d"), F.col("_copies")).otherwise(0)).alias("_closer")
+    ).withColumn("_closer", F.col("_closer") - F.when(F.col("_closer") > 0, 1).otherwise(0))
+    verdict = seeds.select("_id", "_rank", "neighbour_id").join(closer, ["_id", "_rank"], "left").withColumn(
+        "certified", F.coalesce(F.col("_closer"), F.lit(0)) < bound
+    )
+    # Exact rank-th neighbours of the points whose proposal failed.
+    failed = verdict.where(~F.col("certified")).select("_id", "_rank")
+    candidates = near.join(failed, ["_id", "_rank"]).select(
+        "_id", "_rank", F.explode("_ids").alias("_cand"), "_dist"
+    ).where(F.col("_id") != F.col("_cand"))
+    order = Window.partitionBy("_id", "_rank").orderBy(F.asc("_dist"), F.asc("_cand"))
+    exact = candidates.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") == F.col("_rank"))
+    replaced = verdict.join(exact.select("_id", "_rank", F.col("_cand").alias("_exact")), ["_id", "_rank"], "left")
+    return replaced.select(
+        F.col("_id").alias("id"), F.col("_rank").alias("rank"),
+        F.when(F.col("certified"), F.col("neighbour_id")).otherwise(F.col("_exact")).alias("neighbour_id"),
+        "certified",
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import config
-from churnwise.operators.neighbours import approximate_knn, exact_knn
+from churnwise.operators.neighbours import approximate_knn, certify_neighbours, exact_knn
 from churnwise.operators.ranking import global_row_number
 
 _TWO_53 = float(2**53)
@@ -27,9 +27,15 @@ def _uniform(*cols) -> F.Column:
 
 
 def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED, approximate: bool = False,
-          vector: str = "scaled", label: str = "label", key: str = "customer_id") -> DataFrame:
+          vector: str = "scaled", label: str = "label", key: str = "customer_id",
+          approximate_bound: int = 20) -> DataFrame:
     """Training rows plus synthetic minority rows until both labels have the majority's count.
 
+    With ``approximate`` the neighbours come from the bounded projection-rank
+    search; each neighbour a draw uses is then checked to be among the row's
+    ``approximate_bound`` nearest, and replaced by the exact neighbour of the
+    same rank when it is not.
+
     Returns ``source`` ('original' or 'synthetic'), ``customer_id`` (NULL for
     synthetic rows), the vector, ``label`` and ``row_key`` (a unique id for every
     row, negative for synthetic rows).
@@ -65,6 +71,10 @@ def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED, ap
     draws = draws.withColumn(
         "_nb_rank", (F.floor(_uniform(F.lit(seed), F.col("id"), F.col("_draw"), F.lit(1)) * k_eff) + 1).cast("int")
     ).withColumn("_u", _uniform(F.lit(seed), F.col("id"), F.col("_draw"), F.lit(2)))
+    if approximate:
+        used = draws.select("id", F.col("_nb_rank").alias("rank")).distinct()
+        proposals = nn.join(used, ["id", "rank"])
+        nn = certify_neighbours(minor, proposals, approximate_bound, k, "id", "vector", seed=seed)
     chosen = draws.join(nn.select("id", F.col("rank").alias("_nb_rank"), "neighbour_id"), ["id", "_nb_rank"])
     partner = minor.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("_y"))
     synth = chosen.join(partner, "neighbour_id").select(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import explain, models, preparation, resampling
-from churnwise.operators.neighbours import approximate_knn, exact_knn
+from churnwise.operators.neighbours import approximate_knn, certify_neighbours, exact_knn
 from churnwise.plans import batch
 
 
@@ -221,3 +221,50 @@ def test_what_if_vector_of_the_default_profile(spark):
     nulls = spark.createDataFrame([(2, 400, 1, None, 5.0, 1, None)], profile.schema)
     vec = dict(zip(names, preparation.what_if_matrix(nulls, ["Other"]).first()["features"]))
     assert vec["monetary"] == 0.0 and vec["return_rate"] == 0.0 and vec["tenure"] == 1.0
+
+
+def test_certify_neighbours_against_brute_force(spark):
+    pts = _points(spark, n=70)
+    df = spark.createDataFrame(pts, "id long, vector array<double>")
+    vec = dict(pts)
+    rnd = random.Random(8)
+    # Proposals made up for the test: some near, some deliberately far.
+    proposals = [(i, rnd.choice([j for j, _ in pts if j != i]), rnd.randint(1, 5)) for i, _ in pts]
+    pairs = spark.createDataFrame(proposals, "id long, neighbour_id long, rank int")
+    got = {(r["id"], r["rank"]): r for r in certify_neighbours(df, pairs, 6, 5).collect()}
+    for i, j, rank in proposals:
+        d = math.dist(vec[i], vec[j])
+        closer = sum(1 for q, v in pts if q != i and math.dist(vec[i], v) < d)
+        row = got[(i, rank)]
+        assert row["certified"] == (closer < 6)
+        if row["certified"]:
+            assert row["neighbour_id"] == j
+        else:
+            ranked = sorted((math.dist(vec[i], v), q) for q, v in pts if q != i)
+            assert row["neighbour_id"] == ranked[rank - 1][1]
+
+
+def test_approximate_smote_keeps_its_neighbour_bound(spark):
+    rnd = random.Random(12)
+    # Made-up training vectors in eight dimensions: 90 majority rows and 30 minority rows.
+    rows = [(i, [rnd.gauss(0, 1) for _ in range(8)], 0.0) for i in range(90)]
+    rows += [(500 + i, [rnd.gauss(1, 1) for _ in range(8)], 1.0) for i in range(30)]
+    train = spark.createDataFrame(rows, "customer_id long, scaled array<double>, label double")
+    out = resampling.smote(train, k=5, seed=3, approximate=True, approximate_bound=6).collect()
+    synth = [r for r in out if r["source"] == "synthetic"]
+    assert len(synth) == 60
+    minority = {cid: np.array(v) for cid, v, label in rows if label == 1.0}
+    for s in synth:
+        p = np.array(s["scaled"])
+        explained = False
+        for x, a in minority.items():
+            dists = sorted((np.linalg.norm(b - a), y) for y, b in minority.items() if y != x)
+            bound = dists[5][0]
+            for d, y in dists:
+                if d > bound + 1e-12:
+                    break
+                b = minority[y]
+                u = (p - a) @ (b - a) / ((b - a) @ (b - a))
+                if 0 <= u < 1 and np.allclose(a + u * (b - a), p, atol=1e-9):
+                    explained = True
+        assert explained
