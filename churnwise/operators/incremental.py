@@ -45,6 +45,7 @@ def store_features(features: DataFrame, path: str, buckets: int = 64) -> DataFra
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The stored feature table with its bucket column."""
     return spark.read.parquet(path)
 
 

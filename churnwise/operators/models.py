@@ -155,6 +155,7 @@ class ModelBundle:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ModelBundle":
+        """Read a bundle written by ``save``."""
         meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
         forest = RandomForestRegressionModel.load(f"{path}/forest")
         return ModelBundle(forest, Scaler(meta["means"], meta["scales"]), meta["names"], meta["levels"])

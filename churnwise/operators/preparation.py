@@ -57,6 +57,7 @@ class Scaler:
     scales: list[float]
 
     def transform(self, df: DataFrame, column: str = "features", out: str = "scaled") -> DataFrame:
+        """Add ``out``: every position of ``column`` centred and scaled."""
         means = F.array(*[F.lit(float(m)) for m in self.means])
         scales = F.array(*[F.lit(float(s)) for s in self.scales])
         scaled = F.transform(F.col(column), lambda x, i: (x - F.element_at(means, i + 1)) / F.element_at(scales, i + 1))

@@ -23,10 +23,12 @@ log = logging.getLogger("churnwise")
 
 
 def invoice_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw invoice lines of the input folder, with their declared schema."""
     return read_input(spark, input_dir, "invoice_lines")
 
 
 def _stage_path(spark: SparkSession, input_dir: str, name: str) -> str:
+    """Location of a published stage table (replaced on every run) in the workspace."""
     return f"{config.workspace(spark, input_dir)}/{name}"
 
 
@@ -109,10 +111,12 @@ def staged_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def segments_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The RFM segment mart as of the mart date (not registered as views)."""
     return marts.customer_segments(staged_transactions(spark, input_dir), config.MART_AS_OF)
 
 
 def risk_mart_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The flat revenue-at-risk mart built from the segment mart and the features."""
     return marts.revenue_at_risk_mart(segments_of(spark, input_dir), features_of(spark, input_dir))
 
 
@@ -165,6 +169,7 @@ def publish_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sales_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clean sales of the input folder (not stored)."""
     return cleaning.clean_sales(invoice_lines(spark, input_dir))
 
 

@@ -18,10 +18,12 @@ from churnwise.streaming import live
 
 
 def _stream_dir(spark: SparkSession, input_dir: str, name: str) -> str:
+    """Folder holding one stream's checkpoint and tables."""
     return f"{config.workspace(spark, input_dir)}/streams/{name}"
 
 
 def _feed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The live feed of the input folder as a stream."""
     return live.live_stream(spark, input_dir, file_glob="live_lines.parquet")
 
 

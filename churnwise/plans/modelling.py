@@ -29,6 +29,8 @@ log = logging.getLogger("churnwise")
 
 @dataclass
 class Prepared:
+    """Everything a modelling job starts from, derived from the input folder."""
+
     features: DataFrame
     levels: list[str]
     names: list[str]
@@ -41,10 +43,12 @@ class Prepared:
 
 
 def _path(spark: SparkSession, input_dir: str, name: str) -> str:
+    """Location of a stored result (bundle, scored table) in the workspace."""
     return f"{config.workspace(spark, input_dir)}/{name}"
 
 
 def _scratch(spark: SparkSession, input_dir: str, name: str) -> str:
+    """A new folder for an intermediate table of this run."""
     return config.scratch_path(spark, input_dir, name)
 
 
@@ -101,6 +105,7 @@ def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _smote_output(rows: DataFrame) -> DataFrame:
+    """The oversampled rows in their published columns."""
     return rows.select("source", "customer_id", "scaled", "label")
 
 
@@ -286,6 +291,7 @@ def model_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def attributions_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """TreeSHAP attributions of every featured customer under the stored bundle (not stored)."""
     bundle = ensure_bundle(spark, input_dir)
     features = stored_features(spark, input_dir)
     rows = bundle.scaler.transform(preparation.feature_matrix(features, bundle.levels)).select("customer_id", "scaled")

@@ -116,9 +116,11 @@ class ChangeLog:
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows, replacing an earlier attempt of the same batch."""
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self, spark, before: int | None = None) -> DataFrame | None:
+        """Every stored row with its ``batch``, optionally only batches before ``before``; None if empty."""
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException:  # nothing written yet
@@ -210,6 +212,7 @@ class CustomerUpsert:
         ).write.mode("overwrite").parquet(self.seed_path)
 
     def seeded(self, spark) -> bool:
+        """Whether the history seed has been stored."""
         try:
             spark.read.parquet(self.seed_path)
         except AnalysisException:  # not written yet
@@ -241,6 +244,7 @@ class CustomerUpsert:
         ]
 
     def current(self, spark) -> DataFrame:
+        """The summary now: each customer's newest totals and invoice count."""
         totals = self.totals.latest(spark, ["customer_id"])
         invoices = self.invoices.latest(spark, ["customer_id"])
         return totals.join(invoices, "customer_id").select(
