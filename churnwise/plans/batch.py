@@ -249,8 +249,10 @@ def extract_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def extract_to_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """From raw CSV lines to stored clean sales, return rates and labelled features."""
-    lines = csv_extract.typed_lines(parsed_extract(spark, input_dir)).drop("file_name", "line_no")
+    """From raw CSV lines to stored rejects, clean sales, return rates and labelled features."""
+    parsed = parsed_extract(spark, input_dir)
+    write_and_reload(csv_extract.rejected_lines(parsed), _stage_path(spark, input_dir, "extract_rejects"))
+    lines = csv_extract.typed_lines(parsed).drop("file_name", "line_no")
     write_and_reload(cleaning.clean_sales(lines), _stage_path(spark, input_dir, "extract_clean_sales"))
     write_and_reload(features.return_rates(lines), _stage_path(spark, input_dir, "extract_return_rates"))
     return write_and_reload(features.customer_features(lines), _stage_path(spark, input_dir, "extract_features"))
