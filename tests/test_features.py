@@ -99,3 +99,22 @@ def test_top_categories_ties_go_to_smaller_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "country string")
     got = [tuple(r) for r in features.top_categories(df, "country", 2).collect()]
     assert got == [(1, "c", 2), (2, "a", 1)]
+
+
+def test_step_by_step_blocks_agree_with_the_feature_job(edge_lines):
+    sales, returns = cleaning.clean_sales(edge_lines), cleaning.extract_returns(edge_lines)
+    sold = {r["customer_id"]: r["units_sold"] for r in features.units_sold(sales).collect()}
+    returned = {r["customer_id"]: r["units_returned"] for r in features.units_returned(returns).collect()}
+    rates = {r["customer_id"]: r for r in features.return_rates(edge_lines).collect()}
+    for cid, r in rates.items():
+        assert r["units_sold"] == sold[cid] and r["units_returned"] == returned.get(cid, 0)
+
+    history, outcome = cleaning.split_by_time(sales, config.CUTOFF, config.LABEL_START, config.LABEL_END)
+    assert history.count() == 8 and outcome.count() == 2  # of 12 sales, one falls between the windows, one after
+    job = {r["customer_id"]: r for r in features.customer_features(edge_lines).collect()}
+    base = history.select("customer_id").distinct()
+    labelled = {r["customer_id"]: r["churned"] for r in features.label_churn(base, outcome).collect()}
+    assert labelled == {cid: r["churned"] for cid, r in job.items()}
+    with_rates = features.attach_return_rate(base, features.return_rates(edge_lines))
+    assert {r["customer_id"]: round(r["return_rate"], 6) for r in with_rates.collect()} == {
+        cid: round(r["return_rate"], 6) for cid, r in job.items()}
