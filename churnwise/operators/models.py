@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -121,17 +122,23 @@ def cv_summary(spark: SparkSession, results: dict[str, list[float]]) -> DataFram
 
 def cross_validate(rows: DataFrame, models: tuple[str, ...] = ("forest", "logistic"), folds: int = config.FOLDS,
                    seed: int = config.SEED, vector: str = "scaled", label: str = "label", key: str = "row_key",
-                   trees: int = config.FOREST_TREES) -> dict[str, list[float]]:
+                   trees: int = config.FOREST_TREES, parallelism: int = 4) -> dict[str, list[float]]:
     """Stratified k-fold ROC-AUC of each model on already prepared rows."""
     folded = stratified_folds(rows.select(key, vector, label), folds, seed, key=key).persist()
-    results: dict[str, list[float]] = {m: [] for m in models}
-    for f in range(folds):
+
+    def one(task: tuple[str, int]) -> float | None:
+        m, f = task
         train = folded.where(F.col("fold") != f)
         test = folded.where(F.col("fold") == f)
-        for m in models:
-            results[m].append(auc_of(fit_and_score(m, train, test, vector, label, trees), "probability", label))
+        return auc_of(fit_and_score(m, train, test, vector, label, trees), "probability", label)
+
+    tasks = [(m, f) for m in models for f in range(folds)]
+    # The fits are independent Spark jobs; submitting them together keeps the
+    # cluster busy when one fold's data is too small to fill it.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        aucs = list(pool.map(one, tasks))
     folded.unpersist()
-    return results
+    return {m: [a for (mm, _), a in zip(tasks, aucs) if mm == m] for m in models}
 
 
 @dataclass

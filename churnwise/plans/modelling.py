@@ -11,6 +11,7 @@ scoring bundle (forest, scaler, feature order) is stored in the workspace by
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -154,18 +155,21 @@ def leak_free_cross_validation(spark: SparkSession, input_dir: str) -> DataFrame
     train_ids = prep.train.select("customer_id")
     rows = prep.matrix.join(train_ids, "customer_id")
     folded = preparation.stratified_folds(rows, config.FOLDS, config.SEED).persist()
-    results: dict[str, list[float]] = {"forest": [], "logistic": []}
-    for f in range(config.FOLDS):
+
+    def fold(f: int) -> dict[str, float | None]:
         fit_rows = folded.where(F.col("fold") != f)
         held = folded.where(F.col("fold") == f)
         scaler = preparation.fit_scaler(fit_rows)
         fit_scaled = scaler.transform(fit_rows).select("customer_id", "scaled", "label")
         held_scaled = scaler.transform(held).select("customer_id", "scaled", "label")
         fold_rows = write_and_reload(resampling.smote(fit_scaled), _scratch(spark, input_dir, f"leak_free_fold_{f}"))
-        for kind in results:
-            results[kind].append(models.auc_of(models.fit_and_score(kind, fold_rows, held_scaled)))
+        return {kind: models.auc_of(models.fit_and_score(kind, fold_rows, held_scaled)) for kind in ("forest", "logistic")}
+
+    # Folds are independent Spark jobs; running them together keeps small folds from idling the cluster.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        per_fold = list(pool.map(fold, range(config.FOLDS)))
     folded.unpersist()
-    return models.cv_summary(spark, results)
+    return models.cv_summary(spark, {kind: [r[kind] for r in per_fold] for kind in ("forest", "logistic")})
 
 
 def ensure_bundle(spark: SparkSession, input_dir: str) -> ModelBundle:
