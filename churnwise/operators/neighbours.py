@@ -201,17 +201,17 @@ def certify_neighbours(points: DataFrame, pairs: DataFrame, bound: int, k: int,
     closer = near.groupBy("_id", "_rank").agg(
         F.sum(F.when(F.col("_dist") < F.col("_d"), F.col("_copies")).otherwise(0)).alias("_closer")
     ).withColumn("_closer", F.col("_closer") - F.when(F.col("_closer") > 0, 1).otherwise(0))
-    verdict = seeds.select("_id", "_rank", "neighbour_id").join(closer, ["_id", "_rank"], "left").withColumn(
+    checked = seeds.select("_id", "_rank", "neighbour_id").join(closer, ["_id", "_rank"], "left").withColumn(
         "certified", F.coalesce(F.col("_closer"), F.lit(0)) < bound
     )
     # Exact rank-th neighbours of the points whose proposal failed.
-    failed = verdict.where(~F.col("certified")).select("_id", "_rank")
+    failed = checked.where(~F.col("certified")).select("_id", "_rank")
     candidates = near.join(failed, ["_id", "_rank"]).select(
         "_id", "_rank", F.explode("_ids").alias("_cand"), "_dist"
     ).where(F.col("_id") != F.col("_cand"))
     order = Window.partitionBy("_id", "_rank").orderBy(F.asc("_dist"), F.asc("_cand"))
     exact = candidates.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") == F.col("_rank"))
-    replaced = verdict.join(exact.select("_id", "_rank", F.col("_cand").alias("_exact")), ["_id", "_rank"], "left")
+    replaced = checked.join(exact.select("_id", "_rank", F.col("_cand").alias("_exact")), ["_id", "_rank"], "left")
     return replaced.select(
         F.col("_id").alias("id"), F.col("_rank").alias("rank"),
         F.when(F.col("certified"), F.col("neighbour_id")).otherwise(F.col("_exact")).alias("neighbour_id"),
