@@ -47,6 +47,7 @@ def live_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     base = _stream_dir(spark, input_dir, "live_dedup")
     log = live.ChangeLog(f"{base}/log")
     live.start_change_log(live.dedup_changes(_feed(spark, input_dir)), log, f"{base}/checkpoint").awaitTermination()
+    log.compact(spark, live.deduplicated(log.read(spark)))
     return live.deduplicated(log.read(spark))
 
 
@@ -55,6 +56,7 @@ def live_hourly_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     base = _stream_dir(spark, input_dir, "live_hourly_revenue")
     log = live.ChangeLog(f"{base}/log")
     live.start_change_log(live.hourly_changes(_feed(spark, input_dir)), log, f"{base}/checkpoint").awaitTermination()
+    log.compact(spark, log.latest(spark, ["window_start"]))
     return log.latest(spark, ["window_start"]).select("window_start", "window_end", "lines", "revenue")
 
 
@@ -66,6 +68,7 @@ def live_customer_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
         upsert.seed(cleaning.clean_sales(read_input(spark, input_dir, "invoice_lines")))
     for query in upsert.start(_feed(spark, input_dir), f"{base}/checkpoint"):
         query.awaitTermination()
+    upsert.compact(spark)
     return upsert.current(spark)
 
 

@@ -109,23 +109,43 @@ class ChangeLog:
 
     Each micro-batch overwrites only its own folder, so a replayed batch (the
     at-least-once retry of ``foreachBatch``) replaces its earlier attempt and
-    nothing is counted twice. Readers merge the batches on read.
+    nothing is counted twice. Readers merge the batches on read. ``compact``
+    stores the merged rows up to the last batch as a snapshot beside the log;
+    later reads take the newest snapshot plus only the batches after it, so
+    reading stays cheap however long the stream runs. Batches are never removed.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshot"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows, replacing an earlier attempt of the same batch."""
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def read(self, spark, before: int | None = None) -> DataFrame | None:
-        """Every stored row with its ``batch``, optionally only batches before ``before``; None if empty."""
+    @staticmethod
+    def _try_read(spark, path: str) -> DataFrame | None:
         try:
-            log = spark.read.parquet(self.path)
+            return spark.read.parquet(path)
         except AnalysisException:  # nothing written yet
             return None
-        return log if before is None else log.where(F.col("batch") < before)
+
+    def read(self, spark, before: int | None = None) -> DataFrame | None:
+        """Rows with their ``batch``: the newest snapshot (as its last batch) and the batches after it.
+
+        With ``before`` only batches before it are read, from the full log.
+        """
+        log = self._try_read(spark, self.path)
+        if log is None:
+            return None
+        if before is not None:
+            return log.where(F.col("batch") < before)
+        snaps = self._try_read(spark, self.snapshots)
+        if snaps is None:
+            return log
+        at = snaps.agg(F.max("at")).first()[0]
+        snapshot = snaps.where(F.col("at") == at).withColumnRenamed("at", "batch")
+        return snapshot.unionByName(log.where(F.col("batch") > at))
 
     def latest(self, spark, key: list[str], before: int | None = None) -> DataFrame | None:
         """For each key, the row from the most recent batch."""
@@ -136,6 +156,14 @@ class ChangeLog:
         newest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
         return newest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
+    def compact(self, spark, merged: DataFrame) -> None:
+        """Store ``merged`` (the current rows, read from this log) as the snapshot at the last batch."""
+        log = self._try_read(spark, self.path)
+        if log is None:
+            return
+        last = log.agg(F.max("batch")).first()[0]
+        merged.write.mode("overwrite").parquet(f"{self.snapshots}/at={last}")
+
 
 def dedup_changes(stream: DataFrame) -> DataFrame:
     """Streaming de-duplication state: per distinct line, the earliest arrival so far.
@@ -243,6 +271,13 @@ class CustomerUpsert:
             start_change_log(invoices, self.invoices, f"{checkpoint}/invoices", trigger),
         ]
 
+    def compact(self, spark) -> None:
+        """Snapshot both change logs so later reads skip the batches already merged."""
+        for log in (self.totals, self.invoices):
+            current = log.latest(spark, ["customer_id"])
+            if current is not None:
+                log.compact(spark, current)
+
     def current(self, spark) -> DataFrame:
         """The summary now: each customer's newest totals and invoice count."""
         totals = self.totals.latest(spark, ["customer_id"])

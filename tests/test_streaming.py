@@ -111,3 +111,22 @@ def test_sample_batch_is_exact_and_reproducible(spark, small_dir):
     assert len(a) == 10 and sorted(a) == sorted(b) and sorted(a) != sorted(c)
     assert live.sample_batch(sales.limit(3), 10, 42).count() == 3
     assert all(r["unit_price"].as_tuple().exponent == -2 for r in a)
+
+
+def test_compacted_logs_stay_exact_across_runs(spark, small_dir, scratch):
+    feed, log = f"{scratch}/feed", live.ChangeLog(f"{scratch}/hourly")
+    checkpoint = f"{scratch}/checkpoint"
+
+    def run():
+        stream = live.live_stream(spark, f"{feed}/*", max_files_per_trigger=1)
+        live.start_change_log(live.hourly_changes(stream), log, checkpoint).awaitTermination()
+        log.compact(spark, log.latest(spark, ["window_start"]))
+
+    _feed_files(spark, small_dir, feed, only=[0])
+    run()
+    rest = _feed_files(spark, small_dir, feed, only=[1, 2])
+    run()
+    got = log.latest(spark, ["window_start"]).select("window_start", "window_end", "lines", "revenue")
+    want = live.hourly_changes(rest)  # the same aggregation over the feed at rest
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(log.snapshots).select("at").distinct().count() == 2
