@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, near_duplicates, repeated_passages
+from churnwise.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, secret_scan
 
 
 def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,25 @@ def find_benchmark_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and which one of it stays."""
     return near_duplicates.near_duplicate_groups(_table(spark, input_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    return mixing.mix_report(_table(spark, input_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The quality measures of every document and whether it is kept."""
+    return quality.quality_report(_table(spark, input_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    found = secret_scan.scan(_table(spark, input_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["begin"], x["end"])), ",")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(listed(F.filter("spans", lambda x: x["kind"] != secret_scan.RANDOM)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
