@@ -6,10 +6,12 @@ results can be compared between runs without moving the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, secret_scan
+from churnwise.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, secret_scan, token_files
 
 
 def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,14 @@ def find_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda x: x["kind"] != secret_scan.RANDOM)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def encode_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document as token ids, written to seekable files and read back from them."""
+    return encoded(_table(spark, input_dir, "documents"))
+
+
+def encoded(documents: DataFrame) -> DataFrame:
+    """Writes the documents' token ids and describes each document as the files have it."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.read_token_files(token_files.write_token_files(documents, tokenizer, end_id=1))
