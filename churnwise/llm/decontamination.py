@@ -125,7 +125,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no window of a benchmark item."""
-    texts = documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    hit = benchmark_overlap(documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"), benchmark)
-    bad = stored(hit.where("n_hit > 0").select(F.col("doc_id").alias("_row_key")), "contaminated")
-    return texts.join(bad, "_row_key", "left_anti").drop("_row_key")
+    key = F.xxhash64("doc_id", "text")
+    overlap = benchmark_overlap(documents.select(key.alias("doc_id"), "text"), benchmark)
+    hit = stored(overlap.where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct(), "contaminated")
+    return documents.join(hit, key == F.col("_hit"), "left_anti")

@@ -6,12 +6,27 @@ results can be compared between runs without moving the texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import decontamination, mixing, near_duplicates, quality, repeated_passages, secret_scan, token_files
+from churnwise.llm import (
+    chat_format,
+    decontamination,
+    license_scan,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    secret_scan,
+    token_files,
+)
 
 
 def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -70,3 +85,36 @@ def encoded(documents: DataFrame) -> DataFrame:
     """Writes the documents' token ids and describes each document as the files have it."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.read_token_files(token_files.write_token_files(documents, tokenizer, end_id=1))
+
+
+def find_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return license_scan.find_licenses(_table(spark, input_dir, "documents"))
+
+
+def remove_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document without runs of lines that came earlier."""
+    return repeated_lines.remove_repeated_lines(_table(spark, input_dir, "documents"))
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Formats conversations and describes them as they read back from the formatted texts."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for batch in batches:
+            rows = []
+            for conv_id, text, loss in zip(*[column.to_pylist() for column in batch.columns]):
+                turns = chat_format.read_turns(text)
+                learnt = "".join(chat_format.unescape(text[part["begin"] : part["end"]]) for part in loss)
+                said = "".join(f"{role}\n{content}\n" for role, content in turns)
+                rows.append((conv_id, len(turns), digest(said), len(learnt), digest(learnt), len(text)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 6, kinds)], names
+            )
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    return chat_format.format_conversations(conversations).select("conv_id", "text", "loss").mapInArrow(
+        describe, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )

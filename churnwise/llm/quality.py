@@ -132,3 +132,11 @@ def quality_report(documents: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "class_distance", "word_distance", (~F.col("base_failed") & usual).alias("kept"),
     )
+
+
+def sound_documents(documents: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    key = F.xxhash64("doc_id", "text")
+    report = quality_report(documents.select(key.alias("doc_id"), "text", "lang"))
+    rejected = stored(report.where("not kept").select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
+    return documents.join(rejected, key == F.col("_rejected"), "left_anti")
