@@ -7,8 +7,6 @@ Everything is built-in column functions over one row at a time.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,20 +82,18 @@ def _measured(documents: DataFrame) -> DataFrame:
     )
 
 
-def _shares(histogram: Column, n: int) -> list[Column]:
-    """The parts of a histogram whose last entry is the total, and the rest."""
-    total = F.greatest(histogram[n], F.lit(1))
-    parts = [histogram[i] / total for i in range(n)]
-    return [*parts, 1 - reduce(Column.__add__, parts)]
-
+def _shares(histogram: Column) -> Column:
+    """A histogram's counts, whose last entry is the total, as shares of it; the last one is the rest."""
+    total = F.greatest(F.element_at(histogram, -1), F.lit(1))
+    parts = F.transform(F.slice(histogram, 1, F.size(histogram) - 1), lambda x: x / total)
+    return F.concat(parts, F.array(1 - F.aggregate(parts, F.lit(0.0), lambda x, y: x + y)))
 
-def jensen_shannon(first: list[Column], second: list[Column]) -> Column:
-    """The Jensen-Shannon distance of two distributions, from 0 to 1."""
-    def part(x: Column, y: Column) -> Column:
-        return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
 
-    divergence = reduce(Column.__add__, [part(x, y) + part(y, x) for x, y in zip(first, second)]) / 2
-    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
+def jensen_shannon(first: Column, second: Column) -> Column:
+    """The Jensen-Shannon distance of two arrays of shares, from 0 to 1."""
+    part = lambda x, y: F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
+    divergence = F.aggregate(F.zip_with(first, second, lambda x, y: part(x, y) + part(y, x)), F.lit(0.0), lambda x, y: x + y)
+    return F.sqrt(F.greatest(divergence / 2, F.lit(0.0)))
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
@@ -122,10 +118,8 @@ def quality_report(documents: DataFrame) -> DataFrame:
         sums("classes", n_classes).alias("usual_classes"), sums("common", N_COMMON).alias("usual_common")
     )
     compared = measured.join(F.broadcast(references), "language", "left")
-    distance = lambda name, n: jensen_shannon(_shares(F.col(name), n), _shares(F.col(f"usual_{name}"), n))
-    compared = compared.withColumns({
-        "class_distance": distance("classes", n_classes), "word_distance": distance("common", N_COMMON)
-    })
+    distance = lambda name: jensen_shannon(_shares(F.col(name)), _shares(F.col(f"usual_{name}")))
+    compared = compared.withColumns({"class_distance": distance("classes"), "word_distance": distance("common")})
     judged = F.when(F.col("n_words") >= FEWEST_WORDS_FOR_HISTOGRAM, F.col("word_distance"))
     usual = (F.col("class_distance") <= MOST_CLASS_DISTANCE) & (F.coalesce(judged, F.lit(0.0)) <= MOST_WORD_DISTANCE)
     return compared.select(
