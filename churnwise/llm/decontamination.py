@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.lookup import rows_not_in
 from churnwise.llm.storage import stored
 from churnwise.llm.wording import ALPHANUMERIC, hash_words
 
@@ -127,5 +128,5 @@ def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> Da
     """The documents, with all their columns, that hold no window of a benchmark item."""
     key = F.xxhash64("doc_id", "text")
     overlap = benchmark_overlap(documents.select(key.alias("doc_id"), "text"), benchmark)
-    hit = stored(overlap.where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct(), "contaminated")
-    return documents.join(hit, key == F.col("_hit"), "left_anti")
+    hit = stored(overlap.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
+    return rows_not_in(documents, key, hit)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.graph import connected_components
+from churnwise.llm.lookup import rows_in, rows_not_in
 from churnwise.llm.storage import stored
 from churnwise.llm.wording import LOWER_CASE, Words, hash_words, mix
 
@@ -113,22 +114,48 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
-def _candidates(members: DataFrame, groups: DataFrame | None, pivots: int | None) -> DataFrame:
-    """Pairs from different groups that share a bucket, one of them a pivot: a, b."""
-    group = F.col("node")
-    if groups is not None:
-        members = members.join(groups, "node", "left")
-        group = F.coalesce("component", "node")
-    members = members.select("band", "node", "n_shingles", "weight", group.alias("group"))
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that have more than one group, with their present groups."""
+    members = members.drop("group").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     mixed = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    members = members.join(mixed.select("band"), "band")
+    return members.join(mixed.select("band"), "band")
+
+
+def _with_own_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members with the number of their shingles that no other member has."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, words in hash_words(batch.column(1), LOWER_CASE):
+                sets = shingle_sets(words)
+                owner = np.repeat(np.arange(len(sets)) + at, [len(s) for s in sets])
+                yield pa.record_batch({
+                    "node": batch.column(0).take(pa.array(owner)), "shingle": pa.array(np.concatenate(sets).view(np.int64))
+                })
+
+    present = texts.join(members.select("node").distinct(), "node", "left_semi")
+    single = present.select("node", "text").mapInArrow(shingles, "node long, shingle long").groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")
+    ).where("n = 1")
+    own = single.groupBy("node").agg(F.count("*").alias("n_own"))
+    return members.drop("n_own").join(own, "node", "left").fillna({"n_own": 0})
+
+
+def _candidates(members: DataFrame, pivots: int | None) -> DataFrame:
+    """Pairs from different groups that share a bucket, one of them a pivot: a, b.
+
+    Two sets share at most what each has in common with anyone. Pairs that can't be similar
+    enough even so are left out.
+    """
+    members = members.select("band", "node", "n_shingles", "n_own", "weight", "group")
     chosen = members
     if pivots:
         # The member that shares most buckets with others is likely to be what the others were copied from.
-        best = F.max_by(F.struct("node", "n_shingles", "group"), F.struct("weight", "node"))
+        best = F.max_by(F.struct("node", "n_shingles", "n_own", "group"), F.struct("weight", "node"))
         chosen = members.groupBy("band", F.pmod(F.hash("node"), F.lit(pivots))).agg(best.alias("best")).select("band", "best.*")
     chosen = chosen.toDF(*[f"pivot_{c}" if c != "band" else c for c in chosen.columns])
-    close = 100 * F.least("n_shingles", "pivot_n_shingles") >= SIMILARITY * F.greatest("n_shingles", "pivot_n_shingles")
+    shared = F.least(F.col("n_shingles") - F.col("n_own"), F.col("pivot_n_shingles") - F.col("pivot_n_own"))
+    close = 100 * shared >= SIMILARITY * (F.col("n_shingles") + F.col("pivot_n_shingles") - shared)
     return members.join(chosen, "band").where((F.col("group") != F.col("pivot_group")) & close).select(
         F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")
     ).distinct()
@@ -157,14 +184,18 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     members = stored(rows.join(shared, "band"), "band-members")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     members = stored(members.select("band", "node", "n_shingles").join(weights, "node"), "band-members")
-    texts = stored(
-        documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(weights.select("node"), "node", "left_semi"),
-        "candidate-texts",
-    )
+    nodes = stored(weights.select("node"), "candidates")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = stored(rows_in(texts, F.col("node"), nodes), "candidate-texts")
 
+    members = members.withColumns({"n_own": F.lit(0), "group": F.col("node")})
     groups, seen = None, None
     for pivots in PIVOTS:
-        pairs = _candidates(members, groups, pivots)
+        if groups is not None:
+            members = _still_apart(members, groups)
+            if pivots == PIVOTS[1]:
+                members = stored(_with_own_shingles(members, texts), "band-members")
+        pairs = _candidates(members, pivots)
         pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "candidate-pairs")
         found = (
             pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -184,5 +215,5 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group, with all its columns."""
-    gone = near_duplicate_groups(documents).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return documents.join(stored(gone, "near-duplicates"), F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
+    return rows_not_in(documents, F.col("doc_id").cast("long"), stored(gone, "near-duplicates"))

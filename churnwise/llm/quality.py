@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.lookup import rows_not_in
 from churnwise.llm.storage import stored
 
 #: Documents with fewer words are rejected; their histograms would say little.
@@ -132,5 +133,5 @@ def sound_documents(documents: DataFrame) -> DataFrame:
     """The documents that the rules keep, with all their columns."""
     key = F.xxhash64("doc_id", "text")
     report = quality_report(documents.select(key.alias("doc_id"), "text", "lang"))
-    rejected = stored(report.where("not kept").select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
-    return documents.join(rejected, key == F.col("_rejected"), "left_anti")
+    rejected = stored(report.where("not kept").select("doc_id").distinct(), "rejected")
+    return rows_not_in(documents, key, rejected)
