@@ -147,16 +147,20 @@ def _candidates(members: DataFrame, pivots: int | None) -> DataFrame:
     Two sets share at most what each has in common with anyone. Pairs that can't be similar
     enough even so are left out.
     """
-    members = members.select("band", "node", "n_shingles", "n_own", "weight", "group")
+    members = members.select("band", "node", "n_shingles", "n_own", "weight", "group", "bands")
     chosen = members
     if pivots:
         # The member that shares most buckets with others is likely to be what the others were copied from.
-        best = F.max_by(F.struct("node", "n_shingles", "n_own", "group"), F.struct("weight", "node"))
+        best = F.max_by(F.struct("node", "n_shingles", "n_own", "group", "bands"), F.struct("weight", "node"))
         chosen = members.groupBy("band", F.pmod(F.hash("node"), F.lit(pivots))).agg(best.alias("best")).select("band", "best.*")
     chosen = chosen.toDF(*[f"pivot_{c}" if c != "band" else c for c in chosen.columns])
     shared = F.least(F.col("n_shingles") - F.col("n_own"), F.col("pivot_n_shingles") - F.col("pivot_n_own"))
     close = 100 * shared >= SIMILARITY * (F.col("n_shingles") + F.col("pivot_n_shingles") - shared)
-    return members.join(chosen, "band").where((F.col("group") != F.col("pivot_group")) & close).select(
+    # A pair that shares several bands comes up in one of them; with few pivots, each of these may have another pivot.
+    once = F.lit(True)
+    if not pivots:
+        once = (F.col("node") < F.col("pivot_node")) & (F.array_min(F.array_intersect("bands", "pivot_bands")) == F.col("band"))
+    return members.join(chosen, "band").where((F.col("group") != F.col("pivot_group")) & close & once).select(
         F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")
     ).distinct()
 
@@ -179,11 +183,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     sets = stored(sets, "distinct-sets")
 
-    rows = sets.select("node", "n_shingles", F.explode("bands").alias("band"))
+    rows = sets.select("node", "n_shingles", "bands", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(rows.join(shared, "band"), "band-members")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = stored(members.select("band", "node", "n_shingles").join(weights, "node"), "band-members")
+    members = stored(members.select("band", "node", "n_shingles", "bands").join(weights, "node"), "band-members")
     nodes = stored(weights.select("node"), "candidates")
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
     texts = stored(rows_in(texts, F.col("node"), nodes), "candidate-texts")
