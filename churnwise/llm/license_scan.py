@@ -54,7 +54,7 @@ RULES = [
 #: A licence that another one contains is reported only if the larger one isn't there.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
-SIGNS = r"(?i)licen[cs]e|copyright|permission|redistribut"
+SIGNS = r"(?i)licen[cs]e|copyright|permission|redistribut|warranty"
 # Sentences end at a stop, colon or semicolon before white space, or at an empty or listed line.
 _ENDS = r"[.:;!?](?:\s+|$)|\n\s*(?:\n|[-*•]|\(?\d+[.)])\s*"
 

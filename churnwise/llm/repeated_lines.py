@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.storage import stored
 
-_BLANKS = r" \t\x0b\f\r"
+# White space within a line, as SQL writes it.
+_BLANKS = r" \t\u000b\u000c\r"
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:

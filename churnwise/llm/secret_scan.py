@@ -31,6 +31,8 @@ SAMPLE_DOCUMENTS = 2_000
 SAMPLE_STRINGS = 5_000
 
 _CODES = 128
+# Observations that the general frequencies count for.
+_PRIOR = 5.0
 
 
 def random_samples(spark, n: int = SAMPLE_STRINGS) -> DataFrame:
@@ -54,19 +56,22 @@ def ordinary_samples(documents: DataFrame, n: int = SAMPLE_DOCUMENTS) -> DataFra
 def train_weights(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of every pair of ASCII characters, at 128 times the first plus the second.
 
-    ``samples`` has columns string and is_random (1 or 0). Every pair counts half an
-    observation more than was seen, so pairs that no sample has don't decide alone.
+    ``samples`` has columns string and is_random (1 or 0). Where a model has seen little after
+    a character, it goes by how common the next one is in general.
     """
     steps = F.expr("transform(sequence(1, length(string) - 1), i -> substring(string, i, 2))")
     pairs = samples.where("length(string) > 1").select("is_random", F.explode(steps).alias("pair"))
     counts = {(row[0], row[1]): row[2] for row in pairs.groupBy("is_random", "pair").count().collect()}  # at most 128 * 128 each
     alphabet = sorted({c for _, pair in counts for c in pair if ord(c) < _CODES})
     weights = [0.0] * _CODES**2
-    for first in alphabet:
-        seen = [[counts.get((kind, first + second), 0) + 0.5 for second in alphabet] for kind in (0, 1)]
-        totals = [sum(x) for x in seen]
-        for second, ordinary, random in zip(alphabet, *seen):
-            weights[ord(first) * _CODES + ord(second)] = math.log(random / totals[1]) - math.log(ordinary / totals[0])
+    for kind, sign in ((0, -1), (1, 1)):
+        table = [[counts.get((kind, first + second), 0) for second in alphabet] for first in alphabet]
+        common = [sum(column) + 0.5 for column in zip(*table)]
+        total = sum(common)
+        for first, row in zip(alphabet, table):
+            for second, seen, usual in zip(alphabet, row, common):
+                share = (seen + _PRIOR * usual / total) / (sum(row) + _PRIOR)
+                weights[ord(first) * _CODES + ord(second)] += sign * math.log(share)
     return weights
 
 
