@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -81,8 +80,12 @@ def workspace(spark: SparkSession, input_dir: str) -> str:
     checkpoint directory is used. Each input folder gets its own subfolder, so
     jobs over different inputs never overwrite each other.
     """
-    root = spark.conf.get(WORKSPACE_CONF, None) or checkpoint_dir(spark).rstrip("/") + "/churnwise"
-    key = hashlib.sha1(os.path.abspath(input_dir).encode("utf-8")).hexdigest()[:16]
+    # The configured folder itself stays the same from one application to the next.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    root = spark.conf.get(WORKSPACE_CONF, None) or shared.rstrip("/") + "/churnwise"
+    path = spark._jvm.org.apache.hadoop.fs.Path(input_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    key = hashlib.sha1(files.makeQualified(path).toString().encode("utf-8")).hexdigest()[:16]
     return f"{root.rstrip('/')}/{key}"
 
 

@@ -30,6 +30,17 @@ def format_money(value: ColumnOrName, symbol: str = "£") -> Column:
 
 
 def format_percent(share: ColumnOrName) -> Column:
-    """100 x share (a double product) with one decimal and a percent sign."""
-    pct = _half_even(_col(share).cast("double") * 100.0, 1)
-    return F.concat(pct.cast("decimal(38,1)").cast("string"), F.lit("%"))
+    """100 x share (a double product) with one decimal and a percent sign.
+
+    Up to 100%, the double is scaled by a power of two to a whole number, which loses
+    nothing, and rounded half to even in whole numbers.
+    """
+    value = _col(share).cast("double") * 100.0
+    scale = 1 << 56
+    whole = F.abs(F.when(F.abs(value) <= 100, value) * float(scale)).cast("bigint")
+    tenths = (whole % scale) * 10
+    kept, rest = F.shiftright(tenths, 56), tenths % scale
+    up = (rest > scale // 2) | ((rest == scale // 2) & (kept % 2 == 1))
+    exact = (F.shiftright(whole, 56) * 10 + kept + up.cast("int")) * F.signum(value).cast("int")
+    pct = F.coalesce((exact / 10).cast("decimal(38,1)"), _half_even(value, 1).cast("decimal(38,1)"))
+    return F.concat(pct.cast("string"), F.lit("%"))

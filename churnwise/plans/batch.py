@@ -230,7 +230,7 @@ def parsed_extract(spark: SparkSession, input_dir: str) -> DataFrame:
     parsed = csv_extract.parse_extract(read_input(spark, input_dir, "csv_extract"))
     path = config.scratch_path(spark, input_dir, "extract_parsed")
     parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(parsed.schema).parquet(path)
     counts = {r["outcome"]: r["n"] for r in stored.groupBy("outcome").count().withColumnRenamed("count", "n").collect()}
     log.info("extract lines: %s", counts)
     return stored

@@ -24,7 +24,8 @@ def _stream_dir(spark: SparkSession, input_dir: str, name: str) -> str:
 
 def _feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """The live feed of the input folder as a stream."""
-    return live.live_stream(spark, input_dir, file_glob="live_lines.parquet")
+    # A pattern matches the table whether it is one file or a folder of files.
+    return live.live_stream(spark, f"{input_dir}/live_lines.parque[t]")
 
 
 def live_ingest(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from churnwise.sources.tables import INVOICE_LINE_SCHEMA
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
 # One field followed by its comma: a double-quoted field (doubled quotes inside)
-# or a run of characters with no comma or quote.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,"]*),'
+# or a run of characters with no comma or quote. Possessive repeats keep long fields off the stack.
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*),'
 
 DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
@@ -40,7 +40,7 @@ def decoded_line(raw: Column, encoding: str = "ISO-8859-1") -> Column:
 
 def _unquote_field(field: Column) -> Column:
     """A field's text: quotes around a quoted field removed, doubled quotes made single."""
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 

@@ -56,16 +56,9 @@ def ingest_audit(live: DataFrame) -> DataFrame:
 # Structured Streaming -----------------------------------------------------------------------
 
 
-def live_stream(spark, source_dir: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The live feed as a stream of Parquet files with the declared live schema.
-
-    ``file_glob`` limits the files taken from ``source_dir`` (for example a
-    single table file among others).
-    """
+def live_stream(spark, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The live feed as a stream of Parquet files with the declared live schema."""
     reader = spark.readStream.schema(LIVE_LINE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -162,6 +155,9 @@ class ChangeLog:
         if log is None:
             return
         last = log.agg(F.max("batch")).first()[0]
+        snaps = self._try_read(spark, self.snapshots)
+        if snaps is not None and snaps.agg(F.max("at")).first()[0] == last:
+            return  # no batch since; writing would replace the files that ``merged`` reads
         merged.write.mode("overwrite").parquet(f"{self.snapshots}/at={last}")
 
 
