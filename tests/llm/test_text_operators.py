@@ -163,7 +163,7 @@ def test_mix_meets_targets(spark, documents, nothing):
 def test_secrets_by_form_and_by_model(spark, documents, nothing):
     # All credentials here are made up for the test.
     texts = [
-        "x password = hunter2x, API_KEY:\"abcdef\" token=abc", "é AKIA" + "Q" * 16 + " " + "0f" * 12, "password=x:secret=abcdefg", "", None,
+        "x password = hunter2x, API_KEY:\"abcdef\" token=abc", "é AKIA" + "Q" * 16 + " " + "0f" * 12, "password=token:abcdefg", "", None,
         "see aGVsbG8gd29ybGQgMTIzNDU2Nzg5MGFiY2Q here", "abteilung_und_verwaltung_der_stadt",
     ]
     samples = secret_scan.random_samples(spark, 400)
