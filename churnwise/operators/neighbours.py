@@ -7,13 +7,14 @@ candidates (an equi-join on rank offsets, so every point gets the same bounded
 number of candidates, however clustered the data). The k closest candidates
 are the approximate answer.
 
-The exact search then uses the k-th candidate distance ``r`` as a radius that is
-sure to contain the true k nearest points. Projection onto a unit vector never
-increases distances, so a true neighbour must lie within ``r`` of the point in
-every projection. Points are bucketed by their first projection; each point
-visits only the buckets its radius overlaps (an equi-join on bucket), the other
-projections prune further, and the survivors' exact distances give the exact k
-nearest. Ties in distance go to the smaller id.
+The exact search packs distinct vectors into cells of similar size by repeated
+quantile cuts, each along the coordinate in which a cell spreads most. The k-th
+closest vector of a point's own cell, or the k-th candidate if that is closer,
+gives a radius that is sure to contain the true k nearest points. A point then
+descends only into cells whose bounding box its radius
+reaches, and exact distances decide inside them. The number of cells grows with
+the points, so a point meets a shrinking share of all others as the data grows.
+Ties in distance go to the smaller id.
 """
 
 from __future__ import annotations
@@ -26,6 +27,12 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.ranking import global_row_number
 
+#: Distinct vectors that a cell holds about, and the parts that a cell is cut into.
+CELL_POINTS = 64
+FANOUT = 4
+#: Tables of cells with at most this many rows (a few megabytes) are sent to every executor.
+MOST_BROADCAST_CELLS = 20_000
+
 
 def _dot(vec: Column, direction: list[float]) -> Column:
     d = F.array(*[F.lit(float(x)) for x in direction])
@@ -98,7 +105,7 @@ def approximate_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str
     return _rename(_top_k(_with_distances(cands, proj), k))
 
 
-def _distinct_targets(proj: DataFrame, k: int, directions: list[list[float]], width: float) -> DataFrame:
+def _distinct_targets(proj: DataFrame, k: int) -> DataFrame:
     """Distinct vectors with the ids of their first k + 1 copies (smallest ids) and their copy count.
 
     Rows are ranked by (vector, id); a row is among its vector's first k + 1
@@ -113,38 +120,69 @@ def _distinct_targets(proj: DataFrame, k: int, directions: list[list[float]], wi
     )
     copies = proj.groupBy("_vec").agg(F.count(F.lit(1)).alias("_copies"))
     targets = heads.groupBy("_vec").agg(F.collect_list("_id").alias("_ids")).join(copies, "_vec")
-    cproj = F.array(*[_dot(F.col("_vec"), d) for d in directions])
-    return targets.select(
-        F.col("_vec").alias("_cvec"), "_ids", "_copies", cproj.alias("_cproj"),
-        F.floor(cproj[0] / width).cast("bigint").alias("_bucket"),
-    )
+    return targets.withColumnRenamed("_vec", "_cvec")
 
 
-def _band(proj: DataFrame, seeds: DataFrame, targets: DataFrame, width: float) -> DataFrame:
-    """Distinct target vectors within each seed's ``_radius`` (closed), with their distance.
+def _small(table: DataFrame, rows: int) -> DataFrame:
+    """``table`` marked for broadcast if it is known to have few rows."""
+    return F.broadcast(table) if rows <= MOST_BROADCAST_CELLS else table
 
-    ``seeds`` holds ``_id``, ``_vec``, ``_proj``, ``_radius`` and any extra key
-    columns. Projections never increase distances, so a target within the radius
-    lies within it in every projection: seeds visit only the buckets of the first
-    projection that their radius overlaps (an equi-join), the other projections
-    prune, and exact distances decide.
-    """
-    p0 = F.col("_proj")[0]
-    span = proj.agg(F.min(p0).alias("lo"), F.max(p0).alias("hi")).first()
-    first_bucket, last_bucket = math.floor(span["lo"] / width), math.floor(span["hi"] / width)
-    # Only buckets that can hold points are visited, however large a radius is.
-    lo = F.greatest(F.floor((p0 - F.col("_radius")) / width), F.lit(first_bucket)).cast("bigint")
-    hi = F.least(F.floor((p0 + F.col("_radius")) / width), F.lit(last_bucket)).cast("bigint")
-    probes = seeds.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
-    within = probes.join(targets, "_bucket").drop("_bucket")
-    prune = F.forall(F.zip_with("_proj", "_cproj", lambda a, b: F.abs(a - b)), lambda d: d <= F.col("_radius"))
-    near = within.where(prune).withColumn("_dist", _distance(F.col("_vec"), F.col("_cvec")))
-    return near.where(F.col("_dist") <= F.col("_radius")).drop("_vec", "_proj", "_cvec", "_cproj")
 
+def pack_cells(targets: DataFrame, dim: int, leaf: int = CELL_POINTS) -> tuple[DataFrame, int]:
+    """``targets`` with ``_cell``, the number of their cell, and the depth of the tree of cells.
+
+    A cell's number is its parent's times ``FANOUT`` plus its place, so the cells
+    above one follow from its number.
+    """
+    targets = targets.withColumn("_cell", F.lit(0).cast("bigint")).checkpoint(eager=True)
+    depth = max(0, math.ceil(math.log(max(targets.count(), 1) / leaf, FANOUT)))
+    shares = [i / FANOUT for i in range(1, FANOUT)]
+    for level in range(depth):
+        # The middle of the points decides, so that few outliers or rare flags don't use up the cuts.
+        cuts = [F.percentile_approx(F.col("_cvec")[j], shares, 1000) for j in range(dim)]
+        axes = [
+            F.struct((cuts[j][FANOUT - 2] - cuts[j][0]).alias("middle"), F.stddev_pop(F.col("_cvec")[j]).alias("spread"),
+                     F.lit(j).alias("axis"), F.min(F.col("_cvec")[j]).alias("low"),
+                     F.max(F.col("_cvec")[j]).alias("high"), cuts[j].alias("cuts"))
+            for j in range(dim)
+        ]
+        widest = targets.groupBy("_cell").agg(F.array_max(F.array(*axes)).alias("_w"))
+        # Where most points share the highest value, the cut falls just below it.
+        below = F.filter("_w.cuts", lambda cut: cut < F.col("_w.high"))
+        below = F.when(F.size(below) > 0, below).otherwise(F.array("_w.low"))
+        splits = _small(widest.select("_cell", F.col("_w.axis").alias("_axis"), below.alias("_cuts")), FANOUT**level)
+        place = F.size(F.filter("_cuts", lambda cut: cut < F.get("_cvec", F.col("_axis"))))
+        targets = targets.join(splits, "_cell").withColumn("_cell", F.col("_cell") * FANOUT + place)
+        targets = targets.drop("_axis", "_cuts").checkpoint(eager=True)
+    return targets, depth
+
+
+def _within_radius(seeds: DataFrame, cells: DataFrame, depth: int, dim: int) -> DataFrame:
+    """Distinct target vectors within each seed's ``_radius`` (closed), with their distance.
 
-def _bucket_width(radii: DataFrame) -> float:
-    width = radii.agg(F.percentile_approx("_radius", 0.5).alias("w")).first()["w"]
-    return float(width) if width and width > 0 else 1.0
+    ``seeds`` holds ``_id``, ``_vec``, ``_radius`` and any extra key columns.
+    """
+    near = candidate_pairs(seeds, cells, depth, dim).withColumn("_dist", _distance(F.col("_vec"), F.col("_cvec")))
+    return near.where(F.col("_dist") <= F.col("_radius")).drop("_vec", "_cvec")
+
+
+def candidate_pairs(seeds: DataFrame, cells: DataFrame, depth: int, dim: int) -> DataFrame:
+    """Every seed with all vectors of the cells that its radius reaches."""
+    edges = [f(F.col("_cvec")[j]).alias(f"{n}{j}") for j in range(dim) for n, f in (("_lo", F.min), ("_hi", F.max))]
+    boxes = cells.groupBy("_cell").agg(*edges).checkpoint(eager=True)
+    merged = [f(f"{n}{j}").alias(f"{n}{j}") for j in range(dim) for n, f in (("_lo", F.min), ("_hi", F.max))]
+    seeds = seeds.withColumn("_cell", F.lit(0).cast("bigint"))
+    gap = sum(
+        (F.pow(F.greatest(F.col(f"_lo{j}") - F.col("_vec")[j], F.col("_vec")[j] - F.col(f"_hi{j}"), F.lit(0.0)), 2)
+         for j in range(dim)), F.lit(0.0),
+    )
+    for level in range(1, depth + 1):
+        child = F.floor(F.col("_cell") / FANOUT ** (depth - level)).cast("bigint")
+        children = boxes.groupBy(child.alias("_child")).agg(*merged)
+        children = children.withColumn("_cell", F.floor(F.col("_child") / FANOUT).cast("bigint"))
+        reached = seeds.join(_small(children, FANOUT**level), "_cell").where(gap <= F.col("_radius") * F.col("_radius"))
+        seeds = reached.select(*[c for c in seeds.columns if c != "_cell"], F.col("_child").alias("_cell"))
+    return seeds.join(cells, "_cell").drop("_cell")
 
 
 def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vector",
@@ -164,18 +202,23 @@ def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vec
     # A point with fewer than k candidates has fewer than k other points at all
     # (the rank window covers every point then), so its candidates are complete.
     radius = radius.where(F.col("_found") >= k)
-    width = _bucket_width(radius)
+    cells, depth = pack_cells(_distinct_targets(proj, k), dim)
+    home = proj.join(cells.select(F.col("_cvec").alias("_vec"), "_cell"), "_vec").join(cells.select("_cell", "_cvec"), "_cell")
+    home = home.where(F.col("_vec") != F.col("_cvec")).groupBy("_id").agg(
+        F.get(F.sort_array(F.collect_list(_distance(F.col("_vec"), F.col("_cvec")))), F.lit(k - 1)).alias("_near")
+    )
+    radius = radius.join(home, "_id", "left").withColumn("_radius", F.least("_radius", "_near"))
     # A little slack keeps points exactly on the radius despite rounding in the projections.
     radius = radius.withColumn("_radius", F.col("_radius") * (1 + 1e-9) + 1e-12)
-    seeds = proj.join(radius, "_id").select("_id", "_vec", "_proj", "_radius")
-    near = _band(proj, seeds, _distinct_targets(proj, k, dirs, width), width)
+    seeds = proj.join(radius, "_id").select("_id", "_vec", "_radius")
+    near = _within_radius(seeds, cells, depth, dim)
     found = near.select("_id", F.explode("_ids").alias("_cand"), "_dist").where(F.col("_id") != F.col("_cand"))
     pairs = found.unionByName(cands.select("_id", "_cand", "_dist")).distinct()
     return _rename(_top_k(pairs, k))
 
 
 def certify_neighbours(points: DataFrame, pairs: DataFrame, bound: int, k: int, id_col: str = "id",
-                       vec_col: str = "vector", directions: int = 4, seed: int = 42) -> DataFrame:
+                       vec_col: str = "vector") -> DataFrame:
     """Check proposed neighbours against a rank bound, replacing the ones that fail.
 
     ``pairs`` holds ``id``, ``neighbour_id`` and ``rank`` (1 to k): a proposed
@@ -187,16 +230,14 @@ def certify_neighbours(points: DataFrame, pairs: DataFrame, bound: int, k: int,
     ``neighbour_id`` and ``certified``.
     """
     dim = len(points.select(vec_col).first()[0])
-    dirs = _directions(dim, directions, seed)
-    proj = _projected(points, id_col, vec_col, dirs).checkpoint(eager=True)
+    proj = points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec")).checkpoint(eager=True)
     vectors = proj.select(F.col("_id").alias("neighbour_id"), F.col("_vec").alias("_nvec"))
     asked = pairs.select(F.col(id_col).alias("_id"), "neighbour_id", F.col("rank").alias("_rank")).join(
         vectors, "neighbour_id"
     ).join(proj, "_id").withColumn("_d", _distance(F.col("_vec"), F.col("_nvec")))
-    seeds = asked.select("_id", "_rank", "neighbour_id", "_vec", "_proj", "_d",
+    seeds = asked.select("_id", "_rank", "neighbour_id", "_vec", "_d",
                          (F.col("_d") * (1 + 1e-9) + 1e-12).alias("_radius"))
-    width = _bucket_width(seeds)
-    near = _band(proj, seeds, _distinct_targets(proj, max(k, 1), dirs, width), width)
+    near = _within_radius(seeds, *pack_cells(_distinct_targets(proj, max(k, 1)), dim), dim)
     # Points strictly closer than the proposal, the point itself excluded.
     closer = near.groupBy("_id", "_rank").agg(
         F.sum(F.when(F.col("_dist") < F.col("_d"), F.col("_copies")).otherwise(0)).alias("_closer")

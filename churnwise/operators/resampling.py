@@ -74,7 +74,7 @@ def smote(train: DataFrame, k: int = config.SMOTE_K, seed: int = config.SEED, ap
     if approximate:
         used = draws.select("id", F.col("_nb_rank").alias("rank")).distinct()
         proposals = nn.join(used, ["id", "rank"])
-        nn = certify_neighbours(minor, proposals, approximate_bound, k, "id", "vector", seed=seed)
+        nn = certify_neighbours(minor, proposals, approximate_bound, k, "id", "vector")
     chosen = draws.join(nn.select("id", F.col("rank").alias("_nb_rank"), "neighbour_id"), ["id", "_nb_rank"])
     partner = minor.select(F.col("id").alias("neighbour_id"), F.col("vector").alias("_y"))
     synth = chosen.join(partner, "neighbour_id").select(
