@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise import config
+from churnwise.config import checkpoint_dir
 from churnwise.functions.rules import elapsed_days, is_return, is_sale, line_revenue, season, ts_literal
 
 FEATURE_COLUMNS = [
@@ -205,7 +206,9 @@ def customer_features(
       customers here, else 'Other';
     * ``churned`` - 0 when the customer bought inside the label window, else 1.
     """
-    core = customer_feature_core(lines, cutoff, label_start, label_end, return_until)
+    checkpoint_dir(lines.sparkSession)
+    # The country groups need all customers first, so the features are stored in between.
+    core = customer_feature_core(lines, cutoff, label_start, label_end, return_until).checkpoint(eager=True)
     return assign_country_groups(core, top)
 
 

@@ -38,11 +38,15 @@ def cohort_counts(sales: DataFrame) -> DataFrame:
 def cohort_counts_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Cohort activity with HyperLogLog distinct counts (relative error about ``rsd``).
 
-    Cohorts are exact; each (cohort, age) cell counts customers with a sketch
-    that combines map-side, so a cell's state stays a few kilobytes however many
-    customers it holds and no cell's customers meet in one task.
+    A customer's first month comes from one aggregation; each (cohort, age) cell
+    then counts customers with a sketch straight from the lines. Sketches combine
+    map-side, so a cell's state stays a few kilobytes however many customers it
+    holds and no cell's customers meet in one task.
     """
-    agg = customer_months(sales).groupBy("cohort_month", "age").agg(
+    months = sales.select("customer_id", month_start("invoice_date").alias("month"))
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    aged = months.join(first, "customer_id").withColumn("age", month_index("cohort_month", "month"))
+    agg = aged.groupBy("cohort_month", "age").agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers")
     )
     return agg.select("cohort_month", "age", F.greatest(F.col("customers"), F.lit(1)).cast("bigint").alias("customers"))
