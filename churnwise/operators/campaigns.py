@@ -25,8 +25,6 @@ from churnwise.operators.ranking import global_row_number, running_sums, top_k
 P = "churn_probability"
 RAR = "revenue_at_risk"
 
-MAX_BROADCAST_SCENARIOS = 100_000
-
 
 def score_frame(features: DataFrame, probability: Column | str) -> DataFrame:
     """Scored customers: key features, the probability, revenue at risk and campaign segment."""
@@ -78,11 +76,13 @@ def segment_risk(scored: DataFrame) -> DataFrame:
     )
 
 
+def _probability_bin(bins: int) -> Column:
+    return F.least(F.floor(probability_decimal(P) * bins) + 1, F.lit(bins)).cast("int")
+
+
 def probability_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
     """Customers per equal-width probability bin on [0, 1]; p = 1 falls in the last bin."""
-    p = probability_decimal(P)
-    b = F.least(F.floor(p * bins) + 1, F.lit(bins)).cast("int")
-    counts = scored.where(F.col(P).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("customers"))
+    counts = scored.where(F.col(P).isNotNull()).groupBy(_probability_bin(bins).alias("bin")).agg(F.count(F.lit(1)).alias("customers"))
     return counts.select(
         "bin",
         ((F.col("bin") - 1).cast("double") / bins).alias("lower"),
@@ -123,7 +123,15 @@ def retention_target_list(scored: DataFrame) -> DataFrame:
 
 def campaign_roi(scored: DataFrame, scenarios: DataFrame, threshold: float = config.HIGH_RISK,
                  default_count: int = 100) -> DataFrame:
-    """Revenue saved, spend, net and ROI of contacting the top-n customers, per scenario.
+    """Revenue saved, spend, net and ROI of contacting the top-n customers, per scenario."""
+    return campaign_outcomes(scored, scenarios, threshold, default_count).select(
+        "scenario_id", "n", "revenue_saved", "spend", "net", "roi_pct"
+    )
+
+
+def campaign_outcomes(scored: DataFrame, scenarios: DataFrame, threshold: float = config.HIGH_RISK,
+                      default_count: int = 100) -> DataFrame:
+    """What ``campaign_roi`` returns, with the contacted customers' revenue at risk and mean probability.
 
     Customers are ranked by revenue at risk (ties by id) and their running sum of
     revenue at risk is computed once; each scenario then looks up the running sum
@@ -134,17 +142,12 @@ def campaign_roi(scored: DataFrame, scenarios: DataFrame, threshold: float = con
     stats = scored.agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col(P) > threshold).alias("high")
     ).first()
-    scenario_count = scenarios.count()
     customers, high = int(stats["customers"]), int(stats["high"])
     n = F.least(F.coalesce(F.col("target_count"), F.lit(min(default_count, high))), F.lit(customers))
     plan = scenarios.select("scenario_id", "cost_per_customer", "success_rate", F.greatest(n, F.lit(0)).cast("bigint").alias("n"))
-    ranked = running_sums(scored.select("customer_id", RAR), [F.desc(RAR), F.asc("customer_id")],
-                          {"_cum": RAR}, row_number="_rank")
-    # Scenarios are a small request table; broadcast it only when its size says so.
-    lookups = plan.select("scenario_id", "n")
-    if scenario_count <= MAX_BROADCAST_SCENARIOS:
-        lookups = F.broadcast(lookups)
-    at_n = ranked.join(lookups, ranked["_rank"] == F.col("n")).select("scenario_id", "_cum")
+    ranked = running_sums(scored.select("customer_id", RAR, P), [F.desc(RAR), F.asc("customer_id")],
+                          {"_cum": RAR, "_cum_p": P}, row_number="_rank")
+    at_n = ranked.join(plan.select("scenario_id", "n"), F.col("_rank") == F.col("n")).select("scenario_id", "_cum", "_cum_p")
     out = plan.join(at_n, "scenario_id", "left")
     saved = F.col("success_rate") * F.coalesce(F.col("_cum"), F.lit(0.0))
     spend = F.col("n").cast("double") * F.col("cost_per_customer").cast("double")
@@ -154,6 +157,48 @@ def campaign_roi(scored: DataFrame, scenarios: DataFrame, threshold: float = con
         spend.alias("spend"),
         (saved - spend).alias("net"),
         F.when(spend > 0, 100.0 * (saved - spend) / spend).otherwise(F.lit(0.0)).alias("roi_pct"),
+        F.coalesce("_cum", F.lit(0.0)).alias(RAR),
+        (F.col("_cum_p") / F.col("n")).alias("mean_probability"),
+    )
+
+
+def retention_report(scored: DataFrame, scenarios: DataFrame, threshold: float = config.HIGH_RISK,
+                     bins: int = 30, k: int = 20) -> DataFrame:
+    """Headline figures of a scored table, one row per group of customers.
+
+    ``section`` and ``item`` name the group: 'total' (all, high risk), 'segment',
+    'probability' (bins), 'priority' (the ``k`` customers with the most revenue
+    at risk, one each) and 'scenario' (whom a campaign contacts, with what it
+    returns). Columns that a section doesn't have are NULL.
+    """
+    figures = [
+        F.count(F.lit(1)).alias("customers"), F.avg(P).alias("mean_probability"),
+        F.coalesce(F.sum(RAR), F.lit(0.0)).alias(RAR),
+    ]
+
+    def section(name: str, item: Column | str, groups: DataFrame) -> DataFrame:
+        item = F.col(item) if isinstance(item, str) else item
+        return groups.withColumns({"section": F.lit(name), "item": item.cast("string")})
+
+    first = priority_list(scored, k).withColumns({"customers": F.lit(1), "mean_probability": F.col(P)})
+    binned = scored.where(F.col(P).isNotNull()).groupBy(_probability_bin(bins).alias("bin"))
+    sections = [
+        section("total", F.lit("all"), scored.agg(*figures)),
+        section("total", F.lit("high risk"), scored.where(F.col(P) > threshold).agg(*figures)),
+        section("segment", "segment", scored.groupBy("segment").agg(*figures)),
+        section("probability", "bin", binned.agg(*figures)),
+        section("priority", "rank", first),
+        section("scenario", "scenario_id", campaign_outcomes(scored, scenarios, threshold).withColumnRenamed("n", "customers")),
+    ]
+    report = sections[0]
+    for part in sections[1:]:
+        report = report.unionByName(part, allowMissingColumns=True)
+    everyone = scored.count()
+    share = F.coalesce(F.try_divide(F.col("customers").cast("double"), F.lit(float(everyone))), F.lit(0.0))
+    return report.select(
+        "section", "item", F.col("customers").cast("bigint").alias("customers"), share.alias("customer_share"),
+        "mean_probability", RAR, "customer_id", "monetary", "frequency", "recency", "return_rate",
+        "revenue_saved", "spend", "net", "roi_pct",
     )
 
 

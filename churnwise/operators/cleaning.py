@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.rules import is_return, is_sale, line_revenue, return_value, ts_literal
+from churnwise.functions.rules import elapsed_days, is_return, is_sale, line_revenue, return_value, ts_literal
 
 LINE_COLUMNS = [
     "invoice_no", "stock_code", "description", "quantity",
@@ -35,6 +35,30 @@ def extract_returns(lines: DataFrame) -> DataFrame:
     )
 
 
+def match_returns(lines: DataFrame) -> DataFrame:
+    """Each return line with the purchase behind it: the customer's latest one of the same product until then.
+
+    Purchases at the same time go by the smaller invoice number. Sales and returns
+    of a customer and product are laid out in time order, where every return looks
+    back to the last sale; equal sales count once, so repeats add no work. Returns
+    without a purchase, or without a product code, have NULLs.
+    """
+    key = ["customer_id", "stock_code"]
+    sales = clean_sales(lines).groupBy(*key, "invoice_date").agg(F.min("invoice_no").alias("invoice_no"))
+    bought = F.struct(F.col("invoice_no").alias("no"), F.col("invoice_date").alias("date"))
+    events = extract_returns(lines).withColumn("is_return", F.lit(1)).unionByName(
+        sales.where("stock_code is not null").select("*", bought.alias("bought"), F.lit(0).alias("is_return")),
+        allowMissingColumns=True,
+    )
+    so_far = Window.partitionBy(*key).orderBy("invoice_date", "is_return").rowsBetween(Window.unboundedPreceding, 0)
+    matched = events.withColumn("bought", F.last("bought", ignorenulls=True).over(so_far)).where("is_return = 1")
+    return matched.select(
+        "invoice_no", "customer_id", "stock_code", "quantity", "invoice_date", "return_value",
+        F.col("bought.no").alias("purchase_invoice_no"), F.col("bought.date").alias("purchase_date"),
+        elapsed_days("bought.date", "invoice_date").alias("days_to_return"),
+    )
+
+
 def stage_transactions(lines: DataFrame) -> DataFrame:
     """The warehouse staging view of sales.
 

@@ -13,42 +13,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _long(df: DataFrame, vector: str, population: str) -> DataFrame:
-    return df.select(F.posexplode(vector).alias("_j", "_x")).withColumn("_pop", F.lit(population))
+def _binned(rows: DataFrame, vector: str, edges: DataFrame) -> DataFrame:
+    """Per feature position and bin: rows and the sum of values. A value's bin is the number of edges below it."""
+    values = rows.select(F.posexplode(vector).alias("_j", "_x")).join(F.broadcast(edges), "_j")
+    place = F.size(F.filter("_edges", lambda edge: edge < F.col("_x")))
+    return values.groupBy("_j", place.alias("_bin")).agg(F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_sum"))
 
 
-def population_stability(reference: DataFrame, current: DataFrame, names: list[str], vector: str = "features",
-                         bins: int = 10, accuracy: int = 10000, floor: float = 1e-4) -> DataFrame:
-    """Per feature: the means of both populations, the PSI and a drift level.
+def profile(rows: DataFrame, vector: str = "features", bins: int = 10, accuracy: int = 10000) -> list[dict]:
+    """What to remember of a model's training rows: per feature its quantile edges, bin shares and mean.
 
-    Bin edges are the reference's approximate quantiles (one ``percentile_approx``
-    per feature, so at most ``bins - 1`` edges per feature reach the broadcast);
-    a value's bin is the number of edges below it. Empty bins count as a share of
-    ``floor`` so the logarithm stays finite.
+    The result has one small entry per feature, however many rows there are.
     """
     fractions = [i / bins for i in range(1, bins)]
-    ref_long = _long(reference, vector, "reference")
-    cur_long = _long(current, vector, "current")
-    edges = ref_long.groupBy("_j").agg(F.percentile_approx("_x", fractions, accuracy).alias("_edges"))
-    rows = ref_long.unionByName(cur_long).join(F.broadcast(edges), "_j")
-    binned = rows.withColumn("_bin", F.size(F.filter("_edges", lambda e: e < F.col("_x"))))
-    counts = binned.groupBy("_j", "_bin").agg(
-        F.count_if(F.col("_pop") == "reference").alias("_ref"), F.count_if(F.col("_pop") == "current").alias("_cur")
-    )
-    totals = binned.groupBy("_j").agg(
-        F.count_if(F.col("_pop") == "reference").alias("_ref_n"), F.count_if(F.col("_pop") == "current").alias("_cur_n"),
-        F.avg(F.when(F.col("_pop") == "reference", F.col("_x"))).alias("reference_mean"),
-        F.avg(F.when(F.col("_pop") == "current", F.col("_x"))).alias("current_mean"),
+    values = rows.select(F.posexplode(vector).alias("_j", "_x"))
+    edges = values.groupBy("_j").agg(F.percentile_approx("_x", fractions, accuracy).alias("_edges"))
+    found = {r["_j"]: {"edges": list(r["_edges"]), "counts": [0] * bins, "sum": 0.0} for r in edges.collect()}
+    known = rows.sparkSession.createDataFrame([(j, f["edges"]) for j, f in found.items()], "_j int, _edges array<double>")
+    for r in _binned(rows, vector, known).collect():
+        found[r["_j"]]["counts"][r["_bin"]] = r["_n"]
+        found[r["_j"]]["sum"] += r["_sum"]
+    total = {j: sum(f["counts"]) for j, f in found.items()}
+    return [
+        {"edges": f["edges"], "shares": [n / total[j] for n in f["counts"]], "mean": f["sum"] / total[j]}
+        for j, f in sorted(found.items())
+    ]
+
+
+def population_stability(reference: list[dict], current: DataFrame, names: list[str], vector: str = "features",
+                         floor: float = 1e-4) -> DataFrame:
+    """Per feature: the means of both populations, the PSI and a drift level.
+
+    ``reference`` is the ``profile`` of the training rows. Empty bins count as a
+    share of ``floor`` so the logarithm stays finite.
+    """
+    known = current.sparkSession.createDataFrame(
+        [(j, name, f["edges"], f["shares"], f["mean"]) for j, (name, f) in enumerate(zip(names, reference))],
+        "_j int, feature string, _edges array<double>, _shares array<double>, reference_mean double",
     )
-    shares = counts.join(totals, "_j").select(
-        "_j",
-        F.greatest(F.col("_ref") / F.col("_ref_n"), F.lit(floor)).alias("_p"),
-        F.greatest(F.col("_cur") / F.col("_cur_n"), F.lit(floor)).alias("_q"),
+    now = _binned(current, vector, known.select("_j", "_edges")).groupBy("_j").agg(
+        F.map_from_entries(F.collect_list(F.struct("_bin", "_n"))).alias("_counts"),
+        F.sum("_n").alias("_total"), (F.sum("_sum") / F.sum("_n")).alias("current_mean"),
     )
-    psi = shares.groupBy("_j").agg(F.sum((F.col("_q") - F.col("_p")) * F.log(F.col("_q") / F.col("_p"))).alias("psi"))
-    spark = reference.sparkSession
-    labels = spark.createDataFrame(list(enumerate(names)), "_j int, feature string")
+
+    def change(share, i):
+        p = F.greatest(share, F.lit(floor))
+        q = F.greatest(F.coalesce(F.try_element_at("_counts", i), F.lit(0)) / F.col("_total"), F.lit(floor))
+        return (q - p) * F.log(q / p)
+
+    psi = F.aggregate(F.transform("_shares", change), F.lit(0.0), lambda total, x: total + x)
     level = F.when(F.col("psi") < 0.1, "stable").when(F.col("psi") < 0.25, "moderate").otherwise("significant")
-    return totals.join(psi, "_j").join(F.broadcast(labels), "_j").select(
+    return now.join(F.broadcast(known), "_j").withColumn("psi", psi).select(
         "feature", "reference_mean", "current_mean", "psi", level.alias("drift")
     )

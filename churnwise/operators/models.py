@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import math
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -143,29 +145,42 @@ def cross_validate(rows: DataFrame, models: tuple[str, ...] = ("forest", "logist
 
 @dataclass
 class ModelBundle:
-    """The scoring bundle: forest, scaler and the ordered feature names and levels."""
+    """The scoring bundle: forest, scaler, ordered feature names and levels, and what it was trained on.
+
+    ``profile`` describes the training rows (see ``churnwise.operators.drift``);
+    ``forest_path`` is where a loaded bundle's forest is stored.
+    """
 
     forest: RandomForestRegressionModel
     scaler: Scaler
     names: list[str]
     levels: list[str]
+    profile: list[dict] | None = None
+    forest_path: str | None = None
 
     def save(self, path: str) -> None:
-        """Write the forest and a metadata table under ``path`` (any Hadoop file system)."""
+        """Store the bundle under ``path`` (any Hadoop file system) and make it the current one.
+
+        The forest gets a folder of its own. One row, written last, names that folder and
+        holds everything else, so a reader sees either the old bundle or the new one.
+        """
         spark = SparkSession.getActiveSession()
-        self.forest.write().overwrite().save(f"{path}/forest")
+        folder = f"forest-{uuid.uuid4().hex}"
+        self.forest.write().save(f"{path}/{folder}")
         meta = json.dumps({
             "names": self.names, "levels": self.levels,
-            "means": self.scaler.means, "scales": self.scaler.scales,
+            "means": self.scaler.means, "scales": self.scaler.scales, "profile": self.profile, "forest": folder,
         })
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+        saved = spark.createDataFrame([(time.time(), meta)], "saved_at double, meta string")
+        saved.coalesce(1).write.mode("append").parquet(f"{path}/bundles")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ModelBundle":
-        """Read a bundle written by ``save``."""
-        meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
-        forest = RandomForestRegressionModel.load(f"{path}/forest")
-        return ModelBundle(forest, Scaler(meta["means"], meta["scales"]), meta["names"], meta["levels"])
+        """Read the bundle that ``save`` stored last."""
+        meta = json.loads(spark.read.parquet(f"{path}/bundles").orderBy(F.desc("saved_at")).first()["meta"])
+        stored = f"{path}/{meta['forest']}"
+        return ModelBundle(RandomForestRegressionModel.load(stored), Scaler(meta["means"], meta["scales"]),
+                           meta["names"], meta["levels"], meta["profile"], stored)
 
     def score(self, matrix: DataFrame, out: str = "churn_probability") -> DataFrame:
         """Scale a feature matrix (``features`` column) and add the forest probability."""

@@ -49,6 +49,11 @@ def return_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.extract_returns(invoice_lines(spark, input_dir))
 
 
+def matched_returns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Return lines with the purchase behind each and the days in between."""
+    return cleaning.match_returns(invoice_lines(spark, input_dir))
+
+
 def return_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Units sold and returned and the return rate per customer, all history."""
     return features.return_rates(invoice_lines(spark, input_dir))

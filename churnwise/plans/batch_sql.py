@@ -24,6 +24,16 @@ FROM invoice_lines
 WHERE quantity < 0 AND customer_id IS NOT NULL
 """
 
+MATCHED_RETURNS_SQL = f"""
+SELECT r.invoice_no, r.customer_id, r.stock_code, r.quantity, r.invoice_date, r.return_value,
+       s.invoice_no AS purchase_invoice_no, s.invoice_date AS purchase_date,
+       CAST(FLOOR(EPOCH(r.invoice_date - s.invoice_date) / 86400) AS BIGINT) AS days_to_return
+FROM ({RETURN_LINES_SQL}) r
+ASOF LEFT JOIN (SELECT customer_id, stock_code, invoice_date, MIN(invoice_no) AS invoice_no
+                FROM ({SALES_SQL}) GROUP BY ALL) s
+  ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND r.invoice_date >= s.invoice_date
+"""
+
 
 def _return_rates_sql(until: str | None) -> str:
     window = f"AND invoice_date <= TIMESTAMP '{until}'" if until else ""

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,12 @@ def smote_oversample_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     return _smote_output(oversampled(spark, input_dir, prepare(spark, input_dir), approximate=True))
 
 
+def fit_bundle(prep: Prepared, rows: DataFrame) -> ModelBundle:
+    """The scoring bundle of a forest fitted on the (oversampled) ``rows``."""
+    training = prep.matrix.join(prep.train.select("customer_id"), "customer_id")
+    return ModelBundle(models.train_forest(rows), prep.scaler, prep.names, prep.levels, drift.profile(training))
+
+
 # Fitting and validation -------------------------------------------------------------------
 
 
@@ -127,9 +134,9 @@ def train_forest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit the churn forest on oversampled rows and report its holdout ROC-AUC."""
     prep = prepare(spark, input_dir)
     rows = oversampled(spark, input_dir, prep)
-    forest = models.train_forest(rows)
-    ModelBundle(forest, prep.scaler, prep.names, prep.levels).save(_path(spark, input_dir, "model_bundle"))
-    auc = models.auc_of(models.forest_probability(forest, prep.test))
+    bundle = fit_bundle(prep, rows)
+    bundle.save(_path(spark, input_dir, "model_bundle"))
+    auc = models.auc_of(models.forest_probability(bundle.forest, prep.test))
     return spark.createDataFrame(
         [(config.FOREST_TREES, config.FOREST_DEPTH, len(prep.names), int(rows.count()), auc)],
         "trees int, max_depth int, features int, train_rows bigint, holdout_roc_auc double",
@@ -180,19 +187,18 @@ def ensure_bundle(spark: SparkSession, input_dir: str) -> ModelBundle:
     except AnalysisException:  # no stored bundle yet: fit one
         log.info("no model bundle at %s; fitting one", path)
     prep = prepare(spark, input_dir)
-    forest = models.train_forest(oversampled(spark, input_dir, prep))
-    ModelBundle(forest, prep.scaler, prep.names, prep.levels).save(path)
+    fit_bundle(prep, oversampled(spark, input_dir, prep)).save(path)
     return ModelBundle.load(spark, path)
 
 
 def holdout_evaluation_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each holdout customer's label, forest probability, hard prediction and unscaled monetary value."""
-    # The bundle first: fitting one rewrites the stage tables that ``prepare`` returns.
     bundle = ensure_bundle(spark, input_dir)
     prep = prepare(spark, input_dir)
-    scored = models.forest_probability(bundle.forest, prep.test, "scaled", "prob")
-    monetary = prep.features.select("customer_id", "monetary")
-    return scored.join(monetary, "customer_id").select(
+    held_out = prep.features.join(prep.test.select("customer_id", "label"), "customer_id")
+    # The bundle's own levels and scaler: the forest knows no others.
+    scored = bundle.score(held_out.withColumn("features", preparation.feature_vector(bundle.levels)), "prob")
+    return scored.select(
         "customer_id", F.col("label").cast("int").alias("y_true"), "prob",
         F.when(F.col("prob") > 0.5, 1).otherwise(0).alias("predicted"), "monetary",
     )
@@ -200,9 +206,8 @@ def holdout_evaluation_frame(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def score_features(bundle: ModelBundle, features: DataFrame) -> DataFrame:
     """Scored customers from labelled features with a bundle (its own levels and scaler)."""
-    matrix = preparation.feature_matrix(features, bundle.levels)
-    probs = bundle.score(matrix).select("customer_id", "churn_probability")
-    return campaigns.score_frame(features.join(probs, "customer_id"), "churn_probability")
+    scored = bundle.score(features.withColumn("features", preparation.feature_vector(bundle.levels)), "_probability")
+    return campaigns.score_frame(scored, "_probability")
 
 
 SCORED_COLUMNS = [
@@ -218,6 +223,68 @@ def score_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     return write_and_reload(scored, _path(spark, input_dir, "scored_customers"))
 
 
+def _holdout_profit(prep: Prepared, scored: DataFrame) -> DataFrame:
+    """Campaign profit per threshold over scored test rows."""
+    return campaigns.threshold_profit(scored.join(prep.features.select("customer_id", "monetary"), "customer_id").select(
+        "customer_id", "monetary", F.col("probability").alias(campaigns.P),
+        expected_revenue_at_risk("monetary", "probability").alias(campaigns.RAR),
+    ))
+
+
+def holdout_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Both models on the customers held out of training, and the forest's profit at every threshold."""
+    prep = prepare(spark, input_dir)
+    rows = oversampled(spark, input_dir, prep)
+    sections = []
+    for kind in ("forest", "logistic"):
+        scored = write_and_reload(models.fit_and_score(kind, rows, prep.test), _scratch(spark, input_dir, f"holdout_{kind}"))
+        predicted = scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+        report = metrics.classification_report(predicted, "label", "predicted").withColumnsRenamed(
+            {"label": "item", "support": "customers"}
+        )
+        sections.append(report.select(F.lit(kind).alias("model"), F.lit("report").alias("section"), "*"))
+        if kind == "forest":
+            sweep = _holdout_profit(prep, scored).withColumn("item", F.format_number("threshold", 2)).drop("threshold")
+            sections.append(sweep.select(F.lit(kind).alias("model"), F.lit("threshold").alias("section"), "*"))
+    report = sections[0]
+    for section in sections[1:]:
+        report = report.unionByName(section, allowMissingColumns=True)
+    return report.select(
+        "model", "section", "item", "precision", "recall", "f1", "customers", "revenue_saved", "cost", "profit"
+    )
+
+
+def stored_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The scored customers that ``score_customers`` stored last, scoring them first if there are none."""
+    try:
+        return spark.read.parquet(_path(spark, input_dir, "scored_customers"))
+    except AnalysisException:  # nothing scored yet
+        return score_customers(spark, input_dir)
+
+
+def retention_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored scores at a glance: totals, segments, distribution, whom to call first and what campaigns return."""
+    return campaigns.retention_report(stored_scores(spark, input_dir), read_input(spark, input_dir, "campaign_scenarios"))
+
+
+def calibrated_revenue_at_risk(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Revenue at risk with probabilities corrected to the churn observed among held-out customers.
+
+    Training on balanced classes makes the forest overstate one class. An isotonic
+    regression on the test rows maps its scores to churn shares without changing their order.
+    """
+    scored = stored_scores(spark, input_dir).select("customer_id", "monetary", "churn_probability")
+    split = preparation.stratified_split(preparation.feature_matrix(stored_features(spark, input_dir)))
+    rows = write_and_reload(scored.join(split, "customer_id"), _scratch(spark, input_dir, "calibration_rows"))
+    isotonic = IsotonicRegression(
+        featuresCol="churn_probability", labelCol="label", predictionCol="calibrated_probability"
+    ).fit(rows.where("split = 'test'"))
+    return isotonic.transform(rows).select(
+        "customer_id", "split", "churn_probability", "calibrated_probability",
+        expected_revenue_at_risk("monetary", "calibrated_probability").alias("revenue_at_risk"),
+    )
+
+
 def train_churn_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """The whole modelling job; one row of validation figures per model."""
     prep = prepare(spark, input_dir)
@@ -226,13 +293,13 @@ def train_churn_model(spark: SparkSession, input_dir: str) -> DataFrame:
     after = reports.class_balance(rows.withColumn("churned", F.col("label"))).first()
     log.info("class balance before oversampling: %s; after: %s", before.asDict(), after.asDict())
 
-    forest = models.train_forest(rows)
+    bundle = fit_bundle(prep, rows)
     logistic = models.train_logistic(rows)
     cv = models.cross_validate(rows)
 
     results = []
     holdout = {
-        "forest": models.forest_probability(forest, prep.test),
+        "forest": models.forest_probability(bundle.forest, prep.test),
         "logistic": models.logistic_probability(logistic, prep.test),
     }
     for kind, scored in holdout.items():
@@ -242,16 +309,11 @@ def train_churn_model(spark: SparkSession, input_dir: str) -> DataFrame:
         std = (sum((a - mean) ** 2 for a in cv[kind]) / len(cv[kind])) ** 0.5
         results.append((kind, float(mean), float(std), roc, pr))
 
-    evaluation = holdout["forest"].join(prep.features.select("customer_id", "monetary"), "customer_id").select(
-        "customer_id", "monetary", F.col("probability").alias(campaigns.P),
-        expected_revenue_at_risk("monetary", "probability").alias(campaigns.RAR),
-    )
-    best = campaigns.best_thresholds(campaigns.threshold_profit(evaluation), 1).first()
+    best = campaigns.best_thresholds(_holdout_profit(prep, holdout["forest"]), 1).first()
     if best is not None:
         log.info("most profitable holdout threshold %.2f: %d customers, profit %.2f",
                  best["threshold"], best["customers"], best["profit"])
 
-    bundle = ModelBundle(forest, prep.scaler, prep.names, prep.levels)
     bundle.save(_path(spark, input_dir, "model_bundle"))
     scored = score_features(bundle, prep.features).select(*SCORED_COLUMNS)
     write_and_reload(scored, _path(spark, input_dir, "scored_customers"))
@@ -275,10 +337,10 @@ def what_if_scoring(spark: SparkSession, input_dir: str, home_country: str = "Un
 
 
 def model_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score with the bundle, save it, reload it in a new session and score again."""
-    bundle = ensure_bundle(spark, input_dir)
-    features = stored_features(spark, input_dir)
-    matrix = preparation.feature_matrix(features, bundle.levels)
+    """Fit a bundle and score with it, save it, reload it in a new session and score again."""
+    prep = prepare(spark, input_dir)
+    bundle = fit_bundle(prep, oversampled(spark, input_dir, prep))
+    matrix = preparation.feature_matrix(prep.features, bundle.levels)
     before = bundle.score(matrix, "prob_before").select("customer_id", "prob_before")
     before = write_and_reload(before, _scratch(spark, input_dir, "roundtrip_before"))
     path = _scratch(spark, input_dir, "roundtrip_bundle")
@@ -299,8 +361,7 @@ def attributions_of(spark: SparkSession, input_dir: str) -> DataFrame:
     bundle = ensure_bundle(spark, input_dir)
     features = stored_features(spark, input_dir)
     rows = bundle.scaler.transform(preparation.feature_matrix(features, bundle.levels)).select("customer_id", "scaled")
-    forest_path = _path(spark, input_dir, "model_bundle") + "/forest"
-    return explain.explain(spark, rows, forest_path, bundle.names)
+    return explain.explain(spark, rows, bundle.forest_path, bundle.names)
 
 
 def feature_attributions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -319,7 +380,5 @@ def feature_impact(spark: SparkSession, input_dir: str) -> DataFrame:
 def model_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Feature drift between the stored bundle's training rows and every customer scored now."""
     bundle = ensure_bundle(spark, input_dir)
-    prep = prepare(spark, input_dir)
-    training = prep.matrix.join(prep.train.select("customer_id"), "customer_id")
-    current = preparation.feature_matrix(prep.features, bundle.levels)
-    return drift.population_stability(training, current, bundle.names)
+    current = preparation.feature_matrix(stored_features(spark, input_dir), bundle.levels)
+    return drift.population_stability(bundle.profile, current, bundle.names)

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from churnwise.operators.drift import population_stability
+from churnwise.operators.drift import population_stability, profile
 
 
 def _brute_psi(ref, cur, bins=10, floor=1e-4):
@@ -26,7 +26,7 @@ def test_psi_matches_brute_force(spark):
     cur = np.column_stack([rng.normal(0, 1, 600), rng.normal(1, 1, 600)])
     ref_df = spark.createDataFrame([(r.tolist(),) for r in ref], "features array<double>")
     cur_df = spark.createDataFrame([(r.tolist(),) for r in cur], "features array<double>")
-    rows = {r["feature"]: r for r in population_stability(ref_df, cur_df, ["steady", "shifted"]).collect()}
+    rows = {r["feature"]: r for r in population_stability(profile(ref_df), cur_df, ["steady", "shifted"]).collect()}
     for j, name in enumerate(["steady", "shifted"]):
         assert rows[name]["psi"] == pytest.approx(_brute_psi(ref[:, j], cur[:, j]), abs=1e-9)
         assert rows[name]["reference_mean"] == pytest.approx(ref[:, j].mean())
@@ -35,5 +35,5 @@ def test_psi_matches_brute_force(spark):
 
 def test_identical_populations_do_not_drift(spark):
     df = spark.createDataFrame([([float(i % 17), 1.0],) for i in range(300)], "features array<double>")
-    rows = population_stability(df, df, ["a", "constant"]).collect()
+    rows = population_stability(profile(df), df, ["a", "constant"]).collect()
     assert all(r["psi"] == pytest.approx(0.0, abs=1e-12) and r["drift"] == "stable" for r in rows)

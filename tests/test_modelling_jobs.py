@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators import drift, preparation
+from churnwise.operators.models import ModelBundle
 from churnwise.plans import modelling
+from churnwise.sources.tables import read_input
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +58,65 @@ def test_attributions_add_up_through_the_jobs(spark, small_dir, workspace):
     assert gap.first()[0] < 1e-6
     impact = modelling.feature_impact(spark, small_dir).collect()
     assert [r["rank"] for r in impact] == list(range(1, len(impact) + 1))
+
+
+def test_a_damaged_save_shows_in_the_roundtrip(spark, small_dir, workspace, monkeypatch):
+    save = ModelBundle.save
+
+    def lossy(bundle, path):
+        scaler = preparation.Scaler([0.0] * len(bundle.scaler.means), bundle.scaler.scales)
+        save(ModelBundle(bundle.forest, scaler, bundle.names, bundle.levels), path)
+
+    monkeypatch.setattr(ModelBundle, "save", lossy)
+    assert modelling.model_roundtrip(spark, small_dir).where("prob_before != prob_after").count() > 0
+
+
+def test_drift_is_measured_against_the_rows_of_the_fit(spark, small_dir, workspace):
+    assert {r["drift"] for r in modelling.model_drift_report(spark, small_dir).collect()} <= {"stable", "moderate"}
+    bundle = modelling.ensure_bundle(spark, small_dir)
+    later = modelling.stored_features(spark, small_dir).withColumn("recency", F.col("recency") + 200)
+    rows = drift.population_stability(bundle.profile, preparation.feature_matrix(later, bundle.levels), bundle.names)
+    assert {r["feature"]: r["drift"] for r in rows.collect()}["recency"] == "significant"
+
+
+def test_retention_report_adds_up(spark, small_dir, workspace):
+    report = modelling.retention_report(spark, small_dir).collect()
+    scored = modelling.stored_scores(spark, small_dir)
+    parts = lambda section: [r for r in report if r["section"] == section]
+    everyone = next(r for r in parts("total") if r["item"] == "all")
+    assert everyone["customers"] == scored.count() and everyone["customer_share"] == 1.0
+    for section in ("segment", "probability"):
+        assert sum(r["customers"] for r in parts(section)) == everyone["customers"]
+        assert sum(r["revenue_at_risk"] for r in parts(section)) == pytest.approx(everyone["revenue_at_risk"])
+    ranked = sorted(scored.collect(), key=lambda r: (-r["revenue_at_risk"], r["customer_id"]))
+    first = sorted(parts("priority"), key=lambda r: int(r["item"]))
+    assert [r["customer_id"] for r in first] == [r["customer_id"] for r in ranked[:20]]
+    scenarios = {str(r["scenario_id"]): r for r in read_input(spark, small_dir, "campaign_scenarios").collect()}
+    assert len(parts("scenario")) == len(scenarios)
+    for r in parts("scenario"):
+        group = ranked[: r["customers"]]
+        assert r["revenue_at_risk"] == pytest.approx(sum(x["revenue_at_risk"] for x in group))
+        assert r["revenue_saved"] == pytest.approx(r["revenue_at_risk"] * scenarios[r["item"]]["success_rate"])
+        if group:
+            assert r["mean_probability"] == pytest.approx(sum(x["churn_probability"] for x in group) / len(group))
+        else:
+            assert r["mean_probability"] is None
+
+
+def test_holdout_report_laws(spark, small_dir, workspace):
+    rows = modelling.holdout_report(spark, small_dir).collect()
+    test = modelling.stratified_split(spark, small_dir).where("split = 'test'").groupBy("label").count().collect()
+    for model in ("forest", "logistic"):
+        support = {r["item"]: r["customers"] for r in rows if r["model"] == model and r["section"] == "report"}
+        assert {float(k): support[k] for k in ("0", "1") if support[k]} == {r["label"]: r["count"] for r in test}
+    sweep = sorted((r for r in rows if r["section"] == "threshold"), key=lambda r: r["item"])
+    assert sweep and all(a["customers"] >= b["customers"] for a, b in zip(sweep, sweep[1:]))
+    assert all(r["profit"] == pytest.approx(r["revenue_saved"] - 15 * r["customers"]) for r in sweep)
+
+
+def test_calibration_keeps_order_and_mean(spark, small_dir, workspace):
+    rows = sorted(modelling.calibrated_revenue_at_risk(spark, small_dir).collect(), key=lambda r: r["churn_probability"])
+    assert all(a["calibrated_probability"] <= b["calibrated_probability"] + 1e-12 for a, b in zip(rows, rows[1:]))
+    churned = {r["customer_id"]: r["churned"] for r in modelling.stored_features(spark, small_dir).collect()}
+    test = [r for r in rows if r["split"] == "test"]
+    assert sum(r["calibrated_probability"] for r in test) == pytest.approx(sum(churned[r["customer_id"]] for r in test))
