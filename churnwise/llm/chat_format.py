@@ -19,8 +19,11 @@ CHAT_TEMPLATE = """{% for message in messages %}<|im_start|>{{ message.role | he
 #: Strings that steer a model in one format or another. They never appear in formatted texts as such.
 CONTROLS = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "<<SYS>>", "<</SYS>>", "[INST]", "[/INST]"]
 
-# A control string whose first character may be followed by backslashes. Escaping adds one, unescaping takes one away.
-_CONTROL = re.compile("|".join(rf"(?<={re.escape(c[0])})(?P<_{i}>\\*)(?={re.escape(c[1:])})" for i, c in enumerate(CONTROLS)))
+# The first character of a control string, which backslashes may follow. Escaping adds one, unescaping takes one away.
+_CONTROL = re.compile("|".join(
+    rf"{re.escape(first)}\\*(?={'|'.join(re.escape(c[1:]) for c in CONTROLS if c[0] == first)})"
+    for first in sorted({c[0] for c in CONTROLS})
+))
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
 
 
@@ -31,7 +34,7 @@ def escape(text: str) -> str:
 
 def unescape(text: str) -> str:
     """Undoes ``escape``, whatever the text was."""
-    return _CONTROL.sub(lambda found: found[0][1:], text)
+    return _CONTROL.sub(lambda found: found[0][0] + found[0][2:], text)
 
 
 def header(role: str) -> str:
