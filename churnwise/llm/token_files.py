@@ -9,6 +9,7 @@ fetches the tables and then only the frames that it wants.
 from __future__ import annotations
 
 import struct
+import threading
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -35,6 +36,8 @@ NO_ID = -(2**63)
 
 # Words that an encoder remembers before it starts anew; about 200 MB.
 _REMEMBERED = 1_000_000
+# Seconds after which a process without work forgets them. Executors keep such processes, whose memory other stages need.
+_IDLE = 2.0
 
 
 class Encoder:
@@ -49,6 +52,7 @@ class Encoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.idle: threading.Timer | None = None
         self.by_word = False
         if self.tokenizer.pre_tokenizer and self.tokenizer.normalizer:
             self.by_word = all(
@@ -80,9 +84,24 @@ class Encoder:
             self.words[word] = self._word(word)
         ids = b"".join(map(self.words.__getitem__, words))
         if len(self.words) > _REMEMBERED:
-            self.words, self.pieces = {}, {}
+            self.forget()
         return ids
 
+    def forget(self) -> None:
+        self.words, self.pieces = {}, {}
+
+    def start(self) -> None:
+        """Keeps the remembered words for the work that begins."""
+        if self.idle:
+            self.idle.cancel()
+            self.idle.join()
+
+    def rest(self) -> None:
+        """Forgets the words unless more work comes soon."""
+        self.idle = threading.Timer(_IDLE, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
+
 
 _encoders: dict[str, Encoder] = {}
 
@@ -175,7 +194,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
                     yield doc_id, encoder.encode(text.as_buffer().to_pybytes() if text.is_valid else b"") + end
 
         path = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex}.zst"
-        n_documents, n_tokens = write_file(path, encoded())
+        encoder.start()
+        try:
+            n_documents, n_tokens = write_file(path, encoded())
+        finally:
+            encoder.rest()
         yield pa.record_batch({
             "part": pa.array([part], pa.int32()), "path": [path],
             "n_documents": pa.array([n_documents], pa.int64()), "n_tokens": pa.array([n_tokens], pa.int64()),
