@@ -36,6 +36,9 @@ MODERATE_RISK = 0.4
 CAMPAIGN_COST = 15.0
 CAMPAIGN_SUCCESS_RATE = 0.25
 
+# Month ends at which the churn forest is tested as if it had been in use then.
+BACKTEST_DATES = (dt.date(2011, 6, 30), dt.date(2011, 7, 31), dt.date(2011, 8, 31), dt.date(2011, 9, 30))
+
 # Modelling parameters.
 SEED = 42
 TEST_SHARE = 0.2

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import config
-from churnwise.operators import cleaning, features, incremental, marts, quality, reports
+from churnwise.operators import baskets, cleaning, features, incremental, marts, quality, reports
 from churnwise.sources import csv_extract, warehouse
 from churnwise.streaming import live
 from churnwise.sources.tables import read_input, write_and_reload
@@ -54,6 +54,11 @@ def matched_returns(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.match_returns(invoice_lines(spark, input_dir))
 
 
+def bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each product, the five products most often bought with it."""
+    return baskets.bought_together(cleaning.clean_sales(invoice_lines(spark, input_dir)))
+
+
 def return_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Units sold and returned and the return rate per customer, all history."""
     return features.return_rates(invoice_lines(spark, input_dir))

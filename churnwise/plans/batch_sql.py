@@ -24,6 +24,23 @@ FROM invoice_lines
 WHERE quantity < 0 AND customer_id IS NOT NULL
 """
 
+BOUGHT_TOGETHER_SQL = f"""
+WITH items AS (SELECT DISTINCT invoice_no, stock_code FROM ({SALES_SQL})),
+held AS (SELECT stock_code, COUNT(*) AS n FROM items GROUP BY stock_code),
+pairs AS (
+  SELECT a.stock_code, b.stock_code AS companion, COUNT(*) AS baskets
+  FROM items a JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY stock_code ORDER BY baskets DESC, companion) AS INTEGER) AS rank FROM pairs
+)
+SELECT r.stock_code, r.rank, r.companion, r.baskets, r.baskets / p.n AS share,
+       (r.baskets / p.n) / (c.n / (SELECT COUNT(DISTINCT invoice_no) FROM items)) AS lift
+FROM ranked r JOIN held p ON p.stock_code = r.stock_code JOIN held c ON c.stock_code = r.companion
+WHERE r.rank <= 5
+"""
+
 MATCHED_RETURNS_SQL = f"""
 SELECT r.invoice_no, r.customer_id, r.stock_code, r.quantity, r.invoice_date, r.return_value,
        s.invoice_no AS purchase_invoice_no, s.invoice_date AS purchase_date,

@@ -10,7 +10,9 @@ scoring bundle (forest, scaler, feature order) is stored in the workspace by
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from calendar import monthrange
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from churnwise import config
 from churnwise.functions.rules import expected_revenue_at_risk, risk_action, risk_tier
-from churnwise.operators import campaigns, drift, explain, metrics, models, preparation, reports, resampling
+from churnwise.operators import campaigns, drift, explain, features, metrics, models, preparation, reports, resampling
 from churnwise.operators.models import ModelBundle
 from churnwise.plans.batch import features_of
 from churnwise.sources.tables import read_input, write_and_reload
@@ -285,6 +287,58 @@ def calibrated_revenue_at_risk(spark: SparkSession, input_dir: str) -> DataFrame
     )
 
 
+def _month_end(day: dt.date, months: int) -> dt.date:
+    """The last day of the month that lies ``months`` after that of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return dt.date(year, month + 1, monthrange(year, month + 1)[1])
+
+
+def _known_at(spark: SparkSession, input_dir: str, day: dt.date) -> DataFrame:
+    """Features from the lines until ``day``, with churn over the three months after it (stored)."""
+    cutoff = dt.datetime.combine(day, dt.time())
+    label_end = dt.datetime.combine(_month_end(day, 3), dt.time())
+    table = features.customer_features(
+        read_input(spark, input_dir, "invoice_lines"), cutoff, cutoff + dt.timedelta(days=1), label_end, return_until=cutoff
+    )
+    return write_and_reload(table, _scratch(spark, input_dir, f"known_at_{day}"))
+
+
+def churn_backtest(
+    spark: SparkSession, input_dir: str, test_dates: tuple[dt.date, ...] = config.BACKTEST_DATES
+) -> DataFrame:
+    """How well the forest would have ranked customers at past month ends.
+
+    For each date the forest learns from the customers of three months earlier, whose
+    outcome was known by then. Recency alone is ranked as well, as the figure to beat.
+    The forest has no figure where one of the two tables lacks churned or active customers.
+    """
+    train_dates = {day: _month_end(day, -3) for day in test_dates}
+    tables = {day: _known_at(spark, input_dir, day) for day in {*train_dates, *train_dates.values()}}
+    balance = {day: reports.class_balance(table).first() for day, table in tables.items()}
+
+    def test(day: dt.date) -> tuple:
+        start = train_dates[day]
+        forest_auc = None
+        if all(balance[d]["churned"] and balance[d]["active"] for d in (start, day)):
+            levels = preparation.country_levels(tables[start])
+            train, held = (preparation.feature_matrix(tables[d], levels) for d in (start, day))
+            scaler = preparation.fit_scaler(train)
+            rows = resampling.smote(scaler.transform(train).select("customer_id", "scaled", "label"))
+            rows = write_and_reload(rows, _scratch(spark, input_dir, f"backtest_{day}"))
+            forest_auc = models.auc_of(models.fit_and_score("forest", rows, scaler.transform(held)))
+        recency_auc = metrics.roc_auc(tables[day], "recency", "churned").first()["roc_auc"]
+        found = balance[day]
+        return day, start, balance[start]["customers"], found["customers"], found["churned"] or 0, recency_auc, forest_auc
+
+    # The dates are independent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(test_dates)) as pool:
+        results = list(pool.map(test, test_dates))
+    return spark.createDataFrame(
+        results, "test_date date, train_date date, train_customers bigint, customers bigint, churned bigint, "
+        "recency_auc double, forest_auc double"
+    )
+
+
 def train_churn_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """The whole modelling job; one row of validation figures per model."""
     prep = prepare(spark, input_dir)

@@ -1,11 +1,13 @@
 """The modelling jobs end to end on the small tables, checked by their laws."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import drift, preparation
 from churnwise.operators.models import ModelBundle
-from churnwise.plans import modelling
+from churnwise.plans import batch, modelling
 from churnwise.sources.tables import read_input
 
 
@@ -120,3 +122,14 @@ def test_calibration_keeps_order_and_mean(spark, small_dir, workspace):
     churned = {r["customer_id"]: r["churned"] for r in modelling.stored_features(spark, small_dir).collect()}
     test = [r for r in rows if r["split"] == "test"]
     assert sum(r["calibrated_probability"] for r in test) == pytest.approx(sum(churned[r["customer_id"]] for r in test))
+
+
+def test_backtest_sees_only_what_was_known(spark, small_dir, workspace):
+    rows = modelling.churn_backtest(spark, small_dir, (dt.date(2011, 9, 30), dt.date(2000, 1, 31))).collect()
+    last, before_all = rows
+    features = batch.customer_features_leak_free(spark, small_dir)
+    assert (last["train_date"], last["customers"]) == (dt.date(2011, 6, 30), features.count())
+    assert last["churned"] == features.where("churned = 1").count()
+    assert last["train_customers"] < last["customers"] and 0 <= last["forest_auc"] <= 1
+    # Nobody had bought anything by the other date.
+    assert before_all[1:] == (dt.date(1999, 10, 31), 0, 0, 0, None, None)
