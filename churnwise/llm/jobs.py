@@ -51,7 +51,7 @@ def find_benchmark_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and which one of it stays."""
-    return near_duplicates.near_duplicate_groups(_table(spark, input_dir, "documents"))
+    return near_duplicates.near_duplicate_groups(_table(spark, input_dir, "documents"), similarity=85)
 
 
 def mix_sources(spark: SparkSession, input_dir: str) -> DataFrame:

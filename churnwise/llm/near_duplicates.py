@@ -12,6 +12,7 @@ members that are still in different groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,10 @@ from churnwise.llm.storage import stored
 from churnwise.llm.wording import LOWER_CASE, Words, hash_words, mix
 
 SHINGLE = 5
-#: Documents are linked when their sets share at least this percentage of their union.
+#: Unless told otherwise, documents are linked when their sets share at least this percentage of their union.
 SIMILARITY = 85
 
-# At a similarity of 0.85, thirty bands of six values miss a pair once in a million times.
+# Thirty bands of six values miss a pair once in a million times at a similarity of 0.85, once in 9,000 times at 0.8.
 BANDS = 30
 ROWS = 6
 # The signature's length is a prime, so that every step below it visits all places.
@@ -101,7 +102,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Keeps the pairs whose full sets are similar enough."""
     for batch in batches:
         first, second = (
@@ -110,7 +111,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         linked = []
         for x, y in zip(first, second):
             shared = len(x) + len(y) - len(np.union1d(x, y))
-            linked.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
+            linked.append(100 * shared >= similarity * (len(x) + len(y) - shared))
         yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
@@ -141,7 +142,7 @@ def _with_own_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
     return members.drop("n_own").join(own, "node", "left").fillna({"n_own": 0})
 
 
-def _candidates(members: DataFrame, pivots: int | None) -> DataFrame:
+def _candidates(members: DataFrame, pivots: int | None, similarity: int) -> DataFrame:
     """Pairs from different groups that share a bucket, one of them a pivot: a, b.
 
     Two sets share at most what each has in common with anyone. Pairs that can't be similar
@@ -155,7 +156,7 @@ def _candidates(members: DataFrame, pivots: int | None) -> DataFrame:
         chosen = members.groupBy("band", F.pmod(F.hash("node"), F.lit(pivots))).agg(best.alias("best")).select("band", "best.*")
     chosen = chosen.toDF(*[f"pivot_{c}" if c != "band" else c for c in chosen.columns])
     shared = F.least(F.col("n_shingles") - F.col("n_own"), F.col("pivot_n_shingles") - F.col("pivot_n_own"))
-    close = 100 * shared >= SIMILARITY * (F.col("n_shingles") + F.col("pivot_n_shingles") - shared)
+    close = 100 * shared >= similarity * (F.col("n_shingles") + F.col("pivot_n_shingles") - shared)
     # A pair that shares several bands comes up in one of them; with few pivots, each of these may have another pivot.
     once = F.lit(True)
     if not pivots:
@@ -165,9 +166,12 @@ def _candidates(members: DataFrame, pivots: int | None) -> DataFrame:
     ).distinct()
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
+    Documents are linked when their sets share at least ``similarity`` percent of their union.
+    The search is made for 80 and more; the further below, the more pairs it misses.
+
     Reads ``doc_id`` (an integer) and ``text``; other columns are ignored. Returns doc_id,
     n_shingles, component_id (the smallest id of the group) and kept (whether it is this one).
 
@@ -199,11 +203,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             members = _still_apart(members, groups)
             if pivots == PIVOTS[1]:
                 members = stored(_with_own_shingles(members, texts), "band-members")
-        pairs = _candidates(members, pivots)
+        pairs = _candidates(members, pivots, similarity)
         pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "candidate-pairs")
         found = (
             pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+            .select("a", "b", "text_a", "text_b").mapInArrow(partial(_confirm, similarity=similarity), "a long, b long")
         )
         found = found if groups is None else found.union(groups)
         groups = connected_components(found)
@@ -217,7 +221,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One document of each group, with all its columns."""
-    gone = near_duplicate_groups(documents).where("not kept").select("doc_id").distinct()
+    gone = near_duplicate_groups(documents, similarity).where("not kept").select("doc_id").distinct()
     return rows_not_in(documents, F.col("doc_id").cast("long"), stored(gone, "near-duplicates"))

@@ -18,8 +18,8 @@ def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """Keeps one document of each group that share at least 80% of their five-word shingles."""
+    return near_duplicates.without_near_duplicates(docs, similarity=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from churnwise.llm import (
     decontamination, license_scan, mixing, near_duplicates, quality, repeated_lines, repeated_passages, secret_scan,
 )
@@ -67,6 +68,14 @@ def test_near_duplicate_groups(documents, rows, nothing):
     assert {r.doc_id for r in left.collect()} == {d for d in group if group[d] == d}
 
 
+def test_corpus_keeps_one_of_two_documents_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = ["new" if i in (20, 60, 100, 140) else word for i, word in enumerate(words)]  # 176 of 216 shingles are shared
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, pair, "").collect()] == [1]
+    assert near_duplicates.without_near_duplicates(pair, similarity=85).count() == 2
+
+
 def test_repeated_passages(documents, rows, nothing):
     words = [re.findall(BLANK, row[1] or "") for row in rows]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
