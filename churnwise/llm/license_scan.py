@@ -26,8 +26,8 @@ SENTENCES = {
     "cc-by-nc-4.0-work": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "cc-by-sa-4.0-name": "licensed under cc by sa 4 0",
     "gpl-3.0-name": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mit-name": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
@@ -55,12 +55,35 @@ RULES = [
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
 SIGNS = r"(?i)licen[cs]e|copyright|permission|redistribut|warranty"
-# Sentences end at a stop, colon or semicolon before white space, or at an empty or listed line.
-_ENDS = r"[.:;!?](?:\s+|$)|\n\s*(?:\n|[-*•]|\(?\d+[.)])\s*"
+# Known sentences start here whatever is before them, such as a program's name.
+_STARTS = r"\b(?=you\W+can\W+redistribute\W+it\b|without\W+even\W+the\W+implied\b)"
+# Other sentences end at a stop, colon or semicolon before white space, or at an empty or listed line. The number of
+# a version is no list item if it begins a line, and a semicolon before it ends nothing.
+_STOPS = r"(?:[.!?]|[:;](?!\W{1,99}(?:either\W+)?version\b))(?:\s+|$)"
+_LINES = r"\n\s*(?:\n|[-*•]|(?<!\bversion\s{1,99})\(?\d+[.)]\s)\s*"
+_ENDS = f"(?i){_STARTS}|{_STOPS}|{_LINES}"
+# What makes a line a comment or a quotation.
+_LINE_MARK = r"(?m)^[\x20\t]*(?://+|#+|--+|;+|%+|>+)"
+
+
+def _without_comment_marks(text: Column) -> Column:
+    """A text without the marks that comments have at the start of their lines.
+
+    A star is such a mark between ``/*`` and ``*/`` only; elsewhere it begins a list item.
+    """
+
+    def bare(part: Column, at: Column) -> Column:
+        halves = F.split(part, r"\*/", 2)
+        inside = F.regexp_replace(halves[0], r"\n[\x20\t]*\*", "\n")
+        return F.when((at > 0) & part.contains("*/"), F.concat_ws("\n\n", inside, F.get(halves, 1))).otherwise(part)
+
+    parts = F.transform(F.split(text, r"/\*"), bare)
+    return F.regexp_replace(F.array_join(parts, "\n\n"), _LINE_MARK, "")
 
 
 def _identifiers(text: Column) -> Column:
     """The known sentences of a text in their order; one line can also be a sentence."""
+    text = _without_comment_marks(text)
     known = F.array(*map(F.lit, SENTENCES.values()))
     names = F.array(*map(F.lit, SENTENCES))
     plain = lambda part: F.btrim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))

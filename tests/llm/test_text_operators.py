@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -205,6 +206,52 @@ def test_licenses(spark):
     assert all(re.search(license_scan.SIGNS, sentence) for sentence in license_scan.SENTENCES.values())
 
 
+#: Licence notices as published, a paragraph each.
+NOTICES = [
+    ("Apache-2.0", [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ]),
+    ("BSD-2-Clause", BSD := [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    ]),
+    ("BSD-3-Clause", BSD + [
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ]),
+    ("CC-BY-4.0", ["This work is licensed under a Creative Commons Attribution 4.0 International License."]),
+    ("CC-BY-NC-4.0", ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."]),
+    ("GPL-3.0-only", ["This work is licensed under the GNU General Public License, version 3."]),
+    ("GPL-3.0-or-later", [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+    ]),
+    ("MIT", [
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    ]),
+]
+
+
+def test_published_notices_are_found_however_they_are_wrapped(spark):
+    texts = []
+    for name, paragraphs in NOTICES:
+        for width in (25, 40, 57, 72, 80, 1000):
+            lines = "\n\n".join(textwrap.fill(p, width) for p in paragraphs).split("\n")
+            texts.append((name, "Copyright 2024 Somebody\n\n" + "\n".join(lines)))
+            texts.append((name, "int a;\n/*\n" + "\n".join(f" * {line}".rstrip() for line in lines) + "\n */\nint b;"))
+            texts += [(name, "\n".join(f"{mark} {line}".rstrip() for line in lines)) for mark in ("#", "//", "--")]
+    found = license_scan.find_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string"))
+    assert [(texts[r.doc_id], r.licenses) for r in found.collect() if r.licenses != [texts[r.doc_id][0]]] == []
+
+
+def test_starred_items_outside_comments_are_sentences(spark):
+    items = [license_scan.SENTENCES[name].replace(" ", "\n  ", 9) for name in ("bsd-grant", "bsd-source", "bsd-binary")]
+    table = spark.createDataFrame([(1, "see src/*\n* " + "\n* ".join(items))], "doc_id long, text string")
+    assert license_scan.find_licenses(table).first().licenses == ["BSD-2-Clause"]
+
+
 def test_repeated_lines(spark, nothing):
     texts = ["a\nb\nc\nd", "x\n\na\n b\nc \nd\ny", "a\nb", None, "p\nq\nr\np\nq\nr"]
     rows = list(enumerate(texts)) + [(0, texts[0])]
