@@ -20,18 +20,19 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "cc-by-4.0-name": "licensed under cc by 4 0",
-    "cc-by-4.0-work": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-nc-4.0-name": "licensed under cc by nc 4 0",
-    "cc-by-nc-4.0-work": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
-    "cc-by-sa-4.0-name": "licensed under cc by sa 4 0",
-    "gpl-3.0-name": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "cc0-1.0-waived": "waived all copyright and related or neighboring rights to this work",
+    "cc0-1.0-dedicated": "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "cc0-1.0-name": "licensed under cc0 1 0",
+    "cc0-1.0-marked": "this work is marked with cc0 1 0",
+    "cc0-1.0-marked-universal": "this work is marked with cc0 1 0 universal",
     "gpl-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "mit-name": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    "mpl-2.0-form": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
 #: The sentences that make a licence, in this order; others may stand between them.
@@ -40,27 +41,66 @@ RULES = [
     ("Apache-2.0", ["apache-2.0-name-the-license", "apache-2.0-compliance", "apache-2.0-copy"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
-    ("CC-BY-4.0", ["cc-by-4.0-name"]),
-    ("CC-BY-4.0", ["cc-by-4.0-work"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4.0-name"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4.0-work"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4.0-name"]),
-    ("GPL-3.0-only", ["gpl-3.0-name"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-warranty"]),
+    ("CC0-1.0", ["cc0-1.0-waived"]),
+    ("CC0-1.0", ["cc0-1.0-dedicated"]),
+    ("CC0-1.0", ["cc0-1.0-name"]),
+    ("CC0-1.0", ["cc0-1.0-marked"]),
+    ("CC0-1.0", ["cc0-1.0-marked-universal"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-notice"]),
+    ("MPL-2.0", ["mpl-2.0-form"]),
 ]
+
+
+def _add(name: str, *then: str, **sentences: str) -> None:
+    """Adds sentences each of which makes a licence, together with those that follow it."""
+    SENTENCES.update(sentences)
+    RULES.extend((name, [sentence, *then]) for sentence in sentences)
+
+
+for _code, _words in {
+    "BY": "attribution", "BY-SA": "attribution sharealike", "BY-ND": "attribution noderivatives", "BY-NC": "attribution noncommercial",
+    "BY-NC-SA": "attribution noncommercial sharealike", "BY-NC-ND": "attribution noncommercial noderivatives",
+}.items():
+    _id, _short = f"cc-{_code.lower()}-4.0", f"licensed under cc {_code.lower().replace('-', ' ')} 4 0"
+    _add(f"CC-{_code}-4.0", **{
+        f"{_id}-name": _short,
+        f"{_id}-work-name": f"this work is {_short}",
+        f"{_id}-work": f"this work is licensed under a creative commons {_words} 4 0 international license",
+        f"{_id}-the-work": f"this work is licensed under the creative commons {_words} 4 0 international license",
+        f"{_id}-international": f"this work is licensed under creative commons {_words} 4 0 international",
+    })
+
+# The GNU licences share their notices; the grant counts only together with the sentence on warranty.
+for _code, _version, _words in [
+    ("GPL", "2.0", "general"), ("GPL", "3.0", "general"), ("LGPL", "2.0", "library general"), ("LGPL", "2.1", "lesser general"),
+    ("LGPL", "3.0", "lesser general"), ("AGPL", "3.0", "affero general"),
+]:
+    _id, _number = f"{_code}-{_version}".lower(), _version.removesuffix(".0").replace(".", " ")
+    _terms = f"you can redistribute it and or modify it under the terms of the gnu {_words} public license"
+    _publisher = "as published by the free software foundation"
+    _add(f"{_code}-{_version}-only", **{f"{_id}-name": f"this work is licensed under the gnu {_words} public license version {_number}"})
+    _add(f"{_code}-{_version}-or-later", "gpl-warranty", **{
+        f"{_id}-redistribute-or-later": f"{_terms} {_publisher} either version {_number} of the license or at your option any later version",
+    })
+    _add(f"{_code}-{_version}-only", "gpl-warranty", **{
+        f"{_id}-redistribute": f"{_terms} {_publisher} version {_number} of the license",
+        f"{_id}-redistribute-version": f"{_terms} version {_number} {_publisher}",
+    })
+
 #: A licence that another one contains is reported only if the larger one isn't there.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
-SIGNS = r"(?i)licen[cs]e|copyright|permission|redistribut|warranty"
+SIGNS = r"(?i)licen[cs]e|copyright|permission|redistribut|warranty|cc0"
 # Known sentences start here whatever is before them, such as a program's name.
-_STARTS = r"\b(?=you\W+can\W+redistribute\W+it\b|without\W+even\W+the\W+implied\b)"
+_STARTS = r"\b(?=you\W+can\W+redistribute\W+it\b|without\W+even\W+the\W+implied\b|(?:waived|dedicated)\W+all\W+copyright\b)"
 # Other sentences end at a stop, colon or semicolon before white space, or at an empty or listed line. The number of
-# a version is no list item if it begins a line, and a semicolon before it ends nothing.
-_STOPS = r"(?:[.!?]|[:;](?!\W{1,99}(?:either\W+)?version\b))(?:\s+|$)"
-_LINES = r"\n\s*(?:\n|[-*•]|(?<!\bversion\s{1,99})\(?\d+[.)]\s)\s*"
+# a version is no list item if it begins a line, and a semicolon or "v." before it ends nothing.
+_STOPS = r"(?:[!?]|(?<!\bv)\.|[:;](?!\W{1,99}(?:either\W+)?version\b))(?:\s+|$)"
+_LINES = r"\n\s*(?:\n|[-*•]|(?<!\b(?:version|v\.|by|sa|nd|nc|cc0)\s{1,99})\(?\d+[.)]\s)\s*"
 _ENDS = f"(?i){_STARTS}|{_STOPS}|{_LINES}"
 # What makes a line a comment or a quotation.
 _LINE_MARK = r"(?m)^[\x20\t]*(?://+|#+|--+|;+|%+|>+)"

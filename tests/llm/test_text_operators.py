@@ -227,6 +227,31 @@ NOTICES = [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
     ]),
+    ("CC-BY-SA-4.0", ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."]),
+    ("CC-BY-SA-4.0", ["Licensed under CC BY-SA 4.0."]),
+    ("CC0-1.0", ["To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to this work."]),
+    ("CC0-1.0", [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty.",
+    ]),
+    ("ISC", [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ]),
+    ("MPL-2.0", [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ]),
+    *((name, [
+        f"This {work} is free software{stop} you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the Free Software Foundation{end} either version {version} of the License, or (at your option) any later version.",
+        f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details.",
+    ]) for name, work, kind, version, stop, end in [
+        ("GPL-2.0-or-later", "program", "General", "2", ";", ";"),
+        ("LGPL-2.1-or-later", "library", "Lesser General", "2.1", ";", ";"),
+        ("LGPL-3.0-or-later", "program", "Lesser General", "3", ":", ","),
+        ("AGPL-3.0-or-later", "program", "Affero General", "3", ":", ","),
+    ]),
+    ("GPL-2.0-only", [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    ]),
     ("MIT", [
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
