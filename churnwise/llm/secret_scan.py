@@ -2,7 +2,7 @@
 
 Fixed patterns find assignments of credentials, access keys and long hexadecimal numbers. A
 pair of character Markov models finds the rest: one is trained on random strings, one on the
-corpus's own long words, and a string that the first makes much likelier than the second is
+corpus's own long words and on paths and numbered names, and a string that the first makes much likelier than the second is
 reported. Training counts pairs of characters in labelled samples; scoring sums one weight per
 pair. Everything is built-in column functions.
 """
@@ -23,13 +23,27 @@ SHORTEST_VALUE = 6
 
 #: The name of spans that the models find, and the strings that they judge.
 RANDOM = "random"
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+_CHARACTERS = "[A-Za-z0-9+/_=-]"
+TOKEN = _CHARACTERS + "{20,}"
+# Ordinary strings to learn from. With digits and signs they are shorter than what is judged, so that no secret of the
+# corpus teaches the models that it is ordinary.
+_WORD = f"(?<!{_CHARACTERS})(?:[A-Za-z_-]{{8,}}|{_CHARACTERS}{{8,19}})(?!{_CHARACTERS})"
 #: A string is reported if it is at least e**20 times likelier as a random string than as a word.
 LEAST_EVIDENCE = 20.0
 #: Documents whose long words serve as samples of ordinary strings, and the number of random samples.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_STRINGS = 5_000
 
+# What paths, addresses and identifiers are often made of.
+_PARTS = (
+    "account admin api archive article assets backup bin blog build cache category config content customer data default "
+    "docs download en etc event export file form group guide help home html image import index info install invoice item "
+    "javascript lib local log login main manual media message module name network news number object office online order "
+    "package page photo plugin policy post press product profile project public python read record release report "
+    "research review root search section server service settings share shop site source static status story style summary "
+    "support system table tag template test theme title tools topic update upload user usr var version video view web wiki world"
+).split()
+
 _CODES = 128
 # Observations that the general frequencies count for.
 _PRIOR = 5.0
@@ -42,13 +56,28 @@ def random_samples(spark, n: int = SAMPLE_STRINGS) -> DataFrame:
     return seeds.select(F.explode(texts).alias("string"), F.lit(1).alias("is_random"))
 
 
+def name_samples(spark, n: int = SAMPLE_STRINGS) -> DataFrame:
+    """Made-up paths, addresses and identifiers with numbers, as ordinary strings to learn from."""
+    draw = lambda k, below: F.pmod(F.xxhash64("id", F.lit(k)), F.lit(below)).cast("int")
+    a, b, c, d = (F.get(F.array(*map(F.lit, _PARTS)), draw(k, len(_PARTS))) for k in range(4))
+    year, month, number = draw(4, 50) + 1990, F.lpad(draw(5, 12) + 1, 2, "0"), draw(6, 10**6)
+    forms = F.array(
+        F.format_string("/%s/%s/%s/%s", a, b, c, d),
+        F.format_string("%s/%d/%s/%s-%s-%s", a, year, month, b, c, d),
+        F.format_string("%s-%s-%d-%06d", a, b, year, number),
+        F.format_string("%s_%s_%d/%s%d", a, b, number, c, month.cast("int")),
+        F.format_string("%s%s%s%s%d", a, F.initcap(b), F.initcap(c), F.initcap(d), month.cast("int")),
+    )
+    return spark.range(n).select(F.get(forms, F.pmod("id", F.size(forms)).cast("int")).alias("string"), F.lit(0).alias("is_random"))
+
+
 def ordinary_samples(documents: DataFrame, n: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Long words of ``n`` documents, chosen by a hash of their ids, without what the patterns find."""
     chosen = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     text = F.col("text")
     for pattern in PATTERNS.values():
         text = F.regexp_replace(text, pattern, " ")
-    words = F.regexp_extract_all(text, F.lit(r"[A-Za-z_-]{8,}"), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
     rows = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
     return rows.select(F.explode(words).alias("string"), F.lit(0).alias("is_random"))
 
@@ -132,6 +161,7 @@ def find_secrets(documents: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def scan(documents: DataFrame) -> DataFrame:
-    """``find_secrets`` with models trained on random strings and on the documents' own words."""
-    samples = stored(random_samples(documents.sparkSession).union(ordinary_samples(documents)), "string-samples")
+    """``find_secrets`` with models trained on random strings, made-up names and the documents' own words."""
+    spark = documents.sparkSession
+    samples = stored(random_samples(spark).union(name_samples(spark)).union(ordinary_samples(documents)), "string-samples")
     return find_secrets(documents, train_weights(samples))

@@ -179,7 +179,7 @@ def test_secrets_by_form_and_by_model(spark, documents, nothing):
     samples = secret_scan.random_samples(spark, 400)
     words = ["abteilung", "verwaltung", "international", "administration", "und_der_stadt", "description_of_the", "configuration"]
     ordinary = [("".join(random.Random(i).sample(words, 2)), 0) for i in range(400)]
-    data = samples.union(spark.createDataFrame(ordinary, "string string, is_random int"))
+    data = samples.union(spark.createDataFrame(ordinary, "string string, is_random int")).union(secret_scan.name_samples(spark, 400))
     held_out = "pmod(hash(string), 4) = 0"
     weights = secret_scan.train_weights(data.where(f"not {held_out}"))
     judged = data.where(held_out).where("length(string) >= 20")
@@ -206,6 +206,18 @@ def test_licenses(spark):
     assert all(re.search(license_scan.SIGNS, sentence) for sentence in license_scan.SENTENCES.values())
 
 
+def test_paths_and_numbered_names_are_no_secrets(spark, documents):
+    names = [
+        "usr/local/share/applications", "article/2024/05/news-of-the-day", "invoice-number-2024-000123",
+        "wp-content/uploads/2019/11/header-image-1024x768", "customer_id_000012345678",
+    ]
+    secret = "q7Rz/K2vX9+bLw4TnE8sYc1G"  # made up for the test
+    text = " ".join([*names, secret])
+    table = documents.select("doc_id", "text").union(spark.createDataFrame([(1000, text)], "doc_id long, text string"))
+    spans = secret_scan.scan(table).where("doc_id = 1000").first().spans
+    assert [text[s.begin : s.end] for s in spans] == [secret]
+
+
 #: Licence notices as published, a paragraph each.
 NOTICES = [
     ("Apache-2.0", [
