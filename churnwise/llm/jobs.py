@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from churnwise.llm import (
     chat_format,
     decontamination,
+    fill_middle,
+    lexical_search,
     license_scan,
     mixing,
     near_duplicates,
+    packing,
     quality,
     repeated_lines,
     repeated_passages,
@@ -33,6 +36,10 @@ def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def remove_repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """What is left of every document without passages that the corpus repeats."""
     kept = repeated_passages.remove_repeated_passages(_table(spark, input_dir, "documents"))
@@ -83,8 +90,7 @@ def encode_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def encoded(documents: DataFrame) -> DataFrame:
     """Writes the documents' token ids and describes each document as the files have it."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_files.read_token_files(token_files.write_token_files(documents, tokenizer, end_id=1))
+    return token_files.read_token_files(token_files.write_token_files(documents, _tokenizer("word_bpe_49k.json"), end_id=1))
 
 
 def find_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,6 +103,34 @@ def remove_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return repeated_lines.remove_repeated_lines(_table(spark, input_dir, "documents"))
 
 
+def search_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    index = lexical_search.index_documents(_table(spark, input_dir, "documents"))
+    return lexical_search.search(index, _table(spark, input_dir, "benchmark"), best=10)
+
+
+def reorder_for_infilling(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end or as it was, and as it reads when put back in order."""
+
+    @F.arrow_udf("string")
+    def restored(text: pa.Array, form: pa.Array) -> pa.Array:
+        return pa.array(map(fill_middle.restore, text.to_pylist(), form.to_pylist()), pa.string())
+
+    return fill_middle.fill_in_middle(_table(spark, input_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def pack_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where every piece of a document stands in the packed sequences, read from these."""
+    sequences = packing.packed_sequences(_table(spark, input_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
+    ids = F.expr("substring(ids, cast(4 * x.offset + 1 as int), cast(4 * x.length as int))")
+    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("x")).select(
+        "x.doc_id", "x.piece", "x.start", "x.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "x.offset"
+    )
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Formats conversations and describes them as they read back from the formatted texts."""
 

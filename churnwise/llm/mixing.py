@@ -76,6 +76,8 @@ def draw_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     source misses its target by about half of a small document.
     """
     share = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
+    # One row per source; stored, so that the planner knows its size before it joins all documents to it.
+    targets = stored(targets, "mix-targets")
     plan = targets.withColumn("_copies", F.floor(share)).withColumn("part", share - F.floor(share))
     rows = sizes.select("_source", "_size", "_draw").join(plan, "_source").where("part > 0 and _size > 0")
     is_large = 100 * F.col("_size") > F.col("_source_size")
@@ -140,9 +142,10 @@ def mix_report(documents: DataFrame) -> DataFrame:
 
 def mixed(documents: DataFrame) -> DataFrame:
     """The documents that the mix takes, with all their columns, each as often as it is taken."""
-    rows = _sized(documents)
+    # Packed into one column, the documents' own names can't clash with those used here.
+    rows = _sized(documents.select("doc_id", "text", "source", F.struct("*").alias("_row"))).drop("doc_id", "text", "source")
     sizes = stored(rows.select("_source", "_size", "_draw"), "sizes")
     thresholds = draw_thresholds(sizes, source_targets(sizes))
     copies = F.explode(F.sequence(F.lit(1), _times()))
     taken = rows.join(thresholds, "_source").where(_times() > 0).withColumn("_copy", copies)
-    return taken.select(*documents.columns)
+    return taken.select("_row.*")

@@ -33,6 +33,8 @@ BANDS = 30
 ROWS = 6
 # The signature's length is a prime, so that every step below it visits all places.
 _PLACES = 181
+# Members of a bucket that one task compares with all others of the bucket, at the end.
+_SHARE = 500
 #: Pivots per bucket in successive rounds; None compares all members that are still apart.
 PIVOTS = (1, 16, None)
 
@@ -94,7 +96,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names[1, full] = np.add.reduceat(mix(elements ^ np.uint64(0xD1B54A32D192ED03)), first)
             offsets = np.concatenate([[0], np.cumsum(sizes > 0)]) * BANDS
             yield pa.record_batch({
-                "doc_id": batch.column(0).slice(at, len(sizes)),
+                "node": batch.column(0).slice(at, len(sizes)),
+                "name": batch.column(2).slice(at, len(sizes)),
                 "n_shingles": pa.array(sizes.astype(np.int64)),
                 "set_a": pa.array(names[0].view(np.int64)),
                 "set_b": pa.array(names[1].view(np.int64)),
@@ -122,8 +125,11 @@ def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(mixed.select("band"), "band")
 
 
-def _with_own_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members with the number of their shingles that no other member has."""
+def _with_own_shingles(members: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """The members with the number of their shingles that no other member has.
+
+    Those with so many of them that they can't be similar to any other are left out.
+    """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +145,8 @@ def _with_own_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("node").alias("node")
     ).where("n = 1")
     own = single.groupBy("node").agg(F.count("*").alias("n_own"))
-    return members.drop("n_own").join(own, "node", "left").fillna({"n_own": 0})
+    members = members.drop("n_own").join(own, "node", "left").fillna({"n_own": 0})
+    return members.where(100 * (F.col("n_shingles") - F.col("n_own")) >= similarity * F.col("n_shingles"))
 
 
 def _candidates(members: DataFrame, pivots: int | None, similarity: int) -> DataFrame:
@@ -149,52 +156,48 @@ def _candidates(members: DataFrame, pivots: int | None, similarity: int) -> Data
     enough even so are left out.
     """
     members = members.select("band", "node", "n_shingles", "n_own", "weight", "group", "bands")
-    chosen = members
-    if pivots:
+    chosen, keys = members, ["band"]
+    if not pivots:
+        # Crowded buckets are split: each part of one copy of the members meets all of the other copy.
+        crowds = members.groupBy("band").agg(F.ceil(F.count("*") / _SHARE).cast("int").alias("parts"))
+        members, keys = members.join(crowds, "band"), ["band", "part"]
+        chosen = members.withColumn("part", F.pmod(F.hash("node"), "parts")).drop("parts")
+        members = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    else:
         # The member that shares most buckets with others is likely to be what the others were copied from.
         best = F.max_by(F.struct("node", "n_shingles", "n_own", "group", "bands"), F.struct("weight", "node"))
         chosen = members.groupBy("band", F.pmod(F.hash("node"), F.lit(pivots))).agg(best.alias("best")).select("band", "best.*")
-    chosen = chosen.toDF(*[f"pivot_{c}" if c != "band" else c for c in chosen.columns])
+    chosen = chosen.toDF(*[f"pivot_{c}" if c not in keys else c for c in chosen.columns])
     shared = F.least(F.col("n_shingles") - F.col("n_own"), F.col("pivot_n_shingles") - F.col("pivot_n_own"))
     close = 100 * shared >= similarity * (F.col("n_shingles") + F.col("pivot_n_shingles") - shared)
     # A pair that shares several bands comes up in one of them; with few pivots, each of these may have another pivot.
     once = F.lit(True)
     if not pivots:
         once = (F.col("node") < F.col("pivot_node")) & (F.array_min(F.array_intersect("bands", "pivot_bands")) == F.col("band"))
-    return members.join(chosen, "band").where((F.col("group") != F.col("pivot_group")) & close & once).select(
+    return members.join(chosen, keys).where((F.col("group") != F.col("pivot_group")) & close & once).select(
         F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")
     ).distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The group of near-duplicates that each document belongs to.
-
-    Documents are linked when their sets share at least ``similarity`` percent of their union.
-    The search is made for 80 and more; the further below, the more pairs it misses.
-
-    Reads ``doc_id`` (an integer) and ``text``; other columns are ignored. Returns doc_id,
-    n_shingles, component_id (the smallest id of the group) and kept (whether it is this one).
-
-    Texts that are missing, empty or blank have no shingles and stay alone, as does a row
-    without an id. Rows that share an id count as one document.
-    """
-    sketches = stored(documents.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+def _grouped(rows: DataFrame, similarity: int) -> DataFrame:
+    """Rows of (node, name, text) as node, name, n_shingles and the smallest node of their group, if they have a node and words."""
+    sketches = stored(rows.select("node", "text", "name").mapInArrow(
+        _sketch, "node long, name long, n_shingles long, set_a long, set_b long, bands array<long>"
     ), "sketches")
     name = ["n_shingles", "set_a", "set_b"]
-    sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*name).agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands")
+    sets = sketches.where("n_shingles > 0 and node is not null").groupBy(*name).agg(
+        F.min("node").alias("node"), F.first("bands").alias("bands")
     )
     sets = stored(sets, "distinct-sets")
 
-    rows = sets.select("node", "n_shingles", "bands", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(rows.join(shared, "band"), "band-members")
-    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = stored(members.select("band", "node", "n_shingles", "bands").join(weights, "node"), "band-members")
-    nodes = stored(weights.select("node"), "candidates")
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    texts = stored(rows_in(texts, F.col("node"), nodes), "candidate-texts")
+    # Most bands belong to one set alone. Only bands and nodes are shuffled to find the others.
+    banded = sets.select("node", F.explode("bands").alias("band"))
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared-bands")
+    members = stored(banded.join(shared, "band"), "band-members")
+    nodes = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    nodes = stored(nodes.join(sets.select("node", "n_shingles", "bands"), "node"), "candidates")
+    members = stored(members.drop("size").join(nodes, "node"), "band-members")
+    texts = stored(rows_in(rows.select("node", "text"), F.col("node"), nodes.select("node")), "candidate-texts")
 
     members = members.withColumns({"n_own": F.lit(0), "group": F.col("node")})
     groups, seen = None, None
@@ -202,7 +205,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
         if groups is not None:
             members = _still_apart(members, groups)
             if pivots == PIVOTS[1]:
-                members = stored(_with_own_shingles(members, texts), "band-members")
+                members = stored(_with_own_shingles(members, texts, similarity), "band-members")
         pairs = _candidates(members, pivots, similarity)
         pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "candidate-pairs")
         found = (
@@ -214,14 +217,43 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) ->
         seen = pairs if seen is None else seen.union(pairs)
 
     grouped = sets.drop("bands").join(groups, "node", "left").select(*name, F.coalesce("component", "node").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return sketches.drop("bands").join(grouped, name, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+    component = F.when(F.col("node").isNotNull(), F.col("component"))
+    return sketches.drop("bands").join(grouped, name, "left").select("node", "name", "n_shingles", component.alias("component"))
+
+
+def near_duplicate_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The group of near-duplicates that each document belongs to.
+
+    Documents are linked when their sets share at least ``similarity`` percent of their union.
+    The search is made for 80 and more; the further below, the more pairs it misses.
+
+    Reads ``doc_id`` (an integer) and ``text``; other columns are ignored. Returns doc_id,
+    n_shingles, component_id (the smallest id of the group) and kept (whether it is this one).
+
+    Texts that are missing, empty or blank have no shingles and stay alone, as does a row
+    without an id. Rows that share an id count as one document.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    grouped = _grouped(documents.select(doc_id.alias("node"), doc_id.alias("name"), "text"), similarity)
+    component = F.coalesce("component", "node")
+    return grouped.select(
+        F.col("node").alias("doc_id"), "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("node") == component, F.lit(True)).alias("kept"),
     )
 
 
 def without_near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """One document of each group, with all its columns."""
-    gone = near_duplicate_groups(documents, similarity).where("not kept").select("doc_id").distinct()
-    return rows_not_in(documents, F.col("doc_id").cast("long"), stored(gone, "near-duplicates"))
+    """One document of each group, with all its columns: the one with the smallest id.
+
+    A document is a pair of id and text here, so texts that share an id are judged apart. Of rows
+    that are equal in both, one stays, also if they have no text; a missing id is the smallest.
+    """
+    key = F.xxhash64("doc_id", "text", F.col("text").isNull())
+    rows = documents.select(key.alias("node"), F.col("doc_id").cast("long").alias("name"), "text")
+    grouped = stored(_grouped(rows, similarity).select("node", "name", F.coalesce("component", "node").alias("component")), "groups")
+    stays = grouped.groupBy("component").agg(F.min_by("node", F.struct("name", "node")).alias("node"))
+    copies = grouped.groupBy("node").agg(F.count("*").alias("n"))
+    gone = stored(copies.join(stays, "node", "left_anti").select("node"), "near-duplicates")
+    repeated = stored(copies.where("n > 1").join(gone, "node", "left_anti").select("node"), "repeated-rows")
+    once = rows_in(documents, key, repeated).dropDuplicates(["doc_id", "text"])
+    return rows_not_in(documents, key, gone.union(repeated)).union(once)

@@ -7,7 +7,7 @@ Everything is built-in column functions over one row at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.lookup import rows_not_in
@@ -20,6 +20,8 @@ MOST_REPEATED = 50
 #: Largest distances (0: the same, 1: nothing in common) from the language's histograms.
 MOST_CLASS_DISTANCE = 0.25
 MOST_WORD_DISTANCE = 0.25
+#: Sound documents that a language needs for histograms of its own.
+FEWEST_REFERENCES = 100
 #: With fewer words, chance moves the shares of common words too much to judge them.
 FEWEST_WORDS_FOR_HISTOGRAM = 100
 
@@ -105,6 +107,10 @@ def quality_report(documents: DataFrame) -> DataFrame:
     n_repeat_words (words in phrases of three that the text repeats), base_failed (too short or
     too repetitive), class_distance, word_distance and kept.
 
+    A document is compared with those of its language that don't fail. Where they are fewer than
+    ``FEWEST_REFERENCES``, the characters of all languages together serve instead, so that a text can't
+    vouch for itself, and common words aren't compared.
+
     Missing, empty and blank texts have no words and fail. Documents in a language that is
     missing or not listed share one reference and have no word distance.
     """
@@ -116,7 +122,13 @@ def quality_report(documents: DataFrame) -> DataFrame:
     # A reference per listed language and one for the others: a handful of rows.
     sums = lambda name, n: F.array(*[F.sum(F.col(name)[i]) for i in range(n + 1)])
     references = measured.where(~failed).groupBy("language").agg(
-        sums("classes", n_classes).alias("usual_classes"), sums("common", N_COMMON).alias("usual_common")
+        F.count("*").alias("n"), sums("classes", n_classes).alias("classes"), sums("common", N_COMMON).alias("common")
+    )
+    enough = F.col("n") >= FEWEST_REFERENCES
+    everything = F.array(*[F.sum(F.col("classes")[i]).over(Window.partitionBy()) for i in range(n_classes + 1)])
+    references = references.select(
+        "language", F.when(enough, F.col("classes")).otherwise(everything).alias("usual_classes"),
+        F.when(enough, F.col("common")).alias("usual_common"),
     )
     compared = measured.join(F.broadcast(references), "language", "left")
     distance = lambda name: jensen_shannon(_shares(F.col(name)), _shares(F.col(f"usual_{name}")))

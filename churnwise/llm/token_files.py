@@ -8,6 +8,8 @@ fetches the tables and then only the frames that it wants.
 
 from __future__ import annotations
 
+import json
+import os
 import struct
 import threading
 import uuid
@@ -36,6 +38,8 @@ NO_ID = -(2**63)
 
 # Words that an encoder remembers before it starts anew; about 200 MB.
 _REMEMBERED = 1_000_000
+# Texts are split into words in groups of about this many bytes, and the new words of a group encoded together.
+_GROUP_BYTES = 1 << 21
 # Seconds after which a process without work forgets them. Executors keep such processes, whose memory other stages need.
 _IDLE = 2.0
 
@@ -43,52 +47,72 @@ _IDLE = 2.0
 class Encoder:
     """Token ids of whole texts, as bytes of little-endian 32-bit integers.
 
-    Where a tokenizer treats words apart by white space separately, each distinct word is
-    looked up once and remembered; the ids are those of the tokenizer itself.
+    Where a tokenizer treats words apart by white space separately, or each with the one blank
+    before it, each distinct word is looked up once and remembered; the ids are those of the
+    tokenizer itself.
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.forget()
         self.idle: threading.Timer | None = None
-        self.by_word = False
-        if self.tokenizer.pre_tokenizer and self.tokenizer.normalizer:
-            self.by_word = all(
-                self._whole([text])[0] == b"".join(self._whole(text.split()))
-                for text in ("a b", " A,  b.\n", "it's\tnot\r\n\n1 é")
-            )
+        steps, added = json.loads(definition), self.tokenizer.get_added_tokens_decoder().values()
+        split = steps["pre_tokenizer"] or {}
+        self.apart = bool(split and steps["normalizer"]) and all(
+            self._whole([text])[0] == b"".join(self._whole(text.split()))
+            for text in ("a b", " A,  b.\n", "it's\tnot\r\n\n1 é")
+        )
+        self.led = (
+            not steps["normalizer"] and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+            and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
+        )
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if any(token in text for token in self.added):
-            return self._whole([text])[0]
-        out = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text)):
-            if (ids := self.pieces.get(piece)) is None:
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
-                self.pieces[piece] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def encode(self, text: bytes) -> bytes:
-        if not self.by_word:
-            return self._whole([text.decode()])[0]
-        words = text.split()
-        for word in set(words).difference(self.words):
-            self.words[word] = self._word(word)
-        ids = b"".join(map(self.words.__getitem__, words))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
+
+    def _learn(self, known: dict[bytes, bytes | None], words: set[bytes], blank: str = "") -> None:
+        new = list(words.difference(known))
+        texts = [word.decode() for word in new]
+        known.update(zip(new, self._whole([blank + text for text in texts])))
+        if self.led:
+            # White space at a word's edge may belong to a longer stretch, which is one token.
+            known.update((word, None) for word, text in zip(new, texts) if text.strip() != text or not text)
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        if self.apart:
+            split = [text.split() for text in texts]
+            self._learn(self.words, set().union(*split))
+            found = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        elif self.led:
+            split = [text.split(b" ") for text in texts]
+            self._learn(self.firsts, {words[0] for words in split})
+            self._learn(self.words, set().union(*(words[1:] for words in split)), " ")
+            found = []
+            for text, (first, *rest) in zip(texts, split):
+                ids = [self.firsts[first], *map(self.words.__getitem__, rest)]
+                found.append(b"".join(ids) if None not in ids else self._whole([text.decode()])[0])
+        else:
+            found = self._whole([text.decode() for text in texts])
         if len(self.words) > _REMEMBERED:
             self.forget()
-        return ids
+        return found
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, in order; a missing text has none."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
+            size += len(group[-1])
+            if size > _GROUP_BYTES:
+                yield from self.encode_all(group)
+                group, size = [], 0
+        yield from self.encode_all(group)
 
     def forget(self) -> None:
-        self.words, self.pieces = {}, {}
+        self.words: dict[bytes, bytes | None] = {}
+        self.firsts: dict[bytes, bytes | None] = {}  # words that begin a text
 
     def start(self) -> None:
         """Keeps the remembered words for the work that begins."""
@@ -106,7 +130,7 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}
 
 
-def _encoder(definition: str) -> Encoder:
+def encoder_of(definition: str) -> Encoder:
     """The encoder of this process, which keeps the words it has seen from task to task."""
     if definition not in _encoders:
         _encoders.clear()
@@ -186,12 +210,12 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, folder:
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(definition), TaskContext.get().partitionId()
+        encoder, part = encoder_of(definition), TaskContext.get().partitionId()
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    yield doc_id, encoder.encode(text.as_buffer().to_pybytes() if text.is_valid else b"") + end
+                for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                    yield doc_id, tokens + end
 
         path = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex}.zst"
         encoder.start()

@@ -6,6 +6,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnwise.llm import (
@@ -77,6 +78,24 @@ def test_corpus_keeps_one_of_two_documents_that_share_four_fifths(spark):
     assert near_duplicates.without_near_duplicates(pair, similarity=85).count() == 2
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, nothing):
+    words = lambda n: " ".join(f"{n}{i}" for i in range(200))
+    texts = [(1, words("a")), (2, words("a")), (2, words("b")), (3, words("b") + " x"), (4, words("c")), (4, words("c")), (5, None), (5, None), (None, "z")]
+    rows = [(doc_id, text, 7, "k") for doc_id, text in texts]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _part int, key string")
+    left = near_duplicates.without_near_duplicates(table)
+    assert left.columns == table.columns
+    assert Counter(map(tuple, left.collect())) == Counter(rows[i] for i in (0, 2, 4, 6, 8))
+    assert near_duplicates.without_near_duplicates(nothing).count() == 0
+
+
+def test_crowded_bands_are_split_without_loss(documents, monkeypatch):
+    rows = lambda: Counter(map(tuple, near_duplicates.near_duplicate_groups(documents).collect()))
+    expected = rows()
+    monkeypatch.setattr(near_duplicates, "_SHARE", 3)
+    assert rows() == expected
+
+
 def test_repeated_passages(documents, rows, nothing):
     words = [re.findall(BLANK, row[1] or "") for row in rows]
     seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
@@ -149,6 +168,20 @@ def test_unusual_characters_fail(spark):
     assert report[99].class_distance > max(report[i].class_distance for i in range(30)) and not report[99].kept
 
 
+def test_a_text_does_not_vouch_for_itself(spark):
+    vocabulary = ("the house of the old man and the sea was in that part of town " * 9).split()
+    rows = [(i, " ".join(random.Random(i).sample(vocabulary, 110)), "en") for i in range(quality.FEWEST_REFERENCES)]
+    rows += [(1000, " ".join(f"{i * 7919 % 10007}-{i}" for i in range(200)), "fr"), (1001, rows[0][1], "fr")]
+    report = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.kept for r in report.where("doc_id >= 1000").collect()} == {1000: False, 1001: True}
+
+
+def test_columns_may_have_any_name(documents):
+    table = documents.select("*", *[F.lit(1).alias(name) for name in ("_part", "_target", "_size", "key", "maybe", "row")])
+    assert mixing.mixed(table).columns == table.columns and mixing.mixed(table).count() > 0
+    assert quality.sound_documents(table).columns == table.columns and quality.sound_documents(table).count() > 0
+
+
 def test_mix_meets_targets(spark, documents, nothing):
     pick = random.Random(2)
     rows = [(i, "w " * pick.randint(0, 40), pick.choice(["a"] * 9 + ["b", "c", None])) for i in range(3000)]
