@@ -22,8 +22,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from churnwise.llm.storage import stored
 from churnwise.llm.wording import ALPHANUMERIC, hash_words
 
-# A sketch has two to four places per distinct term, between these limits. Counts of 255 stand for any higher one, too.
-_FEWEST_PLACES, _MOST_PLACES = 1 << 6, 1 << 14
+# A sketch has 16 to 32 places per distinct term, between these limits. Counts of 255 stand for any higher one, too.
+_FEWEST_PLACES, _MOST_PLACES = 1 << 8, 1 << 15
 _MANY = 255
 #: Queries that are looked up at once.
 QUERIES = 256
@@ -57,7 +57,7 @@ def index_documents(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for at, n_terms, owner, terms, counts in _terms(batch.column(1)):
                 bounds = np.searchsorted(owner, np.arange(len(n_terms) + 1))
-                width = 1 << np.ceil(np.log2(np.maximum(2 * np.diff(bounds), 1))).astype(int)
+                width = 1 << np.ceil(np.log2(np.maximum(16 * np.diff(bounds), 1))).astype(int)
                 width = np.clip(width, _FEWEST_PLACES, _MOST_PLACES)
                 starts = np.append(0, np.cumsum(width))
                 places = np.zeros(starts[-1], np.uint8)
