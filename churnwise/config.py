@@ -19,6 +19,9 @@ CUTOFF = dt.datetime(2011, 9, 30, 0, 0, 0)
 LABEL_START = dt.datetime(2011, 10, 1, 0, 0, 0)
 LABEL_END = dt.datetime(2011, 12, 31, 0, 0, 0)
 
+# When customers are scored for the current call list: the end of the live feed.
+TODAY = dt.datetime(2011, 12, 24, 0, 0, 0)
+
 # As-of date of the warehouse RFM mart's recency.
 MART_AS_OF = dt.date(2011, 12, 10)
 

@@ -112,69 +112,100 @@ def modal_value(df: DataFrame, key: str, column: str, out: str) -> DataFrame:
     return pairs.groupBy(key).agg(F.min_by(column, F.struct(-F.col("_n"), F.col(column))).alias(out))
 
 
-def customer_feature_core(
+def line_totals(
     lines: DataFrame,
     cutoff: dt.datetime = config.CUTOFF,
     label_start: dt.datetime = config.LABEL_START,
     label_end: dt.datetime = config.LABEL_END,
     return_until: dt.datetime | None = None,
+    sale: Column | None = None,
+    revenue: Column | None = None,
 ) -> DataFrame:
-    """Every per-customer feature except the country group, which depends on all customers.
-
-    A customer's row depends only on that customer's lines, which is what lets
-    a stored feature table be refreshed customer by customer.
+    """Per customer, the sums and extremes that the features are made of.
 
-    Sums, extremes and counts come from one aggregation over sale and return
-    lines; the two distinct counts and the modal country are separate
-    aggregations over history sales, each combining map-side (the distinct
-    counts shuffle on (customer, value) first, so no customer's lines meet in
-    one task). All four results are partitioned by customer id, so they join
-    without another shuffle; mixing the distinct counts and the mode in a
-    single aggregation would instead force a slow sort-based plan.
+    Totals of separate sets of lines can be merged (``merged_totals``).
     """
-    cut = ts_literal(cutoff)
     date = F.col("invoice_date")
-    sale = is_sale()
-    hist = sale & (date <= cut)
+    sale = is_sale() if sale is None else sale
+    revenue = line_revenue("quantity", "unit_price") if revenue is None else revenue
+    hist = sale & (date <= ts_literal(cutoff))
     in_label = sale & date.between(ts_literal(label_start), ts_literal(label_end))
     in_rates = F.lit(True) if return_until is None else (date <= ts_literal(return_until))
-
-    rows = lines.where(is_sale() | is_return())
-    totals = rows.groupBy("customer_id").agg(
-        F.max(F.when(hist, date)).alias("_last"),
-        F.min(F.when(hist, date)).alias("_first"),
-        F.sum(F.when(hist, line_revenue("quantity", "unit_price"))).alias("_monetary"),
-        F.count_if(hist).alias("_lines"),
+    return lines.where(sale | is_return()).groupBy("customer_id").agg(
+        F.max(F.when(hist, date)).alias("last_sale"),
+        F.min(F.when(hist, date)).alias("first_sale"),
+        F.sum(F.when(hist, revenue)).alias("monetary"),
+        F.count_if(hist).alias("sale_lines"),
         F.sum(F.when(hist, F.col("quantity"))).alias("total_items"),
-        F.sum(F.when(sale & in_rates, F.col("quantity"))).alias("_sold"),
-        F.abs(F.sum(F.when(is_return() & in_rates, F.col("quantity")))).alias("_returned"),
-        F.count_if(in_label).alias("_label_lines"),
-    ).where(F.col("_last").isNotNull())
-    history = lines.where(hist)
-    invoices = history.groupBy("customer_id").agg(F.count_distinct("invoice_no").alias("frequency"))
-    products = history.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
-    country = modal_value(history, "customer_id", "country", "country")
-    agg = totals.join(invoices, "customer_id").join(products, "customer_id").join(country, "customer_id", "left")
+        F.sum(F.when(sale & in_rates, F.col("quantity"))).alias("units_sold"),
+        F.sum(F.when(is_return() & in_rates, F.col("quantity"))).alias("units_returned"),
+        F.count_if(in_label).alias("label_lines"),
+    )
+
 
-    monetary = F.col("_monetary").cast("decimal(18,3)")
-    last_month = F.month("_last")
-    return agg.select(
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One row per customer from the totals of separate sets of lines."""
+    extremes = {"last_sale": F.max, "first_sale": F.min}
+    return totals.groupBy("customer_id").agg(
+        *[extremes.get(c, F.sum)(c).alias(c) for c in totals.columns if c != "customer_id"]
+    )
+
+
+def feature_rows(totals: DataFrame, counts: DataFrame, cutoff: dt.datetime = config.CUTOFF) -> DataFrame:
+    """The features of customers with a sale until ``cutoff``, but for the country group.
+
+    ``counts`` has each customer's frequency, unique_products and country.
+    """
+    cut, last_month = ts_literal(cutoff), F.month("last_sale")
+    returned = F.abs(F.coalesce("units_returned", F.lit(0)))
+    return totals.where(F.col("last_sale").isNotNull()).join(counts, "customer_id").select(
         "customer_id",
-        elapsed_days(F.col("_last"), cut).alias("recency"),
+        elapsed_days(F.col("last_sale"), cut).alias("recency"),
         "frequency",
-        monetary.alias("monetary"),
-        (F.col("_monetary").cast("double") / F.col("_lines")).alias("avg_order_value"),
+        F.col("monetary").cast("decimal(18,3)").alias("monetary"),
+        (F.col("monetary").cast("double") / F.col("sale_lines")).alias("avg_order_value"),
         "unique_products",
         F.col("total_items").cast("bigint").alias("total_items"),
-        elapsed_days("_first", "_last").alias("tenure"),
+        elapsed_days("first_sale", "last_sale").alias("tenure"),
         "country",
         last_month.cast("int").alias("last_purchase_month"),
         season(last_month).alias("season"),
-        _return_rate(F.coalesce("_sold", F.lit(0)), F.coalesce("_returned", F.lit(0))).alias("return_rate"),
-        F.when(F.col("_label_lines") > 0, 0).otherwise(1).cast("int").alias("churned"),
+        _return_rate(F.coalesce("units_sold", F.lit(0)), returned).alias("return_rate"),
+        F.when(F.col("label_lines") > 0, 0).otherwise(1).cast("int").alias("churned"),
     )
 
 
+def customer_feature_core(
+    lines: DataFrame,
+    cutoff: dt.datetime = config.CUTOFF,
+    label_start: dt.datetime = config.LABEL_START,
+    label_end: dt.datetime = config.LABEL_END,
+    return_until: dt.datetime | None = None,
+    sale: Column | None = None,
+    revenue: Column | None = None,
+) -> DataFrame:
+    """Every per-customer feature except the country group, which depends on all customers.
+
+    ``sale`` tells which lines are sales and ``revenue`` what they earned, where lines
+    don't follow the rules of invoice lines.
+
+    Sums, extremes and counts come from one aggregation over sale and return
+    lines; the two distinct counts and the modal country are separate
+    aggregations over history sales, each combining map-side (the distinct
+    counts shuffle on (customer, value) first, so no customer's lines meet in
+    one task). All four results are partitioned by customer id, so they join
+    without another shuffle; mixing the distinct counts and the mode in a
+    single aggregation would instead force a slow sort-based plan.
+    """
+    totals = line_totals(lines, cutoff, label_start, label_end, return_until, sale, revenue)
+    history = lines.where((is_sale() if sale is None else sale) & (F.col("invoice_date") <= ts_literal(cutoff)))
+    invoices = history.groupBy("customer_id").agg(F.count_distinct("invoice_no").alias("frequency"))
+    products = history.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
+    country = modal_value(history, "customer_id", "country", "country")
+    counts = invoices.join(products, "customer_id").join(country, "customer_id", "left")
+    return feature_rows(totals, counts, cutoff)
+
+
 def assign_country_groups(core: DataFrame, top: int = config.TOP_COUNTRIES) -> DataFrame:
     """Add ``country_group``: the country if among the ``top`` with most customers, else 'Other'."""
     top_countries = top_categories(core, "country", top)

@@ -274,17 +274,13 @@ REFRESH_SPLIT = "2011-07-01 00:00:00"
 
 
 def incremental_features_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Store features of the lines before the split date, then merge all later lines into them."""
+    """Store features of the lines before the split date, then add all later lines to them."""
     lines = invoice_lines(spark, input_dir)
     split = F.lit(REFRESH_SPLIT).cast("timestamp_ntz")
-    base, increment = lines.where(F.col("invoice_date") < split), lines.where(F.col("invoice_date") >= split)
-    path = _stage_path(spark, input_dir, "incremental_features")
-    customers = lines.agg(F.approx_count_distinct("customer_id").alias("n")).first()["n"]
-    buckets = incremental.bucket_count(int(customers))
-    incremental.store_features(features.customer_features(base), path, buckets)
-    return incremental.refresh_features(
-        spark, path, lines, increment, config.scratch_path(spark, input_dir, "incremental_staging"), buckets
-    )
+    store = incremental.FeatureStore(config.scratch_path(spark, input_dir, "incremental_features"))
+    store.add(lines.where(F.col("invoice_date") < split), 0)
+    store.add(lines.where(F.col("invoice_date") >= split), 1)
+    return store.current(spark)
 
 
 def rfm_quintiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:

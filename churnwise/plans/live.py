@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from churnwise import config
 from churnwise.operators import cleaning
+from churnwise.plans.batch import features_of
+from churnwise.plans.modelling import stored_scores
 from churnwise.sources.tables import read_input
 from churnwise.streaming import live
 
@@ -73,6 +75,19 @@ def live_customer_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     return upsert.current(spark)
 
 
+def live_winbacks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customers counted as churned who buy again in the live feed, with their score and new revenue."""
+    base = _stream_dir(spark, input_dir, "live_winbacks")
+    log = live.ChangeLog(f"{base}/log")
+    changes = live.invoice_changes(_feed(spark, input_dir), config.LABEL_START)
+    live.start_change_log(changes, log, f"{base}/checkpoint").awaitTermination()
+    invoices = log.latest(spark, ["customer_id", "invoice_no"])
+    log.compact(spark, invoices)
+    churned = features_of(spark, input_dir).where("churned = 1").select("customer_id")
+    churned = stored_scores(spark, input_dir).select("customer_id", "churn_probability").join(churned, "customer_id")
+    return live.winbacks(log.latest(spark, ["customer_id", "invoice_no"]), churned)
+
+
 def live_ingest_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows and event-time range per delivery batch of the live feed, in arrival order."""
     return live.ingest_audit(read_input(spark, input_dir, "live_lines"))

@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import config
-from churnwise.functions.rules import expected_revenue_at_risk, risk_action, risk_tier
+from churnwise.functions.rules import (
+    expected_revenue_at_risk, is_return, is_sale, line_revenue, risk_action, risk_tier, ts_literal,
+)
 from churnwise.operators import campaigns, drift, explain, features, metrics, models, preparation, reports, resampling
 from churnwise.operators.models import ModelBundle
 from churnwise.plans.batch import features_of
 from churnwise.sources.tables import read_input, write_and_reload
+from churnwise.streaming import live
 
 log = logging.getLogger("churnwise")
 
@@ -225,6 +228,41 @@ def score_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     return write_and_reload(scored, _path(spark, input_dir, "scored_customers"))
 
 
+CURRENT_COLUMNS = [
+    "customer_id", "recency", "frequency", "monetary", "return_rate",
+    "churn_probability", "revenue_at_risk", "segment",
+]
+
+
+def current_lines(spark: SparkSession, input_dir: str, until: dt.datetime) -> DataFrame:
+    """Sale and return lines of history and the sales of the live feed, up to a time.
+
+    Live lines count once however often they were delivered. Positive quantities are sales
+    throughout, and ``revenue`` is what the line earned.
+    """
+    history = read_input(spark, input_dir, "invoice_lines").where(is_sale() | is_return())
+    feed = live.deduplicated(read_input(spark, input_dir, "live_lines")).where("quantity > 0")
+    columns = ["customer_id", "invoice_no", "stock_code", "country", "invoice_date", "quantity", "revenue"]
+    lines = history.withColumn("revenue", line_revenue("quantity", "unit_price")).select(*columns).unionByName(
+        feed.withColumn("revenue", F.col("revenue").cast("decimal(18,3)")).select(*columns)
+    )
+    return lines.where(F.col("invoice_date") <= ts_literal(until))
+
+
+def current_churn_scores(spark: SparkSession, input_dir: str, as_of: dt.datetime = config.TODAY) -> DataFrame:
+    """Score every customer as of today, from history and the live feed, with the stored bundle.
+
+    Replaces the stored table of current scores. Countries that the bundle has no group for count as 'Other'.
+    """
+    bundle = ensure_bundle(spark, input_dir)
+    rows = features.customer_feature_core(
+        current_lines(spark, input_dir, as_of), cutoff=as_of, sale=F.col("quantity") > 0, revenue=F.col("revenue")
+    )
+    group = F.when(F.col("country").isin(bundle.levels), F.col("country")).otherwise("Other")
+    scored = score_features(bundle, rows.withColumn("country_group", group)).select(*CURRENT_COLUMNS)
+    return write_and_reload(scored, _path(spark, input_dir, "current_churn_scores"))
+
+
 def _holdout_profit(prep: Prepared, scored: DataFrame) -> DataFrame:
     """Campaign profit per threshold over scored test rows."""
     return campaigns.threshold_profit(scored.join(prep.features.select("customer_id", "monetary"), "customer_id").select(

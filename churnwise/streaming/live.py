@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.rules import ts_literal
 from churnwise.operators.ranking import global_row_number
 from churnwise.sources.tables import LIVE_LINE_SCHEMA
 
@@ -112,9 +115,12 @@ class ChangeLog:
         self.path = path.rstrip("/")
         self.snapshots = f"{self.path}_snapshot"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's rows, replacing an earlier attempt of the same batch."""
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, *folders: str) -> None:
+        """Store one micro-batch's rows, replacing an earlier attempt of the same batch.
+
+        Rows are put into folders by the columns named in ``folders``, by which readers can prune.
+        """
+        df.write.mode("overwrite").partitionBy(*folders).parquet(f"{self.path}/batch={batch_id}")
 
     @staticmethod
     def _try_read(spark, path: str) -> DataFrame | None:
@@ -200,6 +206,32 @@ def start_change_log(changes: DataFrame, log: ChangeLog, checkpoint: str, trigge
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def invoice_changes(stream: DataFrame, since: dt.datetime) -> DataFrame:
+    """Streaming purchases per customer and invoice over distinct lines dated at or after ``since``.
+
+    No watermark: a line counts however late it arrives, and its invoice is updated then.
+    """
+    bought = (F.col("quantity") > 0) & (F.col("invoice_date") >= ts_literal(since))
+    return stream.where(bought).dropDuplicates(LIVE_CONTENT).groupBy("customer_id", "invoice_no").agg(
+        F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def winbacks(invoices: DataFrame, churned: DataFrame) -> DataFrame:
+    """The customers counted as churned who bought again, with what they have brought in since.
+
+    ``invoices`` has one row per customer and invoice (``invoice_changes``, newest rows), ``churned``
+    the customers counted as churned with their churn_probability. The invoices cover all
+    customers, so the result is right whoever counts as churned when it is read.
+    """
+    bought = invoices.groupBy("customer_id").agg(
+        F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
+        F.count("*").alias("invoices"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+    return bought.join(churned.select("customer_id", "churn_probability"), "customer_id")
+
+
 def customer_summary(sales: DataFrame) -> DataFrame:
     """Per customer: last purchase, distinct invoices, lines and revenue."""
     return sales.groupBy("customer_id").agg(
