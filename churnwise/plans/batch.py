@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import config
-from churnwise.operators import baskets, cleaning, features, incremental, marts, quality, reports
+from churnwise.operators import baskets, cleaning, features, incremental, lifetimes, marts, quality, reports
 from churnwise.sources import csv_extract, warehouse
 from churnwise.streaming import live
 from churnwise.sources.tables import read_input, write_and_reload
@@ -283,6 +283,16 @@ def incremental_features_refresh(spark: SparkSession, input_dir: str) -> DataFra
     return store.current(spark)
 
 
+def repurchase_curves(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How long customers take to buy again, by the number of purchases made so far."""
+    return lifetimes.repurchase_curves(cleaning.clean_sales(invoice_lines(spark, input_dir)))
+
+
+def expected_customer_value(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Purchases and revenue to expect from every customer in the three months after the feature cutoff."""
+    return lifetimes.expected_customer_value(cleaning.clean_sales(invoice_lines(spark, input_dir)), config.CUTOFF)
+
+
 def rfm_quintiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """RFM quintile scores from approximate tile boundaries, with segment labels."""
     rfm = marts.rfm_base(staged_transactions(spark, input_dir), config.MART_AS_OF)

@@ -322,3 +322,21 @@ WITH features AS ({CUSTOMER_FEATURES_SQL})
 SELECT customer_id, return_rate, monetary, CASE WHEN churned = 1 THEN 'Churned' ELSE 'Active' END AS status
 FROM features
 """
+
+REPURCHASE_CURVES_SQL = f"""
+WITH purchases AS (SELECT DISTINCT customer_id, CAST(invoice_date AS DATE) AS day FROM ({SALES_SQL})),
+waits AS (
+    SELECT LEAST(ROW_NUMBER() OVER w, 5) AS purchase_number, day, LEAD(day) OVER w AS next_day,
+           (SELECT MAX(day) FROM purchases) AS last_day
+    FROM purchases WINDOW w AS (PARTITION BY customer_id ORDER BY day)
+),
+lengths AS (SELECT purchase_number, COALESCE(next_day, last_day) - day AS days, next_day FROM waits),
+ends AS (SELECT purchase_number, days, COUNT(*) AS returned FROM lengths WHERE next_day IS NOT NULL GROUP BY ALL),
+risks AS (
+    SELECT e.*, (SELECT COUNT(*) FROM lengths l WHERE l.purchase_number = e.purchase_number AND l.days >= e.days) AS at_risk
+    FROM ends e
+)
+SELECT CAST(purchase_number AS INT) AS purchase_number, CAST(days AS INT) AS days, at_risk, returned,
+       PRODUCT(1 - returned / at_risk) OVER (PARTITION BY purchase_number ORDER BY days) AS waiting_share
+FROM risks
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import config
-from churnwise.operators import cleaning
+from churnwise.operators import activity, cleaning
 from churnwise.plans.batch import features_of
 from churnwise.plans.modelling import stored_scores
 from churnwise.sources.tables import read_input
@@ -88,6 +88,22 @@ def live_winbacks(spark: SparkSession, input_dir: str) -> DataFrame:
     return live.winbacks(log.latest(spark, ["customer_id", "invoice_no"]), churned)
 
 
+def live_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each customer's shopping visits in the live feed, corrected when late lines arrive."""
+    base = _stream_dir(spark, input_dir, "live_sessions")
+    log = live.VisitLog(f"{base}/tables")
+    log.start(_feed(spark, input_dir), f"{base}/checkpoint").awaitTermination()
+    return log.current(spark)
+
+
+def active_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customers active in the last 1, 7, 30 and 90 days, for each day, from stored daily summaries."""
+    summaries = activity.DailyActivity(f"{config.workspace(spark, input_dir)}/daily_activity")
+    summaries.add(cleaning.clean_sales(read_input(spark, input_dir, "invoice_lines")), 0)
+    summaries.add(read_input(spark, input_dir, "live_lines").where("quantity > 0"), 1)
+    return summaries.active_customers(spark)
+
+
 def live_ingest_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows and event-time range per delivery batch of the live feed, in arrival order."""
     return live.ingest_audit(read_input(spark, input_dir, "live_lines"))

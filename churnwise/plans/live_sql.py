@@ -3,7 +3,7 @@ it has consumed the whole feed, computed over the feed at rest."""
 
 from __future__ import annotations
 
-from churnwise.plans.batch_sql import SALES_SQL
+from churnwise.plans.batch_sql import CUSTOMER_FEATURES_SQL, SALES_SQL
 
 CONTENT = "invoice_no, customer_id, stock_code, quantity, unit_price, revenue, country, invoice_date"
 
@@ -43,3 +43,41 @@ SELECT customer_id, MAX(invoice_date) AS last_purchase, COUNT(DISTINCT invoice_n
        COUNT(*) AS lines, CAST(SUM(revenue) AS DECIMAL(28,3)) AS revenue
 FROM everything GROUP BY customer_id
 """
+
+LIVE_SESSIONS_SQL = f"""
+WITH fed AS (SELECT DISTINCT {CONTENT} FROM live_lines),
+marked AS (
+    SELECT *, CASE WHEN invoice_date <= LAG(invoice_date) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+    FROM fed WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_date)
+),
+numbered AS (
+    SELECT *, SUM(begins) OVER (PARTITION BY customer_id ORDER BY invoice_date ROWS UNBOUNDED PRECEDING) AS visit
+    FROM marked
+)
+SELECT customer_id, MIN(invoice_date) AS visit_start, MAX(invoice_date) AS visit_end,
+       COUNT(DISTINCT invoice_no) AS invoices, COUNT(DISTINCT stock_code) AS products, COUNT(*) AS lines,
+       CAST(SUM(revenue) AS DECIMAL(28,2)) AS revenue
+FROM numbered GROUP BY customer_id, visit
+"""
+
+ACTIVE_CUSTOMERS_SQL = f"""
+WITH purchases AS (
+    SELECT customer_id, CAST(invoice_date AS DATE) AS day FROM ({SALES_SQL})
+    UNION SELECT customer_id, CAST(invoice_date AS DATE) FROM live_lines WHERE quantity > 0
+)
+SELECT d.day, COUNT(DISTINCT CASE WHEN p.day = d.day THEN p.customer_id END) AS active_1,
+       COUNT(DISTINCT CASE WHEN p.day > d.day - 7 THEN p.customer_id END) AS active_7,
+       COUNT(DISTINCT CASE WHEN p.day > d.day - 30 THEN p.customer_id END) AS active_30,
+       COUNT(DISTINCT p.customer_id) AS active_90
+FROM (SELECT DISTINCT day FROM purchases) d JOIN purchases p ON p.day <= d.day AND p.day > d.day - 90
+GROUP BY d.day
+"""
+
+# Without the churn probability, which comes from a fitted model.
+LIVE_WINBACKS_SQL = f"""
+SELECT customer_id, MIN(invoice_date) AS first_purchase, MAX(invoice_date) AS last_purchase,
+       COUNT(DISTINCT invoice_no) AS invoices, CAST(SUM(revenue) AS DECIMAL(28,2)) AS revenue
+FROM (SELECT DISTINCT {CONTENT} FROM live_lines WHERE quantity > 0 AND invoice_date >= TIMESTAMP '2011-10-01')
+WHERE customer_id IN (SELECT customer_id FROM ({CUSTOMER_FEATURES_SQL}) WHERE churned = 1)
+GROUP BY customer_id
+"""

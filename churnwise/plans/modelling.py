@@ -25,7 +25,7 @@ from churnwise import config
 from churnwise.functions.rules import (
     expected_revenue_at_risk, is_return, is_sale, line_revenue, risk_action, risk_tier, ts_literal,
 )
-from churnwise.operators import campaigns, drift, explain, features, metrics, models, preparation, reports, resampling
+from churnwise.operators import campaigns, drift, explain, features, metrics, models, preparation, reports, resampling, uncertainty
 from churnwise.operators.models import ModelBundle
 from churnwise.plans.batch import features_of
 from churnwise.sources.tables import read_input, write_and_reload
@@ -294,6 +294,12 @@ def holdout_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def holdout_uncertainty(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far the forest's holdout AUC and campaign profit could be luck."""
+    frame = write_and_reload(holdout_evaluation_frame(spark, input_dir), _scratch(spark, input_dir, "holdout_frame"))
+    return uncertainty.holdout_uncertainty(frame)
+
+
 def stored_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """The scored customers that ``score_customers`` stored last, scoring them first if there are none."""
     try:

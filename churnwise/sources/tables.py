@@ -73,10 +73,23 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
+# Keep texts as they are: quotes doubled inside quoted fields, which may hold line breaks, and blanks kept.
+_CSV = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+_CSV_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema.
+
+    CSV comes back as ``write_table`` wrote it, but for empty texts, which are missing then.
+    """
     reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**_CSV)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
@@ -91,7 +104,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """Replace the table at ``path`` with ``df``."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**_CSV, **_CSV_TIMES)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

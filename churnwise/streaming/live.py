@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.rules import ts_literal
@@ -232,6 +232,60 @@ def winbacks(invoices: DataFrame, churned: DataFrame) -> DataFrame:
     return bought.join(churned.select("customer_id", "churn_probability"), "customer_id")
 
 
+def visits(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's shopping visits: lines at most ``gap_minutes`` after the one before belong together.
+
+    Only a customer's distinct times are put in order, so lines and invoices can be many.
+    """
+    times, order = lines.select("customer_id", "invoice_date").distinct(), Window.partitionBy("customer_id").orderBy("invoice_date")
+    before = F.lag("invoice_date").over(order)
+    begins = before.isNull() | (F.col("invoice_date") > before + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
+    times = times.withColumn("begin", F.when(begins, F.col("invoice_date"))).select(
+        "customer_id", "invoice_date", F.last("begin", ignorenulls=True).over(order).alias("visit_start")
+    )
+    return lines.join(times, ["customer_id", "invoice_date"]).groupBy("customer_id", "visit_start").agg(
+        F.max("invoice_date").alias("visit_end"), F.count_distinct("invoice_no").alias("invoices"),
+        F.count_distinct("stock_code").alias("products"), F.count("*").alias("lines"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+class VisitLog:
+    """Shopping visits kept current from the live feed.
+
+    A late line may extend a visit or join two into one. So each micro-batch stores its new lines,
+    and rewrites all visits of the customers that have any; a customer's visits are those of the
+    newest batch that names them. The stream's state remembers the distinct lines.
+    """
+
+    def __init__(self, path: str, gap_minutes: int = 30, buckets: int = 64):
+        self.lines, self.visits = ChangeLog(f"{path}/lines"), ChangeLog(f"{path}/visits")
+        self.gap, self.buckets = gap_minutes, buckets
+
+    def add(self, lines: DataFrame, batch_id: int) -> None:
+        """Store new lines and the visits that they change; a repeated batch replaces its earlier attempt."""
+        spark = lines.sparkSession
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int").alias("bucket")
+        self.lines.write(lines.select("customer_id", "invoice_date", "invoice_no", "stock_code", "revenue", bucket), batch_id, "bucket")
+        known = self.lines.read(spark, before=batch_id + 1)
+        touched = known.where(F.col("batch") == batch_id).select("customer_id", "bucket").distinct()
+        # Only folders that hold one of these customers are read.
+        folders = [row[0] for row in touched.select("bucket").distinct().collect()]
+        own = known.where(F.col("bucket").isin(folders)).join(touched.select("customer_id"), "customer_id", "left_semi")
+        self.visits.write(visits(own, self.gap), batch_id)
+
+    def start(self, feed: DataFrame, checkpoint: str, trigger: dict | None = None):
+        """Keep the visits current until the feed is caught up, or as ``trigger`` says."""
+        writer = feed.dropDuplicates(LIVE_CONTENT).writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.add)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def current(self, spark) -> DataFrame:
+        """All visits now."""
+        found = self.visits.read(spark)
+        newest = found.groupBy("customer_id").agg(F.max("batch").alias("batch"))
+        return found.join(newest, ["customer_id", "batch"]).drop("batch")
+
+
 def customer_summary(sales: DataFrame) -> DataFrame:
     """Per customer: last purchase, distinct invoices, lines and revenue."""
     return sales.groupBy("customer_id").agg(

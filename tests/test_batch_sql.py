@@ -33,12 +33,14 @@ CASES = {
     "cohort_retention": (batch.cohort_retention, batch_sql.COHORT_RETENTION_SQL),
     "cohort_matrix": (batch.cohort_matrix, batch_sql.COHORT_MATRIX_SQL),
     "incremental_features_refresh": (batch.incremental_features_refresh, batch_sql.CUSTOMER_FEATURES_SQL),
+    "repurchase_curves": (batch.repurchase_curves, batch_sql.REPURCHASE_CURVES_SQL),
     "feature_matrix": (modelling.feature_matrix, modelling_sql.FEATURE_MATRIX_SQL),
     "live_ingest_audit": (live.live_ingest_audit, live_sql.LIVE_INGEST_AUDIT_SQL),
     "live_late_lines": (live.live_late_lines, live_sql.LIVE_LATE_LINES_SQL),
     "live_dedup": (live.live_dedup, live_sql.LIVE_DEDUP_SQL),
     "live_hourly_revenue": (live.live_hourly_revenue, live_sql.LIVE_HOURLY_REVENUE_SQL),
     "live_customer_upsert": (live.live_customer_upsert, live_sql.LIVE_CUSTOMER_UPSERT_SQL),
+    "live_sessions": (live.live_sessions, live_sql.LIVE_SESSIONS_SQL),
 }
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import drift, preparation
 from churnwise.operators.models import ModelBundle
-from churnwise.plans import batch, modelling
+from churnwise.plans import batch, live, live_sql, modelling, modelling_sql
 from churnwise.sources.tables import read_input
+from tests.helpers import duckdb_frame, same_rows
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +134,27 @@ def test_backtest_sees_only_what_was_known(spark, small_dir, workspace):
     assert last["train_customers"] < last["customers"] and 0 <= last["forest_auc"] <= 1
     # Nobody had bought anything by the other date.
     assert before_all[1:] == (dt.date(1999, 10, 31), 0, 0, 0, None, None)
+
+
+def test_current_scores_cover_history_and_the_feed(spark, small_dir, workspace):
+    scored = modelling.current_churn_scores(spark, small_dir)
+    known = scored.select("customer_id", "recency", "frequency", "monetary", "return_rate")
+    ok, message = same_rows(known.toPandas(), duckdb_frame(modelling_sql.CURRENT_CUSTOMERS_SQL, small_dir))
+    assert ok, message
+    assert scored.where("churn_probability BETWEEN 0 AND 1").count() == scored.count()
+    # As of the feature cutoff, customers get the scores of the regular scoring job.
+    at_cutoff = modelling.current_churn_scores(spark, small_dir, dt.datetime(2011, 9, 30))
+    usual = modelling.score_features(modelling.ensure_bundle(spark, small_dir), batch.customer_features_leak_free(spark, small_dir))
+    pairs = at_cutoff.alias("x").join(usual.alias("y"), "customer_id")
+    assert pairs.count() == usual.count()
+    # Only late live lines of the time before may move a customer.
+    assert pairs.where("x.monetary = y.monetary AND abs(x.churn_probability - y.churn_probability) > 1e-9").count() == 0
+
+
+def test_winbacks_carry_the_stored_scores(spark, small_dir, workspace):
+    for _ in range(2):  # the second run finds nothing new
+        found = live.live_winbacks(spark, small_dir)
+        ok, message = same_rows(found.drop("churn_probability").toPandas(), duckdb_frame(live_sql.LIVE_WINBACKS_SQL, small_dir))
+        assert ok, message
+    scores = modelling.stored_scores(spark, small_dir)
+    assert found.join(scores, ["customer_id", "churn_probability"]).count() == found.count() > 0

@@ -1,5 +1,7 @@
 """Streaming jobs: results equal the feed at rest, and restarts neither lose nor repeat rows."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from churnwise.sources.tables import read_input
@@ -130,3 +132,59 @@ def test_compacted_logs_stay_exact_across_runs(spark, small_dir, scratch):
     want = live.hourly_changes(rest)  # the same aggregation over the feed at rest
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(log.snapshots).select("at").distinct().count() == 2
+
+
+def test_winbacks_and_visits_across_restarts(spark, small_dir, scratch):
+    feed, log, visits = f"{scratch}/feed", live.ChangeLog(f"{scratch}/invoices"), live.VisitLog(f"{scratch}/visits", buckets=4)
+
+    def run():
+        stream = live.live_stream(spark, f"{feed}/*", max_files_per_trigger=1)
+        live.start_change_log(live.invoice_changes(stream, dt.datetime(2011, 12, 10)), log, f"{scratch}/cp1").awaitTermination()
+        visits.start(stream, f"{scratch}/cp2").awaitTermination()
+
+    _feed_files(spark, small_dir, feed, only=[0])
+    run()
+    rest = _feed_files(spark, small_dir, feed, only=[1, 2])
+    run()
+    run()
+    lines = {tuple(r) for r in rest.select(*live.LIVE_CONTENT).collect()}  # distinct lines of the whole feed
+    place = {name: i for i, name in enumerate(live.LIVE_CONTENT)}
+    bought = {}
+    for line in lines:
+        if line[place["quantity"]] > 0 and line[place["invoice_date"]] >= dt.datetime(2011, 12, 10):
+            bought.setdefault(line[place["customer_id"]], []).append(line)
+    churned = sorted(bought)[::2]
+    table = spark.createDataFrame([(c, 0.5) for c in [*churned, -1]], "customer_id long, churn_probability double")
+    found = live.winbacks(log.latest(spark, ["customer_id", "invoice_no"]), table).collect()
+    of = lambda c, name: [line[place[name]] for line in bought[c]]
+    assert {tuple(r) for r in found} == {
+        (c, min(of(c, "invoice_date")), max(of(c, "invoice_date")), len(set(of(c, "invoice_no"))), sum(of(c, "revenue")), 0.5) for c in churned
+    }
+    want = live.visits(rest.select(*live.LIVE_CONTENT).distinct())
+    got = visits.current(spark).select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_late_line_joins_two_visits(spark, scratch):
+    # Made-up feed lines: half past follows the full hour at once, eleven comes too late, until a line in between arrives.
+    line = lambda hour, minute: ("1", 1, "A", 1, None, 2, "UK", dt.datetime(2011, 12, 10, hour, minute), dt.datetime(2011, 12, 11))
+    log = live.VisitLog(f"{scratch}/visits")
+    table = lambda *times: spark.createDataFrame([line(*t) for t in times], ", ".join(f"{c} {t}" for c, t in zip(
+        [*live.LIVE_CONTENT, "inserted_at"], ["string", "long", "string", "long", "int", "int", "string", "timestamp_ntz", "timestamp_ntz"])))
+    log.add(table((10, 0), (10, 30), (11, 1)), 0)
+    assert sorted(r.lines for r in log.current(spark).collect()) == [1, 2]
+    for _ in range(2):  # the batch is tried twice
+        log.add(table((10, 45)), 1)
+        assert [(r.visit_start.hour, r.visit_end.minute, r.lines, r.invoices) for r in log.current(spark).collect()] == [(10, 1, 4, 1)]
+
+
+def test_active_customers_from_daily_summaries(spark, small_dir, odd_dir):
+    from churnwise.plans import live as jobs, live_sql
+    from tests.helpers import duckdb_frame
+
+    for folder in (small_dir, odd_dir):
+        want = {r.day.date(): r[1:] for r in duckdb_frame(live_sql.ACTIVE_CUSTOMERS_SQL, folder).itertuples(index=False)}
+        got = {r.day: r[1:] for r in jobs.active_customers(spark, folder).collect()}
+        assert got.keys() == want.keys()
+        for day, counts in want.items():
+            assert all(abs(x - y) <= (0.05 * y if y >= 20 else 0) for x, y in zip(got[day], counts))
