@@ -177,7 +177,7 @@ def packed_sequences(documents: DataFrame, tokenizer: str, end_id: int, capacity
     stay whole. A missing text counts as empty and is an end id alone. Repeated rows are packed each on its
     own, also those without an id.
     """
-    pieces = stored(_pieces(documents, tokenizer, end_id, capacity), "pieces")
+    pieces = stored(_pieces(documents, tokenizer, end_id, capacity), "pieces", compression="zstd")
     counts = stored(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-counts")
     # At most one row per possible length.
     by_length = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
