@@ -29,6 +29,8 @@ _MANY = 255
 QUERIES = 256
 # Places of all sketches that are compared with the queries at once, which bounds the memory of the matrices.
 _CELLS = 1 << 22
+# Documents whose sketches and terms are unpacked at once.
+_ROWS = 2000
 # Documents that are scored first; each time the next four times as many.
 _FIRST = 16
 
@@ -200,7 +202,8 @@ def search(index: DataFrame, items: DataFrame, best: int = 10) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task = _Search(texts, best, total["n"], total["terms"])
             for batch in batches:
-                task.add(batch)
+                for at in range(0, batch.num_rows, _ROWS):
+                    task.add(batch.slice(at, _ROWS))
             for name, query in zip(names, task.queries):
                 if len(query.scores):
                     yield pa.record_batch({
