@@ -91,6 +91,39 @@ for _code, _version, _words in [
         f"{_id}-redistribute-version": f"{_terms} version {_number} {_publisher}",
     })
 
+#: What everyday notices call a licence, after normalisation. "MIT" alone would be too common a word to be looked for anywhere.
+NAMES = {
+    "AGPL-3.0-only": ["gnu affero general public license version 3", "gnu affero general public license v3 0", "gnu agplv3"],
+    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license"],
+    "CC0-1.0": ["cc0 1 0", "creative commons zero"],
+    "GPL-2.0-only": ["gnu general public license version 2", "gnu general public license v2 0", "gnu gplv2"],
+    "GPL-3.0-only": ["gnu general public license version 3", "gnu general public license v3 0", "gnu gplv3"],
+    "ISC": ["isc license"],
+    "LGPL-3.0-only": ["gnu lesser general public license version 3", "gnu lesser general public license v3 0", "gnu lgplv3"],
+    "MIT": ["mit license"],
+    "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"],
+}
+for _code, _words in [
+    ("BY", "attribution"), ("BY-SA", "attribution sharealike"), ("BY-ND", "attribution noderivatives"), ("BY-NC", "attribution noncommercial"),
+    ("BY-NC-SA", "attribution noncommercial sharealike"), ("BY-NC-ND", "attribution noncommercial noderivatives"),
+]:
+    _short = f"cc {_code.lower().replace('-', ' ')}"
+    # A notice without a version names the family only.
+    NAMES[f"CC-{_code}"] = [f"creative commons {_words}", _short]
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _number = _version.replace(".", " ")
+        NAMES[f"CC-{_code}-{_version}"] = [f"creative commons {_words} {_number}", f"{_short} {_number}"]
+_SPDX = {name.lower().replace("-", " ").replace(".", " "): name for name in [*NAMES, *(name for name, _ in RULES)]}
+_NAMED = {spelt: name for name, spellings in NAMES.items() for spelt in spellings}
+_either = lambda names: "|".join(sorted(names, key=len, reverse=True))
+# A notice says "under", a heading is the name alone, and source files have a line for machines.
+_NOTICE = rf"\bunder (?:the )?(?:terms of )?(?:the |a |an )?({_either(_NAMED)})\b(?! or (?:any |\(?at your option\)? )?later)"
+_HEADING = rf"^(?:the )?({_either(x for x in _NAMED if 'license' in x)})$"
+_MACHINE = rf"^spdx license identifier ({_either(_SPDX)})$"
+RULES.extend((name, [f"named-{name}"]) for name in dict.fromkeys([*_NAMED.values(), *_SPDX.values()]))
+
 #: A licence that another one contains is reported only if the larger one isn't there.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
@@ -129,17 +162,31 @@ def _identifiers(text: Column) -> Column:
     plain = lambda part: F.btrim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))
     sentences = F.transform(F.split(text, _ENDS), plain)
     lines = F.transform(F.split(text, r"\n"), plain)
-    both = F.when(F.size(sentences) > 0, F.concat(F.array_except(lines, sentences), sentences))
-    found = F.filter(both, lambda part: F.array_contains(known, part))
-    return F.transform(found, lambda part: F.get(names, (F.array_position(known, part) - 1).cast("int")))
+    spelt = F.create_map(*[F.lit(x) for pair in (_SPDX | _NAMED).items() for x in pair])
+
+    def identifier(*patterns: str):
+        """The known sentence that a part is, or the licence that it names by one of the patterns."""
+        name = lambda part: F.coalesce(*[F.nullif(F.regexp_extract(part, x, 1), F.lit("")) for x in patterns])
+        return lambda part: F.coalesce(
+            F.get(names, (F.array_position(known, part) - 1).cast("int")),
+            F.when(part.rlike("licen[cs]e|under"), F.concat(F.lit("named-"), F.try_element_at(spelt, name(part)))),
+        )
+
+    # A line may end within a name, so notices are looked for in sentences only.
+    found = F.concat(
+        F.transform(F.array_except(lines, sentences), identifier(_HEADING, _MACHINE)),
+        F.transform(sentences, identifier(_NOTICE, _HEADING, _MACHINE)),
+    )
+    return F.array_compact(found)
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
     """The licences that every document names or quotes: doc_id, licenses and sentences.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. ``licenses`` has SPDX names in
-    alphabetical order, ``sentences`` the identifiers of the known sentences found. Missing and
-    empty texts have neither, and a sentence that isn't known counts for nothing.
+    alphabetical order (Creative Commons notices without a version give the family, as in CC-BY),
+    ``sentences`` the identifiers of the known sentences and the licences named. Missing and
+    empty texts have neither, and any other sentence counts for nothing.
     """
     none = F.array().cast("array<string>")
     found = documents.select("doc_id", F.when(F.col("text").rlike(SIGNS), _identifiers(F.col("text"))).otherwise(none).alias("sentences"))

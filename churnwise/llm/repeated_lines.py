@@ -41,10 +41,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     removed = later.groupBy("row_key").agg(F.collect_set("position").alias("starts"))
 
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda i: F.array(i, i + 1, i + 2))))
-    rows = numbered.join(removed, "row_key", "left").withColumn("covered", F.coalesce(covered, F.array().cast("array<int>")))
-    rows = rows.withColumn("gone", F.transform("covered", lambda i: F.get("lines", i)["i"]))
-    kept = F.expr(r"transform(array_except(sequence(0, size(split(text, '\n')) - 1), gone), i -> get(split(text, '\n'), i))")
+    # Split before the join, a text is split once, not again for every line that stays.
+    parts = numbered.select("row_key", "doc_id", F.expr(r"split(text, '\n')").alias("parts"), F.expr("lines.i").alias("places"))
+    rows = parts.join(removed, "row_key", "left").withColumn("covered", F.coalesce(covered, F.array().cast("array<int>")))
+    rows = rows.withColumn("gone", F.transform("covered", lambda i: F.get("places", i)))
+    stays = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("gone"))
     return rows.select(
-        "doc_id", F.size("lines").cast("long").alias("n_lines"), F.size("covered").cast("long").alias("n_removed"),
-        F.when(F.size("covered") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+        "doc_id", F.size("places").cast("long").alias("n_lines"), F.size("covered").cast("long").alias("n_removed"),
+        F.array_join(F.when(F.size("covered") > 0, F.transform(stays, lambda i: F.get("parts", i))).otherwise(F.col("parts")), "\n").alias("text"),
     )

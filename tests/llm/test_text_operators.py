@@ -316,12 +316,43 @@ def test_published_notices_are_found_however_they_are_wrapped(spark):
     assert [(texts[r.doc_id], r.licenses) for r in found.collect() if r.licenses != [texts[r.doc_id][0]]] == []
 
 
+def test_everyday_notices(spark):
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT", "Distributed under the MIT License.": "MIT",
+        "MIT License": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "This software is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike License.": "CC-BY-SA", "Photo: Jane Doe, under CC BY-NC-SA 2.0.": None,
+        "Published under CC BY-NC-SA 2.0, a free license.": "CC-BY-NC-SA-2.0", "Licensed under the MIT license.": "MIT",
+        "The license of MIT was under review.": None, "We met under the apache license plate.": None, "Its driving license fell under a car.": None,
+    }
+    rows = list(enumerate("Intro.\n\n" + text + "\n\nMore." for text in notices))
+    found = {r.doc_id: r.licenses for r in license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {text: found[i] for i, text in enumerate(notices)} == {text: [name] if name else [] for text, name in notices.items()}
+
+
 def test_starred_items_outside_comments_are_sentences(spark):
     items = [license_scan.SENTENCES[name].replace(" ", "\n  ", 9) for name in ("bsd-grant", "bsd-source", "bsd-binary")]
     table = spark.createDataFrame([(1, "see src/*\n* " + "\n* ".join(items))], "doc_id long, text string")
     assert license_scan.find_licenses(table).first().licenses == ["BSD-2-Clause"]
 
 
+def test_removed_lines_of_random_texts(spark):
+    pick = random.Random(8)
+    rows = [(i, "\n".join(pick.choices(["a", " b", "c ", "", "\t", "d"], k=pick.randint(0, 40)))) for i in range(25)]
+    seen, expected = set(), []
+    for doc_id, text in rows:
+        lines, gone = text.split("\n"), set()
+        places = [i for i, line in enumerate(lines) if line.strip()]
+        for i in range(len(places) - 2):
+            window = tuple(lines[j].strip() for j in places[i : i + 3])
+            gone |= set(places[i : i + 3]) if window in seen else set()
+            seen.add(window)
+        expected.append((doc_id, len(places), len(gone), "\n".join(line for i, line in enumerate(lines) if i not in gone)))
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_repeated_lines(spark, nothing):
     texts = ["a\nb\nc\nd", "x\n\na\n b\nc \nd\ny", "a\nb", None, "p\nq\nr\np\nq\nr"]
     rows = list(enumerate(texts)) + [(0, texts[0])]
