@@ -277,7 +277,7 @@ def incremental_features_refresh(spark: SparkSession, input_dir: str) -> DataFra
     """Store features of the lines before the split date, then add all later lines to them."""
     lines = invoice_lines(spark, input_dir)
     split = F.lit(REFRESH_SPLIT).cast("timestamp_ntz")
-    store = incremental.FeatureStore(config.scratch_path(spark, input_dir, "incremental_features"))
+    store = incremental.FeatureStore(config.scratch_path(spark, input_dir, "incremental_features"), buckets=16)
     store.add(lines.where(F.col("invoice_date") < split), 0)
     store.add(lines.where(F.col("invoice_date") >= split), 1)
     return store.current(spark)

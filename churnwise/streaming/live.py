@@ -120,6 +120,8 @@ class ChangeLog:
 
         Rows are put into folders by the columns named in ``folders``, by which readers can prune.
         """
+        if folders:
+            df = df.repartition(*folders)  # one file in each folder
         df.write.mode("overwrite").partitionBy(*folders).parquet(f"{self.path}/batch={batch_id}")
 
     @staticmethod
