@@ -1,4 +1,4 @@
-"""Which products customers buy together."""
+"""Which products customers buy together, and what to offer them next."""
 
 from __future__ import annotations
 
@@ -40,3 +40,22 @@ def bought_together(sales: DataFrame, k: int = 5) -> DataFrame:
         "stock_code", "rank", "companion", "baskets", share.alias("share"),
         (share / (F.col("companion_held") / F.lit(n_baskets))).alias("lift"),
     )
+
+
+def retention_offers(sales: DataFrame, companions: DataFrame, k: int = 3) -> DataFrame:
+    """For each customer, up to ``k`` products they never bought that go with what they buy.
+
+    ``companions`` is the result of ``bought_together``. Products that accompany most of a
+    customer's own come first, then those that share more baskets with them, then the smaller
+    code. Codes that don't start with a digit are postage, fees and the like, and are never
+    offered. Customers for whom nothing is left give no row.
+    """
+    bought = sales.select("customer_id", "stock_code").distinct()
+    offered = companions.where(F.col("companion").rlike("^[0-9]")).select("stock_code", "companion", "baskets")
+    candidates = bought.join(offered, "stock_code").groupBy("customer_id", F.col("companion").alias("stock_code")).agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("baskets").alias("baskets")
+    ).join(bought, ["customer_id", "stock_code"], "left_anti")
+    order = Window.partitionBy("customer_id").orderBy(F.desc("matches"), F.desc("baskets"), "stock_code")
+    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", "stock_code", "matches", "baskets"
+    )

@@ -121,6 +121,26 @@ def retention_target_list(scored: DataFrame) -> DataFrame:
     return ranked.select("rank", "customer_id", "segment", "tier", "action", P, RAR)
 
 
+def call_list(scored: DataFrame, offers: DataFrame, cost: float = config.CAMPAIGN_COST,
+              success_rate: float = config.CAMPAIGN_SUCCESS_RATE) -> DataFrame:
+    """Every high- and moderate-risk customer for whom contact pays, most profitable first.
+
+    ``offers`` holds ranked products per customer (customer_id, rank, stock_code); they become
+    one list per customer, which is empty where there are none.
+    """
+    profit = F.lit(success_rate) * F.col(RAR) - F.lit(float(cost))
+    targets = scored.select(
+        "customer_id", "segment", risk_tier(P).alias("tier"), risk_action(P).alias("action"), P, RAR,
+        profit.alias("expected_profit"),
+    ).where(F.col("tier").isin("high", "moderate") & (F.col("expected_profit") > 0))
+    ranked = global_row_number(targets, [F.desc("expected_profit"), F.asc("customer_id")], "rank")
+    lists = offers.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("rank", "stock_code"))).alias("_offers"))
+    return ranked.join(lists, "customer_id", "left").select(
+        "rank", "customer_id", "segment", "tier", "action", P, RAR, "expected_profit",
+        F.coalesce("_offers.stock_code", F.array().cast("array<string>")).alias("offer"),
+    )
+
+
 def campaign_roi(scored: DataFrame, scenarios: DataFrame, threshold: float = config.HIGH_RISK,
                  default_count: int = 100) -> DataFrame:
     """Revenue saved, spend, net and ROI of contacting the top-n customers, per scenario."""

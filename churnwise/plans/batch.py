@@ -59,6 +59,12 @@ def bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
     return baskets.bought_together(cleaning.clean_sales(invoice_lines(spark, input_dir)))
 
 
+def retention_offers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each customer, up to three products to offer that go with what they buy."""
+    sales = sales_of(spark, input_dir)
+    return baskets.retention_offers(sales, baskets.bought_together(sales))
+
+
 def return_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Units sold and returned and the return rate per customer, all history."""
     return features.return_rates(invoice_lines(spark, input_dir))

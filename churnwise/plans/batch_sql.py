@@ -41,6 +41,21 @@ FROM ranked r JOIN held p ON p.stock_code = r.stock_code JOIN held c ON c.stock_
 WHERE r.rank <= 5
 """
 
+RETENTION_OFFERS_SQL = f"""
+WITH items AS (SELECT DISTINCT customer_id, stock_code FROM ({SALES_SQL})),
+candidates AS (
+  SELECT i.customer_id, b.companion AS stock_code, COUNT(*) AS matches, CAST(SUM(b.baskets) AS BIGINT) AS baskets
+  FROM items i JOIN ({BOUGHT_TOGETHER_SQL}) b ON b.stock_code = i.stock_code
+  WHERE b.companion SIMILAR TO '[0-9].*'
+    AND NOT EXISTS (SELECT 1 FROM items o WHERE o.customer_id = i.customer_id AND o.stock_code = b.companion)
+  GROUP BY ALL
+)
+SELECT customer_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY matches DESC, baskets DESC, stock_code) AS INTEGER) AS rank,
+       stock_code, matches, baskets
+FROM candidates QUALIFY rank <= 3
+"""
+
 MATCHED_RETURNS_SQL = f"""
 SELECT r.invoice_no, r.customer_id, r.stock_code, r.quantity, r.invoice_date, r.return_value,
        s.invoice_no AS purchase_invoice_no, s.invoice_date AS purchase_date,

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import config
-from churnwise.operators import activity, cleaning
-from churnwise.plans.batch import features_of
-from churnwise.plans.modelling import stored_scores
-from churnwise.sources.tables import read_input
+from churnwise.operators import activity, campaigns, cleaning
+from churnwise.plans.batch import features_of, retention_offers
+from churnwise.plans.modelling import current_churn_scores, stored_scores
+from churnwise.sources.tables import read_input, write_and_reload
 from churnwise.streaming import live
 
 
@@ -88,6 +88,18 @@ def live_winbacks(spark: SparkSession, input_dir: str) -> DataFrame:
     return live.winbacks(log.latest(spark, ["customer_id", "invoice_no"]), churned)
 
 
+def call_list(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whom to call today and what to offer them; replaces the stored call list.
+
+    Starts from everybody's score as of today and leaves out customers whom the live feed
+    shows to be won back.
+    """
+    won_back = live_winbacks(spark, input_dir).select("customer_id")
+    at_risk = current_churn_scores(spark, input_dir).join(won_back, "customer_id", "left_anti")
+    calls = campaigns.call_list(at_risk, retention_offers(spark, input_dir))
+    return write_and_reload(calls, f"{config.workspace(spark, input_dir)}/call_list")
+
+
 def live_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each customer's shopping visits in the live feed, corrected when late lines arrive."""
     base = _stream_dir(spark, input_dir, "live_sessions")

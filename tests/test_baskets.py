@@ -1,6 +1,6 @@
 """Products bought together, on small baskets worked out by hand."""
 
-from churnwise.operators.baskets import bought_together
+from churnwise.operators.baskets import bought_together, retention_offers
 
 
 def test_companions_by_shared_baskets(spark):
@@ -17,3 +17,15 @@ def test_companions_by_shared_baskets(spark):
 
 def test_without_sales(spark):
     assert bought_together(spark.createDataFrame([], "invoice_no string, stock_code string")).count() == 0
+
+
+def test_offers_are_new_to_the_customer(spark):
+    # Made-up products: 1 and 2 both go with 3, but 3 shares more baskets with fee F; 4 goes with 2 alone.
+    companions = spark.createDataFrame(
+        [("1", "3", 5), ("1", "F", 9), ("1", "2", 7), ("2", "3", 1), ("2", "4", 8), ("2", "5", 8)],
+        "stock_code string, companion string, baskets long",
+    )
+    sales = spark.createDataFrame([(1, "1"), (1, "2"), (1, "2"), (2, "1"), (3, "9")], "customer_id long, stock_code string")
+    assert sorted(map(tuple, retention_offers(sales, companions, 2).collect())) == [
+        (1, 1, "3", 2, 6), (1, 2, "4", 1, 8), (2, 1, "2", 1, 7), (2, 2, "3", 1, 5),
+    ]

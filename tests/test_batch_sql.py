@@ -10,6 +10,7 @@ CASES = {
     "return_lines": (batch.return_lines, batch_sql.RETURN_LINES_SQL),
     "matched_returns": (batch.matched_returns, batch_sql.MATCHED_RETURNS_SQL),
     "bought_together": (batch.bought_together, batch_sql.BOUGHT_TOGETHER_SQL),
+    "retention_offers": (batch.retention_offers, batch_sql.RETENTION_OFFERS_SQL),
     "return_rates": (batch.return_rates, batch_sql.RETURN_RATES_SQL),
     "return_rates_until_cutoff": (batch.return_rates_until_cutoff, batch_sql.RETURN_RATES_UNTIL_CUTOFF_SQL),
     "data_profile": (batch.data_profile, batch_sql.DATA_PROFILE_SQL),

@@ -158,3 +158,21 @@ def test_winbacks_carry_the_stored_scores(spark, small_dir, workspace):
         assert ok, message
     scores = modelling.stored_scores(spark, small_dir)
     assert found.join(scores, ["customer_id", "churn_probability"]).count() == found.count() > 0
+
+
+def test_call_list_holds_everyone_whom_contact_pays(spark, small_dir, workspace):
+    calls = sorted(live.call_list(spark, small_dir).collect(), key=lambda r: r["rank"])
+    won_back = {r["customer_id"] for r in live.live_winbacks(spark, small_dir).collect()}
+    scores = {r["customer_id"]: r for r in modelling.current_churn_scores(spark, small_dir).collect()}
+    profit = {c: 0.25 * r["revenue_at_risk"] - 15 for c, r in scores.items()}
+    expected = {c for c, r in scores.items() if r["churn_probability"] > 0.4 and profit[c] > 0} - won_back
+    assert won_back & set(scores) and expected
+    assert [r["customer_id"] for r in calls] == sorted(expected, key=lambda c: (-profit[c], c))
+    assert [r["rank"] for r in calls] == list(range(1, len(calls) + 1))
+    offers = {}
+    for r in sorted(batch.retention_offers(spark, small_dir).collect(), key=lambda r: r["rank"]):
+        offers.setdefault(r["customer_id"], []).append(r["stock_code"])
+    for r in calls:
+        assert r["expected_profit"] == pytest.approx(profit[r["customer_id"]])
+        assert r["offer"] == offers.get(r["customer_id"], [])
+        assert (r["segment"], r["tier"]) == (scores[r["customer_id"]]["segment"], "high" if r["churn_probability"] > 0.7 else "moderate")
