@@ -40,6 +40,9 @@ NO_ID = -(2**63)
 _REMEMBERED = 1_000_000
 # Texts are split into words in groups of about this many bytes, and the new words of a group encoded together.
 _GROUP_BYTES = 1 << 21
+# New words are encoded this many at a time, as one text with a mark after each.
+_TOGETHER = 100
+_MARK = "|"
 # Seconds after which a process without work forgets them. Executors keep such processes, whose memory other stages need.
 _IDLE = 2.0
 
@@ -55,6 +58,7 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.mark = self._whole([f" {_MARK}"])[0]
         self.forget()
         self.idle: threading.Timer | None = None
         steps, added = json.loads(definition), self.tokenizer.get_added_tokens_decoder().values()
@@ -72,13 +76,29 @@ class Encoder:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
-    def _learn(self, known: dict[bytes, bytes | None], words: set[bytes], blank: str = "") -> None:
-        new = list(words.difference(known))
-        texts = [word.decode() for word in new]
-        known.update(zip(new, self._whole([blank + text for text in texts])))
+    def _after_blank(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that follow a blank. The mark's id shows where each word of a group ends."""
+        found = {}
+        plain = [word for word in words if _MARK not in word]
+        groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        lines = ["".join(f" {word} {_MARK}" for word in group) for group in groups]
+        for group, ids in zip(groups, self._whole(lines)):
+            ends = np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(self.mark, "little")) * 4
+            if len(ends) == len(group):
+                starts = [0, *(ends + 4).tolist()]
+                found.update((word, ids[start:end]) for word, start, end in zip(group, starts, ends.tolist()))
+        rest = [word for word in words if word not in found]
+        found.update(zip(rest, self._whole([f" {word}" for word in rest])))
+        return found
+
+    def _learn(self, known: dict[bytes, bytes | None], words: set[bytes], first: bool = False) -> None:
+        new = {word: word.decode() for word in words.difference(known)}
         if self.led:
             # White space at a word's edge may belong to a longer stretch, which is one token.
-            known.update((word, None) for word, text in zip(new, texts) if text.strip() != text or not text)
+            known.update((word, None) for word, text in new.items() if text.strip() != text or not text)
+        texts = [text for word, text in new.items() if word not in known]
+        ids = dict(zip(texts, self._whole(texts))) if first else self._after_blank(texts)
+        known.update((text.encode(), found) for text, found in ids.items())
 
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
         if self.apart:
@@ -87,8 +107,8 @@ class Encoder:
             found = [b"".join(map(self.words.__getitem__, words)) for words in split]
         elif self.led:
             split = [text.split(b" ") for text in texts]
-            self._learn(self.firsts, {words[0] for words in split})
-            self._learn(self.words, set().union(*(words[1:] for words in split)), " ")
+            self._learn(self.firsts, {words[0] for words in split}, first=True)
+            self._learn(self.words, set().union(*(words[1:] for words in split)))
             found = []
             for text, (first, *rest) in zip(texts, split):
                 ids = [self.firsts[first], *map(self.words.__getitem__, rest)]
