@@ -136,3 +136,7 @@ def test_remembered_words_give_the_tokenizers_ids(name):
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(4000)]
     whole = [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
     assert encoder.encode_all([text.encode() for text in texts]) == whole
+    # New words are told apart by a mark, which words may hold themselves.
+    marked = ["a|b", "|", "||", " | x|", "x |\n| y", "<|endoftext|>|z", "q" * 300 + " |r"]
+    whole = [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in marked]
+    assert encoder.encode_all([text.encode() for text in marked]) == whole
