@@ -20,53 +20,31 @@ quadrature with ceil(d/2) nodes evaluates exactly. Summing over leaves and avera
 plus the base value (the cover-weighted mean of the leaves) equals the forest's
 prediction.
 
+A row matters to a leaf only through its o_j, so the lower parts of a tree have few
+distinct outcomes. Each task works them out once, as a table per subtree, and then adds
+up table rows for all its customers, tree by tree.
+
 The forest is read from its saved form (a table of nodes with children, split,
-prediction and cover). Leaves are summarised on the driver (at most trees x
-2^depth of them, a bound set by the model's parameters), broadcast, and rows are
-attributed in vectorised NumPy inside ``mapInPandas``.
+prediction and cover) and broadcast; its size is set by the model's parameters.
+Rows are attributed in vectorised NumPy inside ``mapInPandas``.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: A subtree gets a table if its outcomes fit into this many bits.
+TABLE_BITS = 8
 
-def _tree_leaves(nodes: dict[int, dict]) -> list[tuple[float, dict[int, list[float]]]]:
-    """(value, {feature: [lo, hi, z]}) for every leaf of one tree (x_j in (lo, hi])."""
-    out = []
-    stack = [(0, {})]
-    while stack:
-        node_id, path = stack.pop()
-        node = nodes[node_id]
-        if node["leftChild"] < 0:
-            out.append((node["prediction"], path))
-            continue
-        feat = node["featureIndex"]
-        thr = node["threshold"]
-        cover = node["cover"]
-        for child_id, went_left in ((node["leftChild"], True), (node["rightChild"], False)):
-            ratio = nodes[child_id]["cover"] / cover if cover > 0 else 0.0
-            lo, hi, z = path.get(feat, [-math.inf, math.inf, 1.0])
-            lo, hi = (lo, min(hi, thr)) if went_left else (max(lo, thr), hi)
-            child_path = dict(path)
-            child_path[feat] = [lo, hi, z * ratio]
-            stack.append((child_id, child_path))
-    return out
-
-
-def forest_leaves(spark: SparkSession, forest_path: str, leaf_chunk: int = 2048) -> dict:
-    """Leaf summaries of a saved forest, in chunks of leaves with the same path length.
-
-    Each chunk carries the leaves' path features, bounds, cover products and
-    values, plus the order that sorts its (leaf, position) entries by feature,
-    so attributions can be summed per feature with one ``reduceat``.
-    """
+
+def forest_leaves(spark: SparkSession, forest_path: str) -> dict:
+    """The nodes of a saved forest's ``trees`` and its ``base`` value, the cover-weighted mean of the leaves."""
     nodes = spark.read.parquet(f"{forest_path}/data").select(
         "treeID",
         F.col("nodeData.id").alias("id"),
@@ -80,62 +58,108 @@ def forest_leaves(spark: SparkSession, forest_path: str, leaf_chunk: int = 2048)
     trees: dict[int, dict[int, dict]] = defaultdict(dict)
     for r in nodes:
         trees[r["treeID"]][r["id"]] = r.asDict()
-    groups: dict[int, dict[str, list]] = defaultdict(lambda: {"feat": [], "lo": [], "hi": [], "z": [], "v": []})
-    base = 0.0
     for tree in trees.values():
-        for value, path in _tree_leaves(tree):
-            feats = sorted(path)
-            g = groups[len(feats)]
-            g["feat"].append(feats)
-            g["lo"].append([path[f][0] for f in feats])
-            g["hi"].append([path[f][1] for f in feats])
-            g["z"].append([path[f][2] for f in feats])
-            g["v"].append(value)
-            base += value * float(np.prod([path[f][2] for f in feats])) if feats else value
-    chunks = []
-    for d, g in groups.items():
-        if d == 0:
+        for node_id in sorted(tree, reverse=True):  # a child's id is higher than its parent's
+            node = tree[node_id]
+            leaf = node["leftChild"] < 0
+            node["splits"] = 0 if leaf else 1 + tree[node["leftChild"]]["splits"] + tree[node["rightChild"]]["splits"]
+
+    def mean(tree: dict[int, dict], node_id: int) -> float:
+        if tree[node_id]["leftChild"] < 0:
+            return tree[node_id]["prediction"]
+        return sum(share * mean(tree, child) for child, share in _children(tree, node_id))
+
+    return {"trees": list(trees.values()), "base": sum(mean(tree, 0) for tree in trees.values()) / len(trees)}
+
+
+def _children(tree: dict[int, dict], node_id: int) -> list[tuple[int, float]]:
+    """The left and the right child of a split, with their shares of its cover."""
+    node = tree[node_id]
+    children = [node["leftChild"], node["rightChild"]]
+    return [(c, tree[c]["cover"] / node["cover"] if node["cover"] > 0 else 0.0) for c in children]
+
+
+@cache
+def _quadrature(d: int) -> tuple[np.ndarray, np.ndarray]:
+    nodes, weights = np.polynomial.legendre.leggauss((d + 1) // 2)
+    return ((nodes + 1) / 2)[:, None, None], weights / 2
+
+
+def _leaf_values(met: np.ndarray, z: np.ndarray, value: float) -> np.ndarray:
+    """Shapley values of a leaf's path features; ``met`` tells per row which features' splits lead to it."""
+    t, weights = _quadrature(len(z))
+    factors = z * (1.0 - t) + met * t  # 0 only where z and met are, and such a feature has no value
+    others = factors.prod(axis=2, keepdims=True) / np.where(factors > 0, factors, 1.0)
+    return value * (met - z) * np.tensordot(weights, others, 1)
+
+
+def _table(tree: dict[int, dict], node_id: int, path: dict[int, float], n_features: int) -> tuple[list, np.ndarray]:
+    """A subtree's splits, and the summed values of its leaves for every outcome of the path and these splits."""
+    outcomes = np.arange(1 << (len(path) + tree[node_id]["splits"]))
+    splits: list[tuple[int, float]] = []
+    table = np.zeros((len(outcomes), n_features))
+    stack = [(node_id, {f: (outcomes >> i & 1, z) for i, (f, z) in enumerate(path.items())})]
+    while stack:
+        at, known = stack.pop()
+        node = tree[at]
+        if node["leftChild"] < 0:
+            if known:
+                met, z = zip(*known.values())
+                table[:, list(known)] += _leaf_values(np.stack(met, axis=1), np.array(z), node["prediction"])
             continue
-        arrays = {k: np.asarray(v, dtype=np.int64 if k == "feat" else np.float64) for k, v in g.items()}
-        nodes_, weights = np.polynomial.legendre.leggauss((d + 1) // 2)
-        for start in range(0, len(arrays["v"]), leaf_chunk):
-            part = {k: v[start:start + leaf_chunk] for k, v in arrays.items()}
-            flat = part["feat"].reshape(-1)
-            order = np.argsort(flat, kind="stable")
-            present, starts = np.unique(flat[order], return_index=True)
-            part.update(d=d, order=order, starts=starts, present=present,
-                        t=(nodes_ + 1) / 2, w=weights / 2)
-            chunks.append(part)
-    return {"chunks": chunks, "trees": len(trees), "base": base / len(trees)}
+        right = outcomes >> (len(path) + len(splits)) & 1
+        splits.append((node["featureIndex"], node["threshold"]))
+        for (child, share), taken in zip(_children(tree, at), (1 - right, right)):
+            met, z = known.get(node["featureIndex"], (1, 1.0))
+            stack.append((child, known | {node["featureIndex"]: (met & taken, z * share)}))
+    return splits, table
+
+
+def _add_tree(tree: dict[int, dict], columns: np.ndarray, phi: np.ndarray, rows_at_once: int = 4096) -> None:
+    """Add one tree's values to ``phi`` (rows x features) for the rows whose features are ``columns``."""
+    blocks = [slice(at, at + rows_at_once) for at in range(0, len(phi), rows_at_once)]
+
+    def visit(node_id: int, path: dict[int, float], met: list[np.ndarray]) -> None:
+        """``path`` has the cover share of each feature above; bit i of ``met`` tells if a row meets the i-th one's splits."""
+        node = tree[node_id]
+        if len(path) + node["splits"] <= TABLE_BITS:
+            splits, table = _table(tree, node_id, path, phi.shape[1])
+            for block, outcome in zip(blocks, met):
+                for i, (feature, threshold) in enumerate(splits, len(path)):
+                    outcome = outcome | (columns[feature, block] > threshold).astype(np.int64) << i
+                phi[block] += table.take(outcome, axis=0)
+        elif node["leftChild"] < 0:
+            for block, outcome in zip(blocks, met):
+                bits = outcome[:, None] >> np.arange(len(path)) & 1
+                phi[block, list(path)] += _leaf_values(bits, np.array(list(path.values())), node["prediction"])
+        else:
+            feature = node["featureIndex"]
+            i = list(path).index(feature) if feature in path else len(path)
+            right = [(columns[feature, block] > node["threshold"]).astype(np.int64) << i for block in blocks]
+            above = met if feature in path else [outcome | 1 << i for outcome in met]
+            (left_child, left_share), (right_child, right_share) = _children(tree, node_id)
+            z = path.get(feature, 1.0)
+            visit(left_child, path | {feature: z * left_share}, [a & ~r for a, r in zip(above, right)])
+            visit(right_child, path | {feature: z * right_share}, [a & (r | ~(1 << i)) for a, r in zip(above, right)])
+
+    visit(0, {}, [np.zeros(len(phi[block]), np.int64) for block in blocks])
 
 
 def attributions(x: np.ndarray, leaves: dict, n_features: int) -> np.ndarray:
     """TreeSHAP values (rows x features) of the forest for the rows of ``x``."""
-    n = x.shape[0]
-    phi = np.zeros((n, n_features))
-    for c in leaves["chunks"]:
-        xs = x[:, c["feat"]]  # rows x leaves x d
-        o = ((xs > c["lo"]) & (xs <= c["hi"])).astype(np.float64)
-        z = c["z"]
-        integral = np.zeros_like(o)
-        for t, w in zip(c["t"], c["w"]):
-            g = z * (1.0 - t) + o * t  # factor of each path feature at node t (> 0 unless z = o = 0)
-            total = np.prod(g, axis=2, keepdims=True)
-            safe = np.where(g > 0, g, 1.0)
-            integral += w * np.where(g > 0, total / safe, 0.0)
-        contrib = (c["v"][:, None] * (o - z)) * integral  # rows x leaves x d
-        summed = np.add.reduceat(contrib.reshape(n, -1)[:, c["order"]], c["starts"], axis=1)
-        phi[:, c["present"]] += summed
-    return phi / leaves["trees"]
+    phi = np.zeros((len(x), n_features))
+    columns = np.ascontiguousarray(x.T)
+    for tree in leaves["trees"]:
+        _add_tree(tree, columns, phi)
+    return phi / len(leaves["trees"])
 
 
 def explain(spark: SparkSession, rows: DataFrame, forest_path: str, names: list[str],
-            key: str = "customer_id", vector: str = "scaled", row_chunk: int = 64,
-            rows_per_task: int = 5000) -> DataFrame:
+            key: str = "customer_id", vector: str = "scaled", rows_per_task: int = 40_000) -> DataFrame:
     """Long table of attributions: ``customer_id``, ``feature``, ``value``, ``base_value``.
 
     Every row of ``rows`` is explained; the work is spread over the rows'
-    partitions, each attributing its rows in chunks.
+    partitions, each working out the forest's tables once for all its rows.
     """
     leaves = forest_leaves(spark, forest_path)
     shared = spark.sparkContext.broadcast(leaves)
@@ -143,26 +167,26 @@ def explain(spark: SparkSession, rows: DataFrame, forest_path: str, names: list[
     base = float(leaves["base"])
 
     def attribute(batches):
-        tables = shared.value
+        ids, vectors = [], []
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x_all = np.stack(pdf[vector].to_numpy())
-            ids = pdf[key].to_numpy()
-            for start in range(0, len(pdf), row_chunk):
-                phi = attributions(x_all[start:start + row_chunk], tables, n_features)
-                m = phi.shape[0]
-                yield pd.DataFrame({
-                    key: np.repeat(ids[start:start + m], n_features),
-                    "feature": np.tile(np.asarray(names, dtype=object), m),
-                    "value": phi.reshape(-1),
-                    "base_value": base,
-                })
+            ids.append(pdf[key].to_numpy())
+            vectors.extend(pdf[vector])
+        if not vectors:
+            return
+        phi, keys = attributions(np.stack(vectors), shared.value, n_features), np.concatenate(ids)
+        for start in range(0, len(phi), 1000):
+            part = phi[start:start + 1000]
+            yield pd.DataFrame({
+                key: np.repeat(keys[start:start + 1000], n_features),
+                "feature": np.tile(np.asarray(names, dtype=object), len(part)),
+                "value": part.reshape(-1),
+                "base_value": base,
+            })
 
     schema = f"{key} bigint, feature string, value double, base_value double"
     # Spread rows over enough tasks: the input is often a small, coalesced table.
     n_rows = rows.count()
-    parts = max(spark.sparkContext.defaultParallelism * 2, -(-n_rows // rows_per_task))
+    parts = max(min(spark.sparkContext.defaultParallelism, n_rows // 500), -(-n_rows // rows_per_task), 1)
     return rows.select(key, vector).repartition(parts).mapInPandas(attribute, schema)
 
 

@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -268,3 +269,32 @@ def test_approximate_smote_keeps_its_neighbour_bound(spark):
                 if 0 <= u < 1 and np.allclose(a + u * (b - a), p, atol=1e-9):
                     explained = True
         assert explained
+
+
+def _fitted_leaves(spark, scratch, features, depth):
+    """A forest on made-up rows that uses all of its features, and some of these rows."""
+    x = np.random.default_rng(4).normal(size=(3000, features))
+    rows = [(row.tolist(), float(row.sum() > 0)) for row in x]
+    df = spark.createDataFrame(rows, "scaled array<double>, label double")
+    forest = models.train_forest(df, trees=4, depth=depth)
+    forest.write().save(f"{scratch}/forest")
+    probabilities = [r["probability"] for r in models.forest_probability(forest, df.limit(200)).collect()]
+    return x, probabilities, explain.forest_leaves(spark, f"{scratch}/forest")
+
+
+def test_attributions_add_up_where_paths_use_many_features(spark, scratch):
+    x, probabilities, leaves = _fitted_leaves(spark, scratch, features=14, depth=11)
+    assert np.allclose(explain.attributions(x[:200], leaves, 14).sum(axis=1) + leaves["base"], probabilities, atol=1e-9)
+
+
+def test_most_attribution_work_is_shared_by_all_rows(spark, scratch):
+    x, _, leaves = _fitted_leaves(spark, scratch, features=14, depth=8)
+
+    def seconds(rows):
+        start = time.process_time()
+        explain.attributions(rows, leaves, 14)
+        return time.process_time() - start
+
+    few, many = x[:50], np.concatenate([x, x])
+    seconds(few)
+    assert seconds(many) < 30 * seconds(few)  # for 120 times the rows
