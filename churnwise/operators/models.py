@@ -32,12 +32,23 @@ from churnwise.operators import metrics
 from churnwise.operators.preparation import Scaler, class_weights, stratified_folds
 
 _VEC = "_features_vec"
+#: A task of a fit holds about this many rows. Each takes some kilobytes, as it carries its place in every tree.
+ROWS_PER_TASK = 25_000
 
 
 def _with_vectors(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(_VEC, array_to_vector(F.col(column)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in even parts of at most about ``ROWS_PER_TASK``.
+
+    A stored table of vectors is small on disk, so it is read in few, uneven parts.
+    """
+    parts = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(parts) if parts > 1 else rows
+
+
 def train_forest(train: DataFrame, trees: int = config.FOREST_TREES, depth: int = config.FOREST_DEPTH,
                  seed: int = config.SEED, vector: str = "scaled", label: str = "label",
                  bootstrap: bool = True, subset: str = "sqrt") -> RandomForestRegressionModel:
@@ -54,7 +65,7 @@ def train_forest(train: DataFrame, trees: int = config.FOREST_TREES, depth: int
         featureSubsetStrategy=subset, subsamplingRate=1.0, bootstrap=bootstrap, seed=seed,
         cacheNodeIds=True, maxMemoryInMB=1024,
     )
-    return rf.fit(_with_vectors(train, vector))
+    return rf.fit(_with_vectors(spread(train.select(vector, label)), vector))
 
 
 def forest_probability(model: RandomForestRegressionModel, df: DataFrame, vector: str = "scaled",
@@ -80,7 +91,7 @@ def train_logistic(train: DataFrame, c: float = config.LOGISTIC_C, max_iter: int
         regParam=1.0 / (c * total_weight), elasticNetParam=0.0, standardization=False,
         maxIter=max_iter, tol=1e-9, fitIntercept=True,
     )
-    return lr.fit(_with_vectors(weighted, vector))
+    return lr.fit(_with_vectors(spread(weighted.select(vector, label, "_w")), vector))
 
 
 def logistic_probability(model: LogisticRegressionModel, df: DataFrame, vector: str = "scaled",

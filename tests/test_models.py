@@ -126,6 +126,12 @@ def test_forest_leaves_keep_churn_shares(spark):
     assert probs == [0.05, 0.45]
 
 
+def test_fits_start_from_even_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    sizes = [len(part) for part in models.spread(spark.range(1000).coalesce(1)).rdd.glom().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 1000 and max(sizes) <= 150
+
+
 def test_single_class_training_raises(spark):
     df = spark.createDataFrame([([0.0], 1.0), ([1.0], 1.0)], "scaled array<double>, label double")
     with pytest.raises(ValueError):
