@@ -45,7 +45,8 @@ def cohort_counts_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     months = sales.select("customer_id", month_start("invoice_date").alias("month"))
     first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    aged = months.join(first, "customer_id").withColumn("age", month_index("cohort_month", "month"))
+    # Hashing the customers spares sorting all their lines.
+    aged = months.join(first.hint("shuffle_hash"), "customer_id").withColumn("age", month_index("cohort_month", "month"))
     agg = aged.groupBy("cohort_month", "age").agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers")
     )

@@ -23,3 +23,8 @@ def test_approximate_cohorts_are_close_without_exact_distinct_steps(spark, small
     assert found.keys() == exact.keys()
     assert all(abs(found[cell] - exact[cell]) <= 0.05 * exact[cell] for cell in exact)
     assert "keys=[customer_id#" in _plan(approximate) and "month#" not in _plan(approximate).split("keys=[customer_id#")[1].split("]")[0]
+
+
+def test_approximate_cohorts_do_not_sort_the_lines(spark, small_dir):
+    sales = cleaning.clean_sales(read_input(spark, small_dir, "invoice_lines"))
+    assert "ShuffledHashJoin" in _plan(reports.cohort_counts_approx(sales))
