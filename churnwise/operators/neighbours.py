@@ -1,37 +1,41 @@
 """Nearest neighbours of points in a DataFrame, exact or approximate, without all-pairs work.
 
-Points are (id, vector) rows. Both searches start the same way: project every
-point onto a few seeded random unit directions, rank the projections with
-distributed global ranks, and take the points ranked just before and after as
-candidates (an equi-join on rank offsets, so every point gets the same bounded
-number of candidates, however clustered the data). The k closest candidates
-are the approximate answer.
-
-The exact search packs distinct vectors into cells of similar size by repeated
-quantile cuts, each along the coordinate in which a cell spreads most. The k-th
-closest vector of a point's own cell, or the k-th candidate if that is closer,
-gives a radius that is sure to contain the true k nearest points. A point then
-descends only into cells whose bounding box its radius
-reaches, and exact distances decide inside them. The number of cells grows with
-the points, so a point meets a shrinking share of all others as the data grows.
-Ties in distance go to the smaller id.
+Points are (id, vector) rows. The approximate search projects every point onto a
+few seeded random unit directions, ranks the projections with distributed global
+ranks, and takes the points ranked just before and after as candidates (an
+equi-join on rank offsets, so every point gets the same bounded number of
+candidates, however clustered the data). The k closest candidates are the answer.
+
+The exact search packs distinct vectors into cells of similar size. A sample of
+bounded size decides where the cells are cut; every vector is then put into its
+cell. The closest vectors of its own cell give each vector a radius that is sure to
+contain its k nearest points, so it only meets the cells whose bounding box that
+radius reaches. Cells travel as packed blocks, and distances are worked out block by
+block. The number of cells grows with the points, so a point meets a shrinking share
+of all others as the data grows. Ties in distance go to the smaller id.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.config import checkpoint_dir
 from churnwise.operators.ranking import global_row_number
 
-#: Distinct vectors that a cell holds about, and the parts that a cell is cut into.
-CELL_POINTS = 64
-FANOUT = 4
-#: Tables of cells with at most this many rows (a few megabytes) are sent to every executor.
-MOST_BROADCAST_CELLS = 20_000
+#: Distinct vectors that a cell holds about.
+CELL_POINTS = 256
+#: At most about this many vectors decide where cells are cut, and at least so many for each cell.
+MOST_SAMPLED = 100_000
+SAMPLED_PER_CELL = 16
+
+#: Packed columns of found neighbours: the searching vector's smallest id, the squared distance and the neighbour.
+_TRIPLE = {"_seeds": np.int64, "_squares": np.float64, "_found": np.int64}
 
 
 def _dot(vec: Column, direction: list[float]) -> Column:
@@ -105,116 +109,216 @@ def approximate_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str
     return _rename(_top_k(_with_distances(cands, proj), k))
 
 
-def _distinct_targets(proj: DataFrame, k: int) -> DataFrame:
-    """Distinct vectors with the ids of their first k + 1 copies (smallest ids) and their copy count.
+def _distinct_targets(points: DataFrame, copies: int) -> DataFrame:
+    """Distinct vectors of (_id, _vec) rows with the smallest ids of up to ``copies`` of their points, in order.
 
-    Rows are ranked by (vector, id); a row is among its vector's first k + 1
-    exactly when the row k + 1 ranks earlier holds another vector. That test is
-    an equi-join on unique ranks, so a vector shared by a huge number of rows
-    never lands in one task, and the per-vector id lists stay bounded.
+    Each task keeps only that many copies before they are exchanged, so a vector
+    shared by a huge number of rows does not overload one task.
     """
-    ranked = global_row_number(proj.select("_id", "_vec"), [F.asc("_vec"), F.asc("_id")], "_r")
-    earlier = ranked.select((F.col("_r") + (k + 1)).alias("_r"), F.col("_vec").alias("_earlier_vec"))
-    heads = ranked.join(earlier, "_r", "left").where(
-        F.col("_earlier_vec").isNull() | (F.col("_earlier_vec") != F.col("_vec"))
-    )
-    copies = proj.groupBy("_vec").agg(F.count(F.lit(1)).alias("_copies"))
-    targets = heads.groupBy("_vec").agg(F.collect_list("_id").alias("_ids")).join(copies, "_vec")
-    return targets.withColumnRenamed("_vec", "_cvec")
+    order = Window.partitionBy("_vec").orderBy("_id")
+    heads = points.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") <= copies)
+    return heads.groupBy("_vec").agg(F.sort_array(F.collect_list("_id")).alias("_ids"))
 
 
-def _small(table: DataFrame, rows: int) -> DataFrame:
-    """``table`` marked for broadcast if it is known to have few rows."""
-    return F.broadcast(table) if rows <= MOST_BROADCAST_CELLS else table
+def _matrix(vectors: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
+    """A column of vectors as a matrix with one row each."""
+    chunks = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in chunks] or [np.empty(0)]).reshape(-1, dim)
 
 
-def pack_cells(targets: DataFrame, dim: int, leaf: int = CELL_POINTS) -> tuple[DataFrame, int]:
-    """``targets`` with ``_cell``, the number of their cell, and the depth of the tree of cells.
+def plan_cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinate and the value at which each inner node of a binary tree of cells is cut.
 
-    A cell's number is its parent's times ``FANOUT`` plus its place, so the cells
-    above one follow from its number.
+    Node i has the children 2i + 1 (up to the value) and 2i + 2 (above it).
+    """
+    axes, cuts = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, np.inf)
+    parts = {0: sample}
+    for node in range(len(axes)):
+        part = parts.pop(node)
+        if len(part) > 1:
+            # The middle of the points decides, so that few outliers or rare flags don't use up the cuts.
+            low, middle, high = np.quantile(part, [0.25, 0.5, 0.75], axis=0, method="lower")
+            axis = np.lexsort((part.std(axis=0), high - low))[-1]
+            values, cut = part[:, axis], middle[axis]
+            if cut == values.max():  # most points share the highest value: cut just below it
+                cut = values[values < cut].max(initial=-np.inf)
+            axes[node], cuts[node] = axis, cut
+        right = part[:, axes[node]] > cuts[node]
+        parts[2 * node + 1], parts[2 * node + 2] = part[~right], part[right]
+    return axes, cuts
+
+
+def pack_cells(targets: DataFrame, dim: int, copies: int, seed: int = 42, leaf: int = CELL_POINTS) -> DataFrame:
+    """One row per cell of similar vectors: ``_cell``, its vectors and their ids, its bounding box and its ids' number.
+
+    Vectors and ids (``copies`` a vector, filled up with -1 after ``_count`` ids) are packed as matrices.
     """
-    targets = targets.withColumn("_cell", F.lit(0).cast("bigint")).checkpoint(eager=True)
-    depth = max(0, math.ceil(math.log(max(targets.count(), 1) / leaf, FANOUT)))
-    shares = [i / FANOUT for i in range(1, FANOUT)]
-    for level in range(depth):
-        # The middle of the points decides, so that few outliers or rare flags don't use up the cuts.
-        cuts = [F.percentile_approx(F.col("_cvec")[j], shares, 1000) for j in range(dim)]
-        axes = [
-            F.struct((cuts[j][FANOUT - 2] - cuts[j][0]).alias("middle"), F.stddev_pop(F.col("_cvec")[j]).alias("spread"),
-                     F.lit(j).alias("axis"), F.min(F.col("_cvec")[j]).alias("low"),
-                     F.max(F.col("_cvec")[j]).alias("high"), cuts[j].alias("cuts"))
-            for j in range(dim)
-        ]
-        widest = targets.groupBy("_cell").agg(F.array_max(F.array(*axes)).alias("_w"))
-        # Where most points share the highest value, the cut falls just below it.
-        below = F.filter("_w.cuts", lambda cut: cut < F.col("_w.high"))
-        below = F.when(F.size(below) > 0, below).otherwise(F.array("_w.low"))
-        splits = _small(widest.select("_cell", F.col("_w.axis").alias("_axis"), below.alias("_cuts")), FANOUT**level)
-        place = F.size(F.filter("_cuts", lambda cut: cut < F.get("_cvec", F.col("_axis"))))
-        targets = targets.join(splits, "_cell").withColumn("_cell", F.col("_cell") * FANOUT + place)
-        targets = targets.drop("_axis", "_cuts").checkpoint(eager=True)
-    return targets, depth
-
-
-def _within_radius(seeds: DataFrame, cells: DataFrame, depth: int, dim: int) -> DataFrame:
-    """Distinct target vectors within each seed's ``_radius`` (closed), with their distance.
-
-    ``seeds`` holds ``_id``, ``_vec``, ``_radius`` and any extra key columns.
+    n = targets.count()
+    every = max(1, n // MOST_SAMPLED)
+    sampled = targets.where(F.pmod(F.xxhash64(F.lit(seed), "_vec"), F.lit(every)) == 0).select("_vec").toArrow()
+    sample = _matrix(sampled.column(0), dim)
+    depth = max(0, math.ceil(math.log2(max(min(n / leaf, len(sample) / SAMPLED_PER_CELL), 1))))
+    axes, cuts = plan_cuts(sample, depth)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch.column("_vec"), dim)
+            node, row = np.zeros(len(x), np.int64), np.arange(len(x))
+            for _ in range(depth):
+                node = 2 * node + 1 + (x[row, axes[node]] > cuts[node])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(node)], names=["_vec", "_ids", "_cell"])
+
+    def pack(cell: pa.Table) -> pa.Table:
+        x, ids = _matrix(cell.column("_vec"), dim), cell.column("_ids").combine_chunks()
+        counts = ids.value_lengths().to_numpy(zero_copy_only=False)
+        packed = np.full((len(x), copies), -1, np.int64)
+        packed[np.arange(copies) < counts[:, None]] = ids.flatten().to_numpy(zero_copy_only=False)
+        return pa.table({
+            "_cell": cell.column("_cell").slice(0, 1), "_vectors": [x.tobytes()], "_members": [packed.tobytes()],
+            "_counts": [counts.astype(np.int64).tobytes()], "_low": [x.min(axis=0)], "_high": [x.max(axis=0)],
+            "_points": [int(counts.sum())],
+        })
+
+    cells = targets.select("_vec", "_ids").mapInArrow(assign, "_vec array<double>, _ids array<bigint>, _cell bigint")
+    return cells.groupBy("_cell").applyInArrow(
+        pack, "_cell bigint, _vectors binary, _members binary, _counts binary, "
+        "_low array<double>, _high array<double>, _points bigint"
+    ).checkpoint(eager=True)
+
+
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows of ``a`` and ``b``, quick but with rounding errors."""
+    return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
+
+
+def _sure_radius(x: np.ndarray, counts: np.ndarray, wanted: int, boxes: dict[str, np.ndarray]) -> np.ndarray:
+    """For each vector of a cell, a squared radius that holds ``wanted`` points, itself included."""
+    radius = np.full(len(x), np.inf)
+    if counts.sum() >= wanted:
+        squares = _squares(x, x)
+        # The closest vectors suffice, as each stands for at least one point.
+        some = min(wanted, len(x)) - 1
+        order = np.argpartition(squares, some, axis=1)[:, : some + 1]
+        near = np.take_along_axis(squares, order, axis=1)
+        by = np.argsort(near, axis=1)
+        near, held = np.take_along_axis(near, by, axis=1), np.cumsum(counts[np.take_along_axis(order, by, axis=1)], axis=1)
+        radius = near[np.arange(len(x)), (held >= wanted).argmax(axis=1)]
+    elif boxes["points"].sum() >= wanted:
+        # A small cell: whole other cells lie within the distance of their farthest corner.
+        for i, v in enumerate(x):
+            corner = (np.maximum(np.abs(v - boxes["low"]), np.abs(v - boxes["high"])) ** 2).sum(axis=1)
+            order = np.argsort(corner)
+            radius[i] = corner[order[(np.cumsum(boxes["points"][order]) >= wanted).argmax()]]
+    return radius
+
+
+def _slack(squares: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """``squares`` widened by more than the rounding errors of distances from ``x``."""
+    return squares * (1 + 1e-9) + 1e-12 * (1 + (x * x).sum(axis=1))
+
+
+def reached_cells(cells: DataFrame, dim: int, wanted: int) -> DataFrame:
+    """Each cell's vectors once for every cell that their radius reaches, packed.
+
+    Returns ``_home``, ``_cell`` (the cell reached), and the ``_seeds`` (smallest ids), ``_from`` (vectors) and
+    ``_radius`` (squared) of the vectors.
     """
-    near = candidate_pairs(seeds, cells, depth, dim).withColumn("_dist", _distance(F.col("_vec"), F.col("_cvec")))
-    return near.where(F.col("_dist") <= F.col("_radius")).drop("_vec", "_cvec")
-
-
-def candidate_pairs(seeds: DataFrame, cells: DataFrame, depth: int, dim: int) -> DataFrame:
-    """Every seed with all vectors of the cells that its radius reaches."""
-    edges = [f(F.col("_cvec")[j]).alias(f"{n}{j}") for j in range(dim) for n, f in (("_lo", F.min), ("_hi", F.max))]
-    boxes = cells.groupBy("_cell").agg(*edges).checkpoint(eager=True)
-    merged = [f(f"{n}{j}").alias(f"{n}{j}") for j in range(dim) for n, f in (("_lo", F.min), ("_hi", F.max))]
-    seeds = seeds.withColumn("_cell", F.lit(0).cast("bigint"))
-    gap = sum(
-        (F.pow(F.greatest(F.col(f"_lo{j}") - F.col("_vec")[j], F.col("_vec")[j] - F.col(f"_hi{j}"), F.lit(0.0)), 2)
-         for j in range(dim)), F.lit(0.0),
+    # The sample's size limits the number of cells, so their boxes are few.
+    found = cells.select("_cell", "_low", "_high", "_points").toArrow()
+    boxes = {"cell": found.column("_cell").to_numpy(), "points": found.column("_points").to_numpy(),
+             "low": _matrix(found.column("_low"), dim), "high": _matrix(found.column("_high"), dim)}
+    shared = cells.sparkSession.sparkContext.broadcast(boxes)
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        boxes = shared.value
+        for batch in batches:
+            for cell in batch.to_pylist():
+                x = np.frombuffer(cell["_vectors"]).reshape(-1, dim)
+                seeds = np.frombuffer(cell["_members"], np.int64).reshape(len(x), -1)[:, 0]
+                radius = _slack(_sure_radius(x, np.frombuffer(cell["_counts"], np.int64), wanted, boxes), x)
+                apart = np.maximum(np.maximum(boxes["low"] - cell["_high"], cell["_low"] - boxes["high"]), 0.0)
+                close = np.flatnonzero((apart**2).sum(axis=1) <= radius.max())
+                gap = np.zeros((len(x), len(close)))
+                for low, high, v in zip(boxes["low"][close].T, boxes["high"][close].T, x.T):
+                    gap += np.maximum(np.maximum(low - v[:, None], v[:, None] - high), 0.0) ** 2
+                met = gap <= radius[:, None]
+                hit = np.flatnonzero(met.any(axis=0))
+                for at in range(0, len(hit), 100):
+                    some = hit[at : at + 100]
+                    rows = [np.flatnonzero(met[:, i]) for i in some]
+                    yield pa.record_batch({
+                        "_home": pa.array([cell["_cell"]] * len(some), pa.int64()), "_cell": boxes["cell"][close[some]],
+                        "_seeds": [seeds[r].tobytes() for r in rows], "_from": [x[r].tobytes() for r in rows],
+                        "_radius": [radius[r].tobytes() for r in rows],
+                    })
+
+    return cells.select("_cell", "_vectors", "_members", "_counts", "_low", "_high").mapInArrow(
+        reach, "_home bigint, _cell bigint, _seeds binary, _from binary, _radius binary"
     )
-    for level in range(1, depth + 1):
-        child = F.floor(F.col("_cell") / FANOUT ** (depth - level)).cast("bigint")
-        children = boxes.groupBy(child.alias("_child")).agg(*merged)
-        children = children.withColumn("_cell", F.floor(F.col("_child") / FANOUT).cast("bigint"))
-        reached = seeds.join(_small(children, FANOUT**level), "_cell").where(gap <= F.col("_radius") * F.col("_radius"))
-        seeds = reached.select(*[c for c in seeds.columns if c != "_cell"], F.col("_child").alias("_cell"))
-    return seeds.join(cells, "_cell").drop("_cell")
 
 
-def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vector",
-              directions: int = 4, seed: int = 42) -> DataFrame:
+def _closest(seeds: np.ndarray, squares: np.ndarray, ids: np.ndarray, wanted: int) -> tuple[np.ndarray, ...]:
+    """Of (seed, squared distance, id) triples the first ``wanted`` of each seed, in order."""
+    order = np.lexsort((ids, squares, seeds))
+    seeds, squares, ids = seeds[order], squares[order], ids[order]
+    first = np.searchsorted(seeds, seeds)
+    kept = np.arange(len(seeds)) - first < wanted
+    return seeds[kept], squares[kept], ids[kept]
+
+
+def _nearest_of_vectors(cells: DataFrame, dim: int, wanted: int) -> DataFrame:
+    """Per distinct vector, named by its smallest id ``_seed``: its ``wanted`` nearest points as ``_near``, itself included."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                a, b = (np.frombuffer(pair[c]).reshape(-1, dim) for c in ("_from", "_vectors"))
+                i, j = np.nonzero(_squares(a, b) <= np.frombuffer(pair["_radius"])[:, None])
+                if not len(i):
+                    continue
+                squares = np.zeros(len(i))
+                for d in range(dim):
+                    squares += (a[i, d] - b[j, d]) ** 2
+                ids = np.frombuffer(pair["_members"], np.int64).reshape(len(b), -1)[j]
+                row, copy = np.nonzero(np.arange(ids.shape[1]) < np.frombuffer(pair["_counts"], np.int64)[j][:, None])
+                found = _closest(np.frombuffer(pair["_seeds"], np.int64)[i][row], squares[row], ids[row, copy], wanted)
+                yield pa.record_batch({"_home": [pair["_home"]], **{n: [v.tobytes()] for n, v in zip(_TRIPLE, found)}})
+
+    def merge(home: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(b"".join(home.column(n).to_pylist()), t) for n, t in _TRIPLE.items()]
+        seeds, squares, ids = _closest(*parts, wanted)
+        first = np.flatnonzero(np.diff(seeds, prepend=seeds[0] - 1))
+        near = pa.StructArray.from_arrays([pa.array(np.sqrt(squares)), pa.array(ids)], names=["distance", "id"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(seeds)), pa.int32()), near)
+        return pa.table({"_seed": seeds[first], "_near": lists})
+
+    blocks = cells.select("_cell", "_vectors", "_members", "_counts")
+    # Both sides are exchanged, in many parts: rows are few, but each is a block of work.
+    pairs = reached_cells(cells, dim, wanted).join(blocks.hint("shuffle_hash"), "_cell")
+    found = pairs.mapInArrow(meet, "_home bigint, " + ", ".join(f"{n} binary" for n in _TRIPLE))
+    return found.groupBy("_home").applyInArrow(merge, "_seed bigint, _near array<struct<distance: double, id: bigint>>")
+
+
+def exact_knn(points: DataFrame, k: int, id_col: str = "id", vec_col: str = "vector", seed: int = 42) -> DataFrame:
     """Exact k nearest other points of every point (ties to the smaller id).
 
     Returns ``id``, ``neighbour_id``, ``distance`` and ``rank`` (1 = closest).
     Identical points are searched once as a distinct vector carrying the ids of
     its first k + 1 copies, so many copies of one point cost no pairwise work.
+    ``seed`` decides which vectors the cells are planned with; it does not change the result.
     """
+    checkpoint_dir(points.sparkSession)
     dim = len(points.select(vec_col).first()[0])
-    dirs = _directions(dim, directions, seed)
-    # Used by every later step: stored once in the checkpoint folder.
-    proj = _projected(points, id_col, vec_col, dirs).checkpoint(eager=True)
-    cands = _with_distances(_rank_candidates(proj, len(dirs), k), proj)
-    radius = _top_k(cands, k).groupBy("_id").agg(F.max("_dist").alias("_radius"), F.count(F.lit(1)).alias("_found"))
-    # A point with fewer than k candidates has fewer than k other points at all
-    # (the rank window covers every point then), so its candidates are complete.
-    radius = radius.where(F.col("_found") >= k)
-    cells, depth = pack_cells(_distinct_targets(proj, k), dim)
-    home = proj.join(cells.select(F.col("_cvec").alias("_vec"), "_cell"), "_vec").join(cells.select("_cell", "_cvec"), "_cell")
-    home = home.where(F.col("_vec") != F.col("_cvec")).groupBy("_id").agg(
-        F.get(F.sort_array(F.collect_list(_distance(F.col("_vec"), F.col("_cvec")))), F.lit(k - 1)).alias("_near")
+    points = points.select(F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"))
+    targets = _distinct_targets(points, k + 1).checkpoint(eager=True)
+    near = _nearest_of_vectors(pack_cells(targets, dim, k + 1, seed), dim, k + 1)
+    # A vector's k + 1 nearest points hold the k nearest others of each of its points.
+    found = near.join(targets.select(F.col("_ids")[0].alias("_seed"), "_vec"), "_seed").join(points, "_vec")
+    others = F.slice(F.filter("_near", lambda other: other["id"] != F.col("_id")), 1, k)
+    return found.select(F.col("_id").alias("id"), F.posexplode(others).alias("_at", "_other")).select(
+        "id", F.col("_other.id").alias("neighbour_id"), F.col("_other.distance").alias("distance"),
+        (F.col("_at") + 1).cast("int").alias("rank"),
     )
-    radius = radius.join(home, "_id", "left").withColumn("_radius", F.least("_radius", "_near"))
-    # A little slack keeps points exactly on the radius despite rounding in the projections.
-    radius = radius.withColumn("_radius", F.col("_radius") * (1 + 1e-9) + 1e-12)
-    seeds = proj.join(radius, "_id").select("_id", "_vec", "_radius")
-    near = _within_radius(seeds, cells, depth, dim)
-    found = near.select("_id", F.explode("_ids").alias("_cand"), "_dist").where(F.col("_id") != F.col("_cand"))
-    pairs = found.unionByName(cands.select("_id", "_cand", "_dist")).distinct()
-    return _rename(_top_k(pairs, k))
 
 
 def certify_neighbours(points: DataFrame, pairs: DataFrame, bound: int, k: int, id_col: str = "id",
@@ -224,37 +328,21 @@ def certify_neighbours(points: DataFrame, pairs: DataFrame, bound: int, k: int,
     ``pairs`` holds ``id``, ``neighbour_id`` and ``rank`` (1 to k): a proposed
     rank-th neighbour of each point. A proposal is kept when fewer than
     ``bound`` other points lie strictly closer to the point than it does, that is
-    when it is among the point's ``bound`` nearest. Otherwise the point's exact
-    rank-th neighbour replaces it; it is strictly closer than the proposal, so it
-    is among the points the same search found. Returns ``id``, ``rank``,
+    when it is no farther than the point's ``bound``-th nearest. Otherwise the
+    point's exact rank-th neighbour replaces it. Returns ``id``, ``rank``,
     ``neighbour_id`` and ``certified``.
     """
-    dim = len(points.select(vec_col).first()[0])
-    proj = points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec")).checkpoint(eager=True)
-    vectors = proj.select(F.col("_id").alias("neighbour_id"), F.col("_vec").alias("_nvec"))
-    asked = pairs.select(F.col(id_col).alias("_id"), "neighbour_id", F.col("rank").alias("_rank")).join(
-        vectors, "neighbour_id"
-    ).join(proj, "_id").withColumn("_d", _distance(F.col("_vec"), F.col("_nvec")))
-    seeds = asked.select("_id", "_rank", "neighbour_id", "_vec", "_d",
-                         (F.col("_d") * (1 + 1e-9) + 1e-12).alias("_radius"))
-    near = _within_radius(seeds, *pack_cells(_distinct_targets(proj, max(k, 1)), dim), dim)
-    # Points strictly closer than the proposal, the point itself excluded.
-    closer = near.groupBy("_id", "_rank").agg(
-        F.sum(F.when(F.col("_dist") < F.col("_d"), F.col("_copies")).otherwise(0)).alias("_closer")
-    ).withColumn("_closer", F.col("_closer") - F.when(F.col("_closer") > 0, 1).otherwise(0))
-    checked = seeds.select("_id", "_rank", "neighbour_id").join(closer, ["_id", "_rank"], "left").withColumn(
-        "certified", F.coalesce(F.col("_closer"), F.lit(0)) < bound
+    vectors = points.select(F.col(id_col).alias("id"), F.col(vec_col).alias("_vec"))
+    asked = pairs.select(F.col(id_col).alias("id"), "neighbour_id", "rank").join(vectors, "id").join(
+        vectors.select(F.col("id").alias("neighbour_id"), F.col("_vec").alias("_nvec")), "neighbour_id"
+    ).select("id", "rank", "neighbour_id", _distance(F.col("_vec"), F.col("_nvec")).alias("_d"))
+    exact = exact_knn(points, max(bound, k), id_col, vec_col).groupBy("id").agg(
+        F.max(F.when(F.col("rank") == bound, F.col("distance"))).alias("_limit"),
+        F.map_from_entries(F.collect_list(F.when(F.col("rank") <= k, F.struct("rank", "neighbour_id")))).alias("_exact"),
     )
-    # Exact rank-th neighbours of the points whose proposal failed.
-    failed = checked.where(~F.col("certified")).select("_id", "_rank")
-    candidates = near.join(failed, ["_id", "_rank"]).select(
-        "_id", "_rank", F.explode("_ids").alias("_cand"), "_dist"
-    ).where(F.col("_id") != F.col("_cand"))
-    order = Window.partitionBy("_id", "_rank").orderBy(F.asc("_dist"), F.asc("_cand"))
-    exact = candidates.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") == F.col("_rank"))
-    replaced = checked.join(exact.select("_id", "_rank", F.col("_cand").alias("_exact")), ["_id", "_rank"], "left")
-    return replaced.select(
-        F.col("_id").alias("id"), F.col("_rank").alias("rank"),
-        F.when(F.col("certified"), F.col("neighbour_id")).otherwise(F.col("_exact")).alias("neighbour_id"),
-        "certified",
+    # Without a limit there are fewer than ``bound`` other points at all.
+    certified = F.col("_limit").isNull() | (F.col("_d") <= F.col("_limit"))
+    return asked.join(exact, "id").select(
+        "id", "rank", F.when(certified, F.col("neighbour_id")).otherwise(F.col("_exact")[F.col("rank")]).alias("neighbour_id"),
+        certified.alias("certified"),
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import explain, models, preparation, resampling
-from churnwise.operators.neighbours import approximate_knn, certify_neighbours, exact_knn
+from churnwise.operators.neighbours import approximate_knn, certify_neighbours, exact_knn, pack_cells, reached_cells
 from churnwise.plans import batch
 
 
@@ -56,6 +56,24 @@ def test_exact_knn_with_a_large_group_of_copies(spark):
         assert [got[i][rank] for rank in range(1, 6)] == want
 
 
+def test_exact_knn_over_many_cells_meets_few_of_them(spark):
+    rng = np.random.default_rng(8)
+    # Made-up points: skewed values, a rare flag, some copies and a few far outliers.
+    x = np.column_stack([rng.exponential(1, (6000, 2)), rng.normal(0, 1, 6000), rng.random(6000) < 0.02])
+    x[:50], x[50:55] = x[60], x[50:55] * 100
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "id long, vector array<double>")
+    found = exact_knn(df, 5).toPandas().sort_values(["id", "rank"])
+    assert len(found) == 5 * len(x) and (found["id"] != found["neighbour_id"]).all()
+    for i in [*range(0, 120), *range(120, 6000, 40)]:
+        others = np.delete(np.sqrt(((x - x[i]) ** 2).sum(axis=1)), i)
+        mine = found["neighbour_id"].to_numpy()[5 * i : 5 * i + 5]
+        assert np.allclose(np.sqrt(((x[mine] - x[i]) ** 2).sum(axis=1)), np.sort(others)[:5])
+    vectors = df.groupBy(F.col("vector").alias("_vec")).agg(F.array(F.min("id")).alias("_ids"))
+    cells = pack_cells(vectors, 4, 1)
+    met = reached_cells(cells, 4, 6).join(cells, "_cell").agg(F.sum(F.length("_seeds") / 8 * F.length("_counts") / 8)).first()[0]
+    assert cells.count() >= 16 and met < 0.5 * len(x) ** 2
+
+
 def test_approximate_knn_returns_k_other_points(spark):
     pts = _points(spark)
     df = spark.createDataFrame(pts, "id long, vector array<double>")
