@@ -11,8 +11,9 @@ bounded size decides where the cells are cut; every vector is then put into its
 cell. The closest vectors of its own cell give each vector a radius that is sure to
 contain its k nearest points, so it only meets the cells whose bounding box that
 radius reaches. Cells travel as packed blocks, and distances are worked out block by
-block. The number of cells grows with the points, so a point meets a shrinking share
-of all others as the data grows. Ties in distance go to the smaller id.
+block. Few far-off vectors make a cell reach almost all others, so the number of cells
+grows with the square root of the points: then pairs of cells grow no faster than the
+points. Ties in distance go to the smaller id.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from pyspark.sql import functions as F
 from churnwise.config import checkpoint_dir
 from churnwise.operators.ranking import global_row_number
 
-#: Distinct vectors that a cell holds about.
-CELL_POINTS = 256
+#: A cell holds about this many times the square root of all distinct vectors.
+CELL_SHARE = 4
+#: Rows of a block whose distances are worked out at once, which bounds the memory of large cells.
+ROWS_AT_ONCE = 512
 #: At most about this many vectors decide where cells are cut, and at least so many for each cell.
 MOST_SAMPLED = 100_000
 SAMPLED_PER_CELL = 16
@@ -148,7 +151,7 @@ def plan_cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return axes, cuts
 
 
-def pack_cells(targets: DataFrame, dim: int, copies: int, seed: int = 42, leaf: int = CELL_POINTS) -> DataFrame:
+def pack_cells(targets: DataFrame, dim: int, copies: int, seed: int = 42) -> DataFrame:
     """One row per cell of similar vectors: ``_cell``, its vectors and their ids, its bounding box and its ids' number.
 
     Vectors and ids (``copies`` a vector, filled up with -1 after ``_count`` ids) are packed as matrices.
@@ -157,7 +160,7 @@ def pack_cells(targets: DataFrame, dim: int, copies: int, seed: int = 42, leaf:
     every = max(1, n // MOST_SAMPLED)
     sampled = targets.where(F.pmod(F.xxhash64(F.lit(seed), "_vec"), F.lit(every)) == 0).select("_vec").toArrow()
     sample = _matrix(sampled.column(0), dim)
-    depth = max(0, math.ceil(math.log2(max(min(n / leaf, len(sample) / SAMPLED_PER_CELL), 1))))
+    depth = max(0, math.ceil(math.log2(max(min(math.sqrt(n) / CELL_SHARE, len(sample) / SAMPLED_PER_CELL), 1))))
     axes, cuts = plan_cuts(sample, depth)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,14 +198,15 @@ def _sure_radius(x: np.ndarray, counts: np.ndarray, wanted: int, boxes: dict[str
     """For each vector of a cell, a squared radius that holds ``wanted`` points, itself included."""
     radius = np.full(len(x), np.inf)
     if counts.sum() >= wanted:
-        squares = _squares(x, x)
         # The closest vectors suffice, as each stands for at least one point.
         some = min(wanted, len(x)) - 1
-        order = np.argpartition(squares, some, axis=1)[:, : some + 1]
-        near = np.take_along_axis(squares, order, axis=1)
-        by = np.argsort(near, axis=1)
-        near, held = np.take_along_axis(near, by, axis=1), np.cumsum(counts[np.take_along_axis(order, by, axis=1)], axis=1)
-        radius = near[np.arange(len(x)), (held >= wanted).argmax(axis=1)]
+        for at in range(0, len(x), ROWS_AT_ONCE):
+            squares = _squares(x[at : at + ROWS_AT_ONCE], x)
+            order = np.argpartition(squares, some, axis=1)[:, : some + 1]
+            near = np.take_along_axis(squares, order, axis=1)
+            by = np.argsort(near, axis=1)
+            near, held = np.take_along_axis(near, by, axis=1), np.cumsum(counts[np.take_along_axis(order, by, axis=1)], axis=1)
+            radius[at : at + ROWS_AT_ONCE] = near[np.arange(len(near)), (held >= wanted).argmax(axis=1)]
     elif boxes["points"].sum() >= wanted:
         # A small cell: whole other cells lie within the distance of their farthest corner.
         for i, v in enumerate(x):
@@ -269,20 +273,27 @@ def _closest(seeds: np.ndarray, squares: np.ndarray, ids: np.ndarray, wanted: in
 def _nearest_of_vectors(cells: DataFrame, dim: int, wanted: int) -> DataFrame:
     """Per distinct vector, named by its smallest id ``_seed``: its ``wanted`` nearest points as ``_near``, itself included."""
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_pylist():
-                a, b = (np.frombuffer(pair[c]).reshape(-1, dim) for c in ("_from", "_vectors"))
-                i, j = np.nonzero(_squares(a, b) <= np.frombuffer(pair["_radius"])[:, None])
+    def meet(visits: pa.Table, cell: pa.Table) -> pa.Table:
+        """The nearest points of one cell for each block of vectors that reach it."""
+        b = np.frombuffer(cell["_vectors"][0].as_py()).reshape(-1, dim)
+        counts = np.frombuffer(cell["_counts"][0].as_py(), np.int64)
+        members = np.frombuffer(cell["_members"][0].as_py(), np.int64).reshape(len(b), -1)
+        rows = []
+        for visit in visits.to_pylist():
+            a, radius = np.frombuffer(visit["_from"]).reshape(-1, dim), np.frombuffer(visit["_radius"])
+            seeds = np.frombuffer(visit["_seeds"], np.int64)
+            for at in range(0, len(a), ROWS_AT_ONCE):
+                some = slice(at, at + ROWS_AT_ONCE)
+                i, j = np.nonzero(_squares(a[some], b) <= radius[some, None])
                 if not len(i):
                     continue
                 squares = np.zeros(len(i))
                 for d in range(dim):
-                    squares += (a[i, d] - b[j, d]) ** 2
-                ids = np.frombuffer(pair["_members"], np.int64).reshape(len(b), -1)[j]
-                row, copy = np.nonzero(np.arange(ids.shape[1]) < np.frombuffer(pair["_counts"], np.int64)[j][:, None])
-                found = _closest(np.frombuffer(pair["_seeds"], np.int64)[i][row], squares[row], ids[row, copy], wanted)
-                yield pa.record_batch({"_home": [pair["_home"]], **{n: [v.tobytes()] for n, v in zip(_TRIPLE, found)}})
+                    squares += (a[some][i, d] - b[j, d]) ** 2
+                row, copy = np.nonzero(np.arange(members.shape[1]) < counts[j][:, None])
+                found = _closest(seeds[some][i][row], squares[row], members[j[row], copy], wanted)
+                rows.append({"_home": visit["_home"], **{n: v.tobytes() for n, v in zip(_TRIPLE, found)}})
+        return pa.Table.from_pylist(rows, pa.schema([("_home", pa.int64()), *[(n, pa.binary()) for n in _TRIPLE]]))
 
     def merge(home: pa.Table) -> pa.Table:
         parts = [np.frombuffer(b"".join(home.column(n).to_pylist()), t) for n, t in _TRIPLE.items()]
@@ -292,10 +303,9 @@ def _nearest_of_vectors(cells: DataFrame, dim: int, wanted: int) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(seeds)), pa.int32()), near)
         return pa.table({"_seed": seeds[first], "_near": lists})
 
-    blocks = cells.select("_cell", "_vectors", "_members", "_counts")
-    # Both sides are exchanged, in many parts: rows are few, but each is a block of work.
-    pairs = reached_cells(cells, dim, wanted).join(blocks.hint("shuffle_hash"), "_cell")
-    found = pairs.mapInArrow(meet, "_home bigint, " + ", ".join(f"{n} binary" for n in _TRIPLE))
+    visits = reached_cells(cells, dim, wanted).groupBy("_cell")
+    blocks = cells.select("_cell", "_vectors", "_members", "_counts").groupBy("_cell")
+    found = visits.cogroup(blocks).applyInArrow(meet, "_home bigint, " + ", ".join(f"{n} binary" for n in _TRIPLE))
     return found.groupBy("_home").applyInArrow(merge, "_seed bigint, _near array<struct<distance: double, id: bigint>>")
 
 

@@ -74,6 +74,12 @@ def test_exact_knn_over_many_cells_meets_few_of_them(spark):
     assert cells.count() >= 16 and met < 0.5 * len(x) ** 2
 
 
+def test_pairs_of_cells_grow_no_faster_than_the_points(spark):
+    # Made-up points without any clusters, so that almost every cell reaches every other.
+    vectors = spark.range(40_000).select(F.array(*[F.randn(i) for i in range(8)]).alias("_vec"), F.array("id").alias("_ids"))
+    assert reached_cells(pack_cells(vectors, 8, 1), 8, 6).count() <= 40_000 / 4
+
+
 def test_approximate_knn_returns_k_other_points(spark):
     pts = _points(spark)
     df = spark.createDataFrame(pts, "id long, vector array<double>")
