@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from churnwise import config
 from churnwise.operators import activity, campaigns, cleaning
-from churnwise.plans.batch import features_of, retention_offers
-from churnwise.plans.modelling import current_churn_scores, stored_scores
+from churnwise.plans.batch import retention_offers
+from churnwise.plans.modelling import current_churn_scores, stored_features, stored_scores
 from churnwise.sources.tables import read_input, write_and_reload
 from churnwise.streaming import live
 
@@ -83,8 +83,9 @@ def live_winbacks(spark: SparkSession, input_dir: str) -> DataFrame:
     live.start_change_log(changes, log, f"{base}/checkpoint").awaitTermination()
     invoices = log.latest(spark, ["customer_id", "invoice_no"])
     log.compact(spark, invoices)
-    churned = features_of(spark, input_dir).where("churned = 1").select("customer_id")
-    churned = stored_scores(spark, input_dir).select("customer_id", "churn_probability").join(churned, "customer_id")
+    features = stored_features(spark, input_dir)
+    churned = features.where("churned = 1").select("customer_id")
+    churned = stored_scores(spark, input_dir, features).select("customer_id", "churn_probability").join(churned, "customer_id")
     return live.winbacks(log.latest(spark, ["customer_id", "invoice_no"]), churned)
 
 

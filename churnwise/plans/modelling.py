@@ -64,9 +64,9 @@ def stored_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return write_and_reload(features_of(spark, input_dir), _scratch(spark, input_dir, "model_features"))
 
 
-def prepare(spark: SparkSession, input_dir: str) -> Prepared:
-    """Features, vectors, a scaler fitted on all rows, and the stratified split (stored)."""
-    features = stored_features(spark, input_dir)
+def prepare(spark: SparkSession, input_dir: str, features: DataFrame | None = None) -> Prepared:
+    """Features (unless given), vectors, a scaler fitted on all rows, and the stratified split (stored)."""
+    features = stored_features(spark, input_dir) if features is None else features
     levels = preparation.country_levels(features)
     names = preparation.feature_names(levels)
     matrix = preparation.feature_matrix(features, levels)
@@ -184,22 +184,26 @@ def leak_free_cross_validation(spark: SparkSession, input_dir: str) -> DataFrame
     return models.cv_summary(spark, {kind: [r[kind] for r in per_fold] for kind in ("forest", "logistic")})
 
 
-def ensure_bundle(spark: SparkSession, input_dir: str) -> ModelBundle:
-    """The stored scoring bundle, fitting and storing one first if there is none."""
+def ensure_bundle(spark: SparkSession, input_dir: str, features: DataFrame | None = None) -> ModelBundle:
+    """The stored scoring bundle, fitting and storing one first if there is none.
+
+    A job that has stored the labelled features already passes them, so that fitting doesn't work them out again.
+    """
     path = _path(spark, input_dir, "model_bundle")
     try:
         return ModelBundle.load(spark, path)
     except AnalysisException:  # no stored bundle yet: fit one
         log.info("no model bundle at %s; fitting one", path)
-    prep = prepare(spark, input_dir)
+    prep = prepare(spark, input_dir, features)
     fit_bundle(prep, oversampled(spark, input_dir, prep)).save(path)
     return ModelBundle.load(spark, path)
 
 
 def holdout_evaluation_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each holdout customer's label, forest probability, hard prediction and unscaled monetary value."""
-    bundle = ensure_bundle(spark, input_dir)
-    prep = prepare(spark, input_dir)
+    features = stored_features(spark, input_dir)
+    bundle = ensure_bundle(spark, input_dir, features)
+    prep = prepare(spark, input_dir, features)
     held_out = prep.features.join(prep.test.select("customer_id", "label"), "customer_id")
     # The bundle's own levels and scaler: the forest knows no others.
     scored = bundle.score(held_out.withColumn("features", preparation.feature_vector(bundle.levels)), "prob")
@@ -221,10 +225,10 @@ SCORED_COLUMNS = [
 ]
 
 
-def score_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+def score_customers(spark: SparkSession, input_dir: str, features: DataFrame | None = None) -> DataFrame:
     """Score every featured customer with the stored bundle; store and return the scored table."""
-    bundle = ensure_bundle(spark, input_dir)
-    scored = score_features(bundle, stored_features(spark, input_dir)).select(*SCORED_COLUMNS)
+    features = stored_features(spark, input_dir) if features is None else features
+    scored = score_features(ensure_bundle(spark, input_dir, features), features).select(*SCORED_COLUMNS)
     return write_and_reload(scored, _path(spark, input_dir, "scored_customers"))
 
 
@@ -300,12 +304,12 @@ def holdout_uncertainty(spark: SparkSession, input_dir: str) -> DataFrame:
     return uncertainty.holdout_uncertainty(frame)
 
 
-def stored_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def stored_scores(spark: SparkSession, input_dir: str, features: DataFrame | None = None) -> DataFrame:
     """The scored customers that ``score_customers`` stored last, scoring them first if there are none."""
     try:
         return spark.read.parquet(_path(spark, input_dir, "scored_customers"))
     except AnalysisException:  # nothing scored yet
-        return score_customers(spark, input_dir)
+        return score_customers(spark, input_dir, features)
 
 
 def retention_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -319,8 +323,9 @@ def calibrated_revenue_at_risk(spark: SparkSession, input_dir: str) -> DataFrame
     Training on balanced classes makes the forest overstate one class. An isotonic
     regression on the test rows maps its scores to churn shares without changing their order.
     """
-    scored = stored_scores(spark, input_dir).select("customer_id", "monetary", "churn_probability")
-    split = preparation.stratified_split(preparation.feature_matrix(stored_features(spark, input_dir)))
+    features = stored_features(spark, input_dir)
+    scored = stored_scores(spark, input_dir, features).select("customer_id", "monetary", "churn_probability")
+    split = preparation.stratified_split(preparation.feature_matrix(features))
     rows = write_and_reload(scored.join(split, "customer_id"), _scratch(spark, input_dir, "calibration_rows"))
     isotonic = IsotonicRegression(
         featuresCol="churn_probability", labelCol="label", predictionCol="calibrated_probability"
@@ -456,8 +461,8 @@ def model_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def attributions_of(spark: SparkSession, input_dir: str) -> DataFrame:
     """TreeSHAP attributions of every featured customer under the stored bundle (not stored)."""
-    bundle = ensure_bundle(spark, input_dir)
     features = stored_features(spark, input_dir)
+    bundle = ensure_bundle(spark, input_dir, features)
     rows = bundle.scaler.transform(preparation.feature_matrix(features, bundle.levels)).select("customer_id", "scaled")
     return explain.explain(spark, rows, bundle.forest_path, bundle.names)
 
@@ -477,6 +482,7 @@ def feature_impact(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def model_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Feature drift between the stored bundle's training rows and every customer scored now."""
-    bundle = ensure_bundle(spark, input_dir)
-    current = preparation.feature_matrix(stored_features(spark, input_dir), bundle.levels)
+    features = stored_features(spark, input_dir)
+    bundle = ensure_bundle(spark, input_dir, features)
+    current = preparation.feature_matrix(features, bundle.levels)
     return drift.population_stability(bundle.profile, current, bundle.names)

@@ -1,11 +1,12 @@
 """The modelling jobs end to end on the small tables, checked by their laws."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import drift, preparation
+from churnwise.operators import drift, models, preparation
 from churnwise.operators.models import ModelBundle
 from churnwise.plans import batch, live, live_sql, modelling, modelling_sql
 from churnwise.sources.tables import read_input
@@ -63,6 +64,16 @@ def test_attributions_add_up_through_the_jobs(spark, small_dir, workspace):
     assert [r["rank"] for r in impact] == list(range(1, len(impact) + 1))
 
 
+@pytest.mark.parametrize("job", [modelling.feature_impact, modelling.calibrated_revenue_at_risk, live.live_winbacks])
+def test_a_first_run_works_out_the_features_once(spark, small_dir, workspace, monkeypatch, scratch, job):
+    runs = []
+    monkeypatch.setattr(modelling, "_path", lambda spark, input_dir, name: f"{scratch}/{name}")  # nothing stored yet
+    monkeypatch.setattr(modelling, "features_of", lambda *given: runs.append(given) or batch.features_of(*given))
+    monkeypatch.setattr(models, "train_forest", partial(models.train_forest, trees=5))
+    assert job(spark, small_dir).count() > 0
+    assert len(runs) == 1
+
+
 def test_a_damaged_save_shows_in_the_roundtrip(spark, small_dir, workspace, monkeypatch):
     save = ModelBundle.save
 
