@@ -112,6 +112,27 @@ def modal_value(df: DataFrame, key: str, column: str, out: str) -> DataFrame:
     return pairs.groupBy(key).agg(F.min_by(column, F.struct(-F.col("_n"), F.col(column))).alias(out))
 
 
+def _total_columns(
+    cutoff: dt.datetime, label_start: dt.datetime, label_end: dt.datetime, return_until: dt.datetime | None,
+    sale: Column, revenue: Column,
+) -> list[Column]:
+    """The aggregates of ``line_totals``."""
+    date = F.col("invoice_date")
+    hist = sale & (date <= ts_literal(cutoff))
+    in_label = sale & date.between(ts_literal(label_start), ts_literal(label_end))
+    in_rates = F.lit(True) if return_until is None else (date <= ts_literal(return_until))
+    return [
+        F.max(F.when(hist, date)).alias("last_sale"),
+        F.min(F.when(hist, date)).alias("first_sale"),
+        F.sum(F.when(hist, revenue)).alias("monetary"),
+        F.count_if(hist).alias("sale_lines"),
+        F.sum(F.when(hist, F.col("quantity"))).alias("total_items"),
+        F.sum(F.when(sale & in_rates, F.col("quantity"))).alias("units_sold"),
+        F.sum(F.when(is_return() & in_rates, F.col("quantity"))).alias("units_returned"),
+        F.count_if(in_label).alias("label_lines"),
+    ]
+
+
 def line_totals(
     lines: DataFrame,
     cutoff: dt.datetime = config.CUTOFF,
@@ -125,21 +146,10 @@ def line_totals(
 
     Totals of separate sets of lines can be merged (``merged_totals``).
     """
-    date = F.col("invoice_date")
     sale = is_sale() if sale is None else sale
     revenue = line_revenue("quantity", "unit_price") if revenue is None else revenue
-    hist = sale & (date <= ts_literal(cutoff))
-    in_label = sale & date.between(ts_literal(label_start), ts_literal(label_end))
-    in_rates = F.lit(True) if return_until is None else (date <= ts_literal(return_until))
     return lines.where(sale | is_return()).groupBy("customer_id").agg(
-        F.max(F.when(hist, date)).alias("last_sale"),
-        F.min(F.when(hist, date)).alias("first_sale"),
-        F.sum(F.when(hist, revenue)).alias("monetary"),
-        F.count_if(hist).alias("sale_lines"),
-        F.sum(F.when(hist, F.col("quantity"))).alias("total_items"),
-        F.sum(F.when(sale & in_rates, F.col("quantity"))).alias("units_sold"),
-        F.sum(F.when(is_return() & in_rates, F.col("quantity"))).alias("units_returned"),
-        F.count_if(in_label).alias("label_lines"),
+        *_total_columns(cutoff, label_start, label_end, return_until, sale, revenue)
     )
 
 
@@ -156,9 +166,14 @@ def feature_rows(totals: DataFrame, counts: DataFrame, cutoff: dt.datetime = con
 
     ``counts`` has each customer's frequency, unique_products and country.
     """
+    return feature_columns(totals.where(F.col("last_sale").isNotNull()).join(counts, "customer_id"), cutoff)
+
+
+def feature_columns(known: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """``feature_rows`` of customers whose totals and counts are in one table."""
     cut, last_month = ts_literal(cutoff), F.month("last_sale")
     returned = F.abs(F.coalesce("units_returned", F.lit(0)))
-    return totals.where(F.col("last_sale").isNotNull()).join(counts, "customer_id").select(
+    return known.where(F.col("last_sale").isNotNull()).select(
         "customer_id",
         elapsed_days(F.col("last_sale"), cut).alias("recency"),
         "frequency",
@@ -243,6 +258,48 @@ def customer_features(
     return assign_country_groups(core, top)
 
 
+def customer_features_at(
+    lines: DataFrame, windows: list[tuple[dt.datetime, dt.datetime, dt.datetime]], top: int = config.TOP_COUNTRIES
+) -> list[DataFrame]:
+    """``customer_features`` as known at several cutoffs, each with return rates until then.
+
+    ``windows`` has the cutoff and the start and end of the label window of each table. The lines are read and
+    exchanged as often as for a single cutoff: an invoice or product counts from its first sale on, and all else
+    is summed up for every cutoff at once.
+    """
+    checkpoint_dir(lines.sparkSession)
+    cutoffs = [ts_literal(cutoff) for cutoff, _, _ in windows]
+    sales = lines.where(is_sale() & (F.col("invoice_date") <= ts_literal(max(cutoff for cutoff, _, _ in windows))))
+
+    def distinct(column: str, out: str) -> DataFrame:
+        """Per customer, the distinct values of ``column`` until each cutoff."""
+        first = sales.where(F.col(column).isNotNull()).groupBy("customer_id", column).agg(F.min("invoice_date").alias("_first"))
+        return first.groupBy("customer_id").agg(F.array(*[F.count_if(F.col("_first") <= c) for c in cutoffs]).alias(out))
+
+    revenue = line_revenue("quantity", "unit_price")
+    totals = lines.where(is_sale() | is_return()).groupBy("customer_id").agg(*[
+        F.struct(*_total_columns(cutoff, start, end, cutoff, is_sale(), revenue)).alias(f"totals_{i}")
+        for i, (cutoff, start, end) in enumerate(windows)
+    ])
+    pairs = sales.where("country IS NOT NULL").groupBy("customer_id", "country").agg(
+        *[F.count_if(F.col("invoice_date") <= c).alias(f"_n{i}") for i, c in enumerate(cutoffs)]
+    )
+    country = pairs.groupBy("customer_id").agg(F.array(*[
+        F.min_by("country", F.when(F.col(f"_n{i}") > 0, F.struct(-F.col(f"_n{i}"), F.col("country")))) for i in range(len(windows))
+    ]).alias("country"))
+    known = totals
+    for counts in (distinct("invoice_no", "frequency"), distinct("stock_code", "unique_products"), country):
+        known = known.join(counts, "customer_id", "left")
+    known = known.checkpoint(eager=True)
+
+    tables = []
+    for i, (cutoff, _, _) in enumerate(windows):
+        counts = [F.coalesce(F.col(c)[i], F.lit(0)).alias(c) for c in ("frequency", "unique_products")]
+        at = known.select("customer_id", f"totals_{i}.*", *counts, F.col("country")[i].alias("country"))
+        tables.append(assign_country_groups(feature_columns(at, cutoff), top))
+    return tables
+
+
 def label_churn(features: DataFrame, outcome: DataFrame) -> DataFrame:
     """``churned`` = 1 unless the customer has a sale in ``outcome``."""
     active = outcome.select("customer_id").distinct().withColumn("_active", F.lit(1))

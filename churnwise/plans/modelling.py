@@ -342,14 +342,14 @@ def _month_end(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month + 1, monthrange(year, month + 1)[1])
 
 
-def _known_at(spark: SparkSession, input_dir: str, day: dt.date) -> DataFrame:
-    """Features from the lines until ``day``, with churn over the three months after it (stored)."""
-    cutoff = dt.datetime.combine(day, dt.time())
-    label_end = dt.datetime.combine(_month_end(day, 3), dt.time())
-    table = features.customer_features(
-        read_input(spark, input_dir, "invoice_lines"), cutoff, cutoff + dt.timedelta(days=1), label_end, return_until=cutoff
-    )
-    return write_and_reload(table, _scratch(spark, input_dir, f"known_at_{day}"))
+def _known_at(spark: SparkSession, input_dir: str, days: list[dt.date]) -> dict[dt.date, DataFrame]:
+    """For each day, features from the lines until then, with churn over the three months after it (stored)."""
+    midnight = lambda day: dt.datetime.combine(day, dt.time())
+    windows = [(midnight(day), midnight(day) + dt.timedelta(days=1), midnight(_month_end(day, 3))) for day in days]
+    tables = features.customer_features_at(read_input(spark, input_dir, "invoice_lines"), windows)
+    return {
+        day: write_and_reload(table, _scratch(spark, input_dir, f"known_at_{day}")) for day, table in zip(days, tables)
+    }
 
 
 def churn_backtest(
@@ -362,7 +362,7 @@ def churn_backtest(
     The forest has no figure where one of the two tables lacks churned or active customers.
     """
     train_dates = {day: _month_end(day, -3) for day in test_dates}
-    tables = {day: _known_at(spark, input_dir, day) for day in {*train_dates, *train_dates.values()}}
+    tables = _known_at(spark, input_dir, sorted({*train_dates, *train_dates.values()}))
     balance = {day: reports.class_balance(table).first() for day, table in tables.items()}
 
     def test(day: dt.date) -> tuple:

@@ -74,6 +74,25 @@ def test_leak_free_return_rate(edge_lines):
     assert rows[3]["return_rate"] == pytest.approx(0.25)  # the December sale falls after the cutoff
 
 
+def test_features_of_several_cutoffs_equal_those_of_each(spark, edge_lines):
+    odd = [  # made up for the test: no invoice number, product or country, and a tie between countries later on
+        (None, None, "nothing known", 3, dt.datetime(2011, 2, 1), Decimal("1.00"), 7, None),
+        ("1017", "C3", "second French line", 1, dt.datetime(2011, 6, 15), Decimal("1.20"), 2, "France"),
+    ]
+    lines = edge_lines.unionByName(spark.createDataFrame(odd, INVOICE_LINE_SCHEMA))
+    windows = [
+        (dt.datetime(2011, 3, 1), dt.datetime(2011, 3, 2), dt.datetime(2011, 6, 30)),
+        (config.CUTOFF, config.LABEL_START, config.LABEL_END),
+        (dt.datetime(2000, 1, 31), dt.datetime(2000, 2, 1), dt.datetime(2000, 4, 30)),
+    ]
+    tables = features.customer_features_at(lines, windows)
+    for table, (cutoff, start, end) in zip(tables, windows, strict=True):
+        alone = features.customer_features(lines, cutoff, start, end, return_until=cutoff)
+        assert table.dtypes == alone.dtypes
+        assert sorted(map(repr, table.collect())) == sorted(map(repr, alone.collect()))
+    assert [table.count() for table in tables] == [3, 5, 0]
+
+
 def test_return_rates_skip_return_only_customers(edge_lines):
     rates = {r["customer_id"]: r for r in features.return_rates(edge_lines).collect()}
     assert 6 not in rates
